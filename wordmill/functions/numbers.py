@@ -28,16 +28,14 @@ def _col(c: ColumnOrName) -> Column:
 def parse_decimal(c: ColumnOrName) -> Column:
     """A finite decimal number as a double, else null (exponent notation allowed)."""
     c = _col(c)
-    value = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) <= F.lit(1.7976931348623157e308)), value)
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_int_truncated(c: ColumnOrName) -> Column:
     """A decimal number truncated toward zero as a 32-bit int; null when not a number or
     out of range.  ``'2.5'`` gives 2, ``'1e2'`` gives 100, ``'2147483648'`` gives null."""
-    d = parse_decimal(c)
-    t = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    return F.when((t >= F.lit(INT_MIN)) & (t <= F.lit(INT_MAX)), t.cast("int"))
+    return parse_decimal(c).try_cast("int")
 
 
 def binary_label(c: ColumnOrName, positive: str = "M") -> Column:
