@@ -15,6 +15,7 @@ from wordmill.functions.text import space_token_count, space_tokens
 from wordmill.ml.token_count import TokenCount
 from wordmill.operators.counting import top_k_per_group, word_count
 from wordmill.operators.indexing import sequence_number
+from wordmill.operators.sketches import approx_distinct_by, approx_quantiles, approx_top_k
 from wordmill.session import read_table
 
 # DuckDB form of the space rule over a column named value.
@@ -136,3 +137,25 @@ SELECT path, rank::INTEGER AS rank, word, count FROM (
         WHERE word <> '' GROUP BY path, word)
 ) WHERE rank <= 10
 """
+
+
+def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct words per path and (path null) for the whole corpus."""
+    tokens = token_rows(corpus_lines(spark, data_dir), keep=("path",))
+    return approx_distinct_by(tokens, "path", "word", rsd, out="distinct_words")
+
+
+def approx_token_count_quantiles(
+    spark: SparkSession, data_dir: str, probabilities: tuple[float, ...] = (0.5, 0.9, 0.99)
+) -> DataFrame:
+    """Median, 90th and 99th percentile of tokens per line (rank error 1e-4)."""
+    counts = corpus_lines(spark, data_dir).select(space_token_count("value").alias("token_count"))
+    return approx_quantiles(counts, "token_count", probabilities).select(
+        "q", F.col("token_count").cast("int")
+    )
+
+
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words from mergeable summaries, counted exactly at the end."""
+    words = corpus_lines(spark, data_dir).select(F.explode(space_tokens("value")).alias("word"))
+    return approx_top_k(words, k)
