@@ -35,7 +35,7 @@ def dense_vector(values: Column | str) -> Column:
 
 def sparse_vector(size: Column | int, indices: Column | str, values: Column | str) -> Column:
     """A sparse ML vector from a size, 0-based ascending indices and values."""
-    size_col = F.lit(size) if isinstance(size, int) else size
+    size_col = F.lit(size) if isinstance(size, int) else _col(size)
     holder = F.struct(
         F.struct(
             F.lit(0).alias("type"),
