@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.numbers import binary_label
 from wordmill.ml.logistic import demo_estimator
+from wordmill.ml.indexer import SimpleIndexer
 from wordmill.ml.naive_bayes import BernoulliNaiveBayes
 from wordmill.operators.counting import value_counts
 from wordmill.operators.splits import hash_uniform
@@ -66,3 +67,19 @@ def people_gender_logreg(spark: SparkSession, data_dir: str, seed: int = 7, trai
         F.count(F.lit(1)).cast("long").alias("n_test"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
     )
+
+
+def people_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person row with its name's vocabulary index (ascending, null last) and an
+    even-index flag: ``person_id, name, name_index, even``."""
+    people = read_table(spark, data_dir, "people")
+    model = SimpleIndexer(inputCol="name", outputCol="name_index", flagCol="even").fit(people)
+    return model.transform(people).select("person_id", "name", "name_index", "even")
+
+
+PEOPLE_NAME_INDEX_SQL = """
+WITH v AS (SELECT name, (row_number() OVER (ORDER BY name NULLS LAST) - 1)::DOUBLE AS name_index
+           FROM (SELECT DISTINCT name FROM people))
+SELECT p.person_id, p.name, v.name_index, CASE WHEN v.name_index % 2 = 0 THEN 1 ELSE 0 END AS even
+FROM people p JOIN v ON p.name IS NOT DISTINCT FROM v.name
+"""
