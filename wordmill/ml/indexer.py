@@ -33,6 +33,13 @@ class _IndexerParams(HasInputCol, HasOutputCol, HasHandleInvalid):
         super().__init__(*args)
         self._setDefault(outputCol="index", flagCol="OddEven Result", handleInvalid="error")
 
+    def setHandleInvalid(self, value: str):
+        """``error`` (default): fail on a value missing from the vocabulary; ``skip``: drop
+        such rows; ``keep``: give them the index equal to the vocabulary size."""
+        if value not in ("error", "skip", "keep"):
+            raise ValueError(f"handleInvalid must be error, skip or keep, not {value!r}")
+        return self._set(handleInvalid=value)
+
 
 class SimpleIndexer(Estimator, _IndexerParams, MLReadable, MLWritable):
     @keyword_only

@@ -37,19 +37,28 @@ def nearest_centre(indices: Column, values: Column, centres: Sequence[Sequence[f
 
 
 def _means(parts: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """One Lloyd step: the mean of the rows nearest to each centre, in one aggregation.
+
+    Each row contributes its stored entries plus an entry at index -1 carrying 1, so the
+    same group-by returns per-cluster coordinate sums and member counts.  An empty
+    cluster keeps its centre.
+    """
     pred, _ = nearest_centre(F.col("indices"), F.col("values"), centres)
-    assigned = parts.select(pred.alias("cluster"), "indices", "values")
-    sizes = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    entries = F.arrays_zip(
+        F.concat(F.col("indices"), F.array(F.lit(-1))).alias("i"),
+        F.concat(F.col("values"), F.array(F.lit(1.0))).alias("v"),
+    )
     sums = (
-        assigned.select("cluster", F.explode(F.arrays_zip("indices", "values")).alias("e"))
-        .groupBy("cluster", F.col("e.indices").alias("i"))
-        .agg(F.sum("e.values").alias("s"))
+        parts.select(pred.alias("cluster"), F.explode(entries).alias("e"))
+        .groupBy("cluster", F.col("e.i").alias("i"))
+        .agg(F.sum("e.v").alias("s"))
         .collect()
     )
-    new = [list(c) if sizes.get(k, 0) == 0 else [0.0] * len(c) for k, c in enumerate(centres)]
+    sizes = {r["cluster"]: r["s"] for r in sums if r["i"] == -1}
+    new = [list(c) if not sizes.get(k) else [0.0] * len(c) for k, c in enumerate(centres)]
     for r in sums:
         k = r["cluster"]
-        if sizes.get(k, 0):
+        if r["i"] >= 0 and sizes.get(k):
             new[k][r["i"]] = r["s"] / sizes[k]
     return new
 
