@@ -73,3 +73,24 @@ def test_conform_checks_types(spark):
         conform(df, ["n", "text"], schema)
     with pytest.raises(ValueError):
         conform(df, ["missing", "text"], schema)
+
+
+def test_pairs_text_sink_keeps_order_and_refuses_existing_folder(spark, scratch_dir):
+    import glob
+
+    import pytest
+
+    from wordmill.operators.sinks import write_pairs_text
+    from wordmill.plans.corpus import word_frequencies
+
+    lines = spark.createDataFrame([(v,) for v in ["b a b", "", "c b", " a"]], "value string")
+    counts = word_frequencies(lines)
+    path = f"{scratch_dir}/counts"
+    write_pairs_text(counts, path)
+    written = []
+    for part in sorted(glob.glob(f"{path}/part-*")):
+        with open(part) as fh:
+            written += fh.read().splitlines()
+    assert written == ["(b,3)", "(,2)", "(a,2)", "(c,1)"]
+    with pytest.raises(Exception):
+        write_pairs_text(counts, path)

@@ -84,3 +84,24 @@ def test_delimited_fields_and_casts(spark):
     assert typed[4] == (2.0, 2, 100, None)
     assert typed[5] == (1.0, None, 3, 4)
     assert typed[7] == (1.0, 1, 2, 3)
+
+
+def test_file_readers(spark, scratch_dir):
+    from pyspark.ml.functions import vector_to_array
+
+    from wordmill.sources.files import read_delimited, read_libsvm_file, read_text_lines
+
+    text = f"{scratch_dir}/a.txt"
+    with open(text, "w") as fh:
+        fh.write("first line\n\n    indented\nlast")
+    assert [r["value"] for r in read_text_lines(spark, text).collect()] == ["first line", "", "    indented", "last"]
+    sample = f"{scratch_dir}/s.txt"
+    with open(sample, "w") as fh:
+        fh.write("0 1 2 3\n1  2 3\n")
+    rows = read_delimited(spark, sample, n_fields=4).collect()
+    assert [tuple(r) for r in rows] == [("0", "1", "2", "3"), ("1", None, "2", "3")]
+    svm = f"{scratch_dir}/l.txt"
+    with open(svm, "w") as fh:
+        fh.write("1 1:2 3:4\n0 2:1\n")
+    got = read_libsvm_file(spark, svm, num_features=4).select("label", vector_to_array("features").alias("x")).collect()
+    assert [(r["label"], r["x"]) for r in got] == [(1.0, [2.0, 0.0, 4.0, 0.0]), (0.0, [0.0, 1.0, 0.0, 0.0])]

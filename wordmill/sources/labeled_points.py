@@ -10,62 +10,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.numbers import parse_decimal
+from wordmill.functions.numbers import WHOLE_PATTERN, parse_decimal
 from wordmill.sources.parsed import Parsed, first_failure, split_by_reason
 
-_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_INT = r"[0-9]+"
-_SP = r" *"
-# The whole line: label, size, index list and value list, spaces allowed around tokens.
-LINE_PATTERN = (
-    rf"^{_SP}\({_SP}({_NUM}){_SP},{_SP}\({_SP}({_INT}){_SP},{_SP}\[{_SP}"
-    rf"((?:{_INT}(?:{_SP},{_SP}{_INT})*)?){_SP}\]{_SP},{_SP}\[{_SP}"
-    rf"((?:{_NUM}(?:{_SP},{_SP}{_NUM})*)?){_SP}\]{_SP}\){_SP}\){_SP}$"
-)
+# Spaces are allowed around every number, bracket and comma; they are removed first.
+_AROUND_PUNCTUATION = r" *([()\[\],]) *"
+# The compact line: label, size, index list and value list.  Every part is a run of
+# characters that cannot contain its own delimiter, so matching is linear.
+COMPACT_PATTERN = r"^\(([^,()\[\]]+),\(([^,()\[\]]+),\[([^\[\]]*)\],\[([^\[\]]*)\]\)\)$"
 
 INT_MAX = 2**31 - 1
 
 
 def _list(group: Column) -> Column:
-    return F.when(group == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(group, r" *, *", -1)
-    )
+    return F.when(group == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(group, ",", -1))
 
 
 def parse_labeled_points(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> Parsed:
     """Valid rows: ``id, label double, size int, indices array<int>, values array<double>``.
 
-    A line is valid when it matches the format, the label and values are finite decimal
-    numbers, the size is a positive int, the indices are strictly ascending and below the
-    size, and there are as many indices as values (possibly none).
+    A line is valid when it reads ``(label,(size,[i1,...],[v1,...]))`` (spaces allowed around
+    numbers, brackets and commas), the label and values are finite decimal numbers, the size
+    is a positive int, the indices are whole numbers, strictly ascending and below the size,
+    and there are as many indices as values (possibly none).
     """
     v = F.col(value_col)
-    matched = v.rlike(LINE_PATTERN)
+    compact = F.regexp_replace(v, _AROUND_PUNCTUATION, "$1")
+    staged = lines.select(F.col(id_col), v, compact.alias("__c"))
+    c = F.col("__c")
+    matched = c.rlike(COMPACT_PATTERN)
 
     def g(i: int) -> Column:
-        return F.regexp_extract(v, LINE_PATTERN, i)
+        return F.regexp_extract(c, COMPACT_PATTERN, i)
 
-    size_long = F.when(matched, g(2).try_cast("long"))
-    idx_long = F.when(matched, F.transform(_list(g(3)), lambda x: x.try_cast("long")))
-    vals = F.when(matched, F.transform(_list(g(4)), lambda x: parse_decimal(x)))
-    staged = lines.select(
+    staged = staged.select(
         F.col(id_col),
         v,
         matched.alias("__m"),
-        F.when(matched, parse_decimal(g(1))).alias("__label"),
-        size_long.alias("__size"),
-        idx_long.alias("__idx"),
-        vals.alias("__vals"),
+        F.when(matched, g(1)).alias("__label_text"),
+        F.when(matched, g(2)).alias("__size_text"),
+        F.when(matched, _list(g(3))).alias("__idx_text"),
+        F.when(matched, _list(g(4))).alias("__val_text"),
+    )
+    staged = staged.select(
+        "*",
+        parse_decimal("__label_text").alias("__label"),
+        F.when(F.col("__size_text").rlike(WHOLE_PATTERN), F.col("__size_text").try_cast("long")).alias("__size"),
+        F.transform("__idx_text", lambda x: F.when(x.rlike(WHOLE_PATTERN), x.try_cast("long"))).alias("__idx"),
+        F.transform("__val_text", lambda x: parse_decimal(x)).alias("__vals"),
     )
     idx = F.col("__idx")
     ascending = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
-        lambda i: (F.size(idx) < 2) | (F.element_at(idx, i + 1) > F.element_at(idx, i)),
+        lambda i: (F.size(idx) < 2) | (F.try_element_at(idx, i + 1) > F.try_element_at(idx, i)),
     )
     reason = first_failure(
         (F.col("__m"), "line does not match (label,(size,[indices],[values]))"),
         (F.col("__label").isNotNull(), "label is not a finite number"),
         ((F.col("__size") >= 1) & (F.col("__size") <= INT_MAX), "size is not a positive int"),
+        (F.forall(idx, lambda i: i.isNotNull()), "index is not a whole number"),
         (F.size(idx) == F.size("__vals"), "indices and values differ in length"),
         (ascending, "indices are not strictly ascending"),
         (F.forall(idx, lambda i: i < F.col("__size")), "index at or beyond size"),

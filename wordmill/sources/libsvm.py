@@ -40,7 +40,7 @@ def parse_libsvm(
     i = F.col("__idx")
     ascending = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size(i) - 1, F.lit(1))),
-        lambda k: (F.size(i) < 2) | (F.element_at(i, k + 1) > F.element_at(i, k)),
+        lambda k: (F.size(i) < 2) | (F.try_element_at(i, k + 1) > F.try_element_at(i, k)),
     )
     checks = [
         (F.col("__v") != F.lit(""), "blank line"),
