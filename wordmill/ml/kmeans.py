@@ -28,14 +28,64 @@ from wordmill.functions.vectors import argmin_with_value, squared_distance_spars
 from wordmill.ml.validation import require_absent, require_column
 
 MAX_CENTRE_CELLS = 1 << 20
+# Widest dense vector whose distances are unrolled into plain arithmetic (code-generated);
+# wider or sparse vectors use a higher-order function over the stored entries.
+UNROLL_WIDTH = 128
 
 
-def nearest_centre(indices: Column, values: Column, centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    """(cluster id, squared distance) of the nearest centre; ties go to the lowest id."""
-    dists = [squared_distance_sparse(indices, values, c) for c in centres]
+def _dense_distance(values: Column, centre: Sequence[float]) -> Column:
+    terms = [(F.get(values, i) - F.lit(float(c))) * (F.get(values, i) - F.lit(float(c))) for i, c in enumerate(centre)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
+
+
+def nearest_centre(
+    indices: Column, values: Column, centres: Sequence[Sequence[float]], dense: Column | None = None
+) -> tuple[Column, Column]:
+    """(cluster id, squared distance) of the nearest centre; ties go to the lowest id.
+
+    ``dense`` marks rows stored densely with the centres' width; for those, when the width
+    is at most ``UNROLL_WIDTH``, distances are unrolled into generated code.
+    """
+    width = len(centres[0]) if centres else 0
+    sparse = [squared_distance_sparse(indices, values, c) for c in centres]
+    if dense is None or not 0 < width <= UNROLL_WIDTH:
+        return argmin_with_value(sparse)
+    dists = [F.when(dense, _dense_distance(values, c)).otherwise(sp) for c, sp in zip(centres, sparse)]
     return argmin_with_value(dists)
 
 
+def _layout(df: DataFrame, features_col: str) -> tuple[bool, int, int]:
+    """(every row dense?, smallest width, largest width) of a vector column."""
+    s = F.unwrap_udt(F.col(features_col))
+    size = F.when(s.getField("type") == F.lit(0), s.getField("size")).otherwise(F.size(s.getField("values")))
+    r = df.agg(
+        F.min(s.getField("type")).alias("t0"), F.max(s.getField("type")).alias("t1"),
+        F.min(size).alias("w0"), F.max(size).alias("w1"),
+    ).first()
+    return (r["t0"] == 1 and r["t1"] == 1), int(r["w0"] or 0), int(r["w1"] or 0)
+
+
+def _dense_means(values: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """One Lloyd step over dense rows of a small width: one aggregate row per cluster."""
+    d = len(centres[0])
+    v = F.col("values")
+    pred, _ = nearest_centre(F.lit(None), v, centres, dense=F.lit(True))
+    sums = (
+        values.select(pred.alias("cluster"), *[F.get(v, i).alias(f"x{i}") for i in range(d)])
+        .groupBy("cluster")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"x{i}").alias(f"s{i}") for i in range(d)])
+        .collect()
+    )
+    new = [list(c) for c in centres]
+    for r in sums:
+        if r["n"]:
+            new[r["cluster"]] = [r[f"s{i}"] / r["n"] for i in range(d)]
+    return new
+
+
 def _means(parts: DataFrame, centres: list[list[float]]) -> list[list[float]]:
     """One Lloyd step: the mean of the rows nearest to each centre, in one aggregation.
 
@@ -89,10 +139,15 @@ def fit_centres(
         centres = [[float(x) for x in c] for c in model.clusterCenters()]
         if len(centres) * max(len(centres[0]), 1) > MAX_CENTRE_CELLS:
             raise ValueError("k x width exceeds the centre size limit")
+        all_dense, w0, w1 = _layout(data, features_col)
         parts = vector_parts(features_col)
         cols = data.select(parts["indices"].alias("indices"), parts["values"].alias("values"))
+        step = _means
+        if all_dense and w0 == w1 and 0 < w1 <= UNROLL_WIDTH:
+            cols = data.select(parts["values"].alias("values"))
+            step = _dense_means
         for _ in range(max_polish):
-            new = _means(cols, centres)
+            new = step(cols, centres)
             if _close(new, centres):
                 centres = new
                 break
@@ -137,7 +192,10 @@ class NearestCentreModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsR
         require_absent(dataset, pred_col)
         require_absent(dataset, dist_col)
         parts = vector_parts(features)
-        pred, dist = nearest_centre(parts["indices"], parts["values"], self.getCentres())
+        centres = self.getCentres()
+        raw = F.unwrap_udt(F.col(features))
+        dense = (raw.getField("type") == F.lit(1)) & (F.size(raw.getField("values")) == F.lit(len(centres[0]) if centres else 0))
+        pred, dist = nearest_centre(parts["indices"], parts["values"], centres, dense=dense)
         return dataset.withColumn(pred_col, pred).withColumn(dist_col, dist)
 
 
