@@ -85,3 +85,19 @@ def test_token_count_handles_column_names_with_spaces(spark):
     df = spark.createDataFrame([("a b",)], "`my text` string")
     out = TokenCount(inputCol="my text", outputCol="n words").transform(df).first()
     assert out["n words"] == 2
+
+
+def test_sparse_hashed_counts_match_reference(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from wordmill.ml.hashing import hashed_counts
+
+    tokens = [["a", "b", "a", "zeta", "a"], [], ["x"]]
+    df = spark.createDataFrame([(t,) for t in tokens], "t array<string>")
+    n = 1 << 18
+    for row, toks in zip(df.select(hashed_counts(F.col("t"), n).alias("v")).collect(), tokens):
+        want = {}
+        for tok in toks:
+            want[bucket(tok, n)] = want.get(bucket(tok, n), 0) + 1
+        got = {i: c for i, c in zip(row["v"].indices, row["v"].values)}
+        assert got == {k: float(v) for k, v in want.items()}

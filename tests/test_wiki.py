@@ -85,3 +85,21 @@ def test_read_xml_records_from_files(spark, scratch_dir):
         fh.write("<mediawiki>\n<page>\n<title>A</title>\n</page>\n<page><title>B</title></page>\n</mediawiki>\n")
     got = [r["record"] for r in read_xml_records(spark, path).collect()]
     assert sorted(got) == ["<page>\n<title>A</title>\n</page>", "<page><title>B</title></page>"]
+
+
+def test_page_table_upsert_is_idempotent_and_keeps_newest(spark, scratch_dir):
+    from wordmill.plans.wiki import upsert_page_table
+
+    table = f"{scratch_dir}/pages"
+    old = spark.createDataFrame(LINES[:5], "dump_file string, line_no long, line string")
+    table_df, changed = upsert_page_table(spark, page_fields(page_records(old)), table)
+    assert changed and {r["page_id"] for r in table_df.collect()} == {1}
+    again, changed = upsert_page_table(spark, page_fields(page_records(old)), table)
+    assert not changed
+    everything = spark.createDataFrame(LINES, "dump_file string, line_no long, line string")
+    table_df, changed = upsert_page_table(spark, page_fields(page_records(everything)), table)
+    rows = {r["page_id"]: r for r in table_df.collect()}
+    assert changed and rows[1]["title"] == "Late" and set(rows) == {1, 2, 3}
+    stale = spark.createDataFrame(LINES[:5], "dump_file string, line_no long, line string")
+    table_df, changed = upsert_page_table(spark, page_fields(page_records(stale)), table)
+    assert not changed and {r["page_id"]: r["title"] for r in table_df.collect()}[1] == "Late"

@@ -27,9 +27,27 @@ def hashed_counts(tokens: Column, num_features: int) -> Column:
     buckets = F.transform(tokens, lambda t: hash_bucket(t, num_features))
     if num_features <= DENSE_LIMIT:
         return dense_vector(bucket_counts(buckets, num_features))
-    idx = F.array_sort(F.array_distinct(buckets))
-    counts = F.transform(idx, lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"))
-    return sparse_vector(num_features, idx, counts)
+    return sparse_vector(num_features, *run_lengths(F.array_sort(buckets)))
+
+
+def run_lengths(sorted_values: Column) -> tuple[Column, Column]:
+    """(distinct values, their counts as doubles) of a sorted array, in linear time.
+
+    Runs start where an element differs from its predecessor; a run's count is the distance
+    to the next run start.  Lambdas see only their own arguments, so no array is
+    re-evaluated per element.
+    """
+    n = F.size(sorted_values)
+    previous = F.concat(F.array(F.lit(None).cast("int")), F.slice(sorted_values, 1, F.greatest(n - 1, F.lit(0))))
+    starts = F.zip_with(sorted_values, previous, lambda a, b: b.isNull() | (a != b))
+    numbered = F.arrays_zip(sorted_values.alias("v"), starts.alias("s"), F.sequence(F.lit(1), F.greatest(n, F.lit(1))).alias("p"))
+    runs = F.filter(numbered, lambda e: e["s"])
+    firsts = F.transform(runs, lambda e: e["p"])
+    nexts = F.concat(F.slice(firsts, 2, F.greatest(F.size(firsts) - 1, F.lit(0))), F.array(n + 1))
+    counts = F.zip_with(firsts, nexts, lambda a, b: (b - a).cast("double"))
+    empty = n == F.lit(0)
+    values = F.when(empty, F.array().cast("array<int>")).otherwise(F.transform(runs, lambda e: e["v"]))
+    return values, F.when(empty, F.array().cast("array<double>")).otherwise(counts)
 
 
 class LegacyHashingTF(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):

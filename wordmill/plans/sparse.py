@@ -6,6 +6,7 @@ fits from those counts, and k-means distances visit only stored entries.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,7 @@ def sparse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_points_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid line as a full-width ``dense array<double>``, zeros where absent."""
     rows = sparse_rows(spark, data_dir)
-    lookup = F.map_from_arrays("indices", "values")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.col("size") - 1),
-        lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)),
-    )
+    dense = vector_to_array(sparse_vector(F.col("size"), F.col("indices"), F.col("values")))
     return rows.select("line_id", "label", dense.alias("dense"))
 
 

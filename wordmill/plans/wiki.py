@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import space_tokens
 from wordmill.operators.counting import word_count
+from wordmill.operators.versioned import merge_snapshot
 from wordmill.session import read_table
 from wordmill.sources.xml_records import page_records
 
@@ -83,3 +84,14 @@ def wiki_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = fields.select(F.explode(F.split("text", "\n", -1)).alias("value"))
     words = lines.select(F.explode(space_tokens("value")).alias("word"))
     return word_count(words).orderBy(F.desc("count"), F.asc("word"))
+
+
+def upsert_page_table(spark: SparkSession, fields: DataFrame, table_dir: str) -> tuple[DataFrame, bool]:
+    """Upsert the newest revision of each page into the page table at ``table_dir``.
+
+    A stored row is replaced only by a newer revision (ties: greater file, then later
+    ordinal); re-running with the same export files writes nothing.  Returns the current
+    table and whether it changed.
+    """
+    rows = latest_pages(fields)
+    return merge_snapshot(spark, table_dir, rows, latest_pages)

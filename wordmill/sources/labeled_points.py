@@ -60,10 +60,9 @@ def parse_labeled_points(lines: DataFrame, id_col: str = "line_id", value_col: s
         F.transform("__val_text", lambda x: parse_decimal(x)).alias("__vals"),
     )
     idx = F.col("__idx")
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
-        lambda i: (F.size(idx) < 2) | (F.try_element_at(idx, i + 1) > F.try_element_at(idx, i)),
-    )
+    # Built-in array functions only: a column referenced inside a lambda would be inlined
+    # and re-evaluated for every element.
+    ascending = F.array_sort(F.array_distinct(idx)) == idx
     reason = first_failure(
         (F.col("__m"), "line does not match (label,(size,[indices],[values]))"),
         (F.col("__label").isNotNull(), "label is not a finite number"),
@@ -71,7 +70,7 @@ def parse_labeled_points(lines: DataFrame, id_col: str = "line_id", value_col: s
         (F.forall(idx, lambda i: i.isNotNull()), "index is not a whole number"),
         (F.size(idx) == F.size("__vals"), "indices and values differ in length"),
         (ascending, "indices are not strictly ascending"),
-        (F.forall(idx, lambda i: i < F.col("__size")), "index at or beyond size"),
+        ((F.size(idx) == 0) | (F.array_max(idx) < F.col("__size")), "index at or beyond size"),
         (F.forall("__vals", lambda x: x.isNotNull()), "value is not a finite number"),
     )
     return split_by_reason(

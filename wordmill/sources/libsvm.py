@@ -38,10 +38,7 @@ def parse_libsvm(
     vals = F.transform(p, lambda x: parse_decimal(F.regexp_extract(x, _PAIR, 2)))
     staged = staged.withColumn("__idx", idx).withColumn("__vals", vals)
     i = F.col("__idx")
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size(i) - 1, F.lit(1))),
-        lambda k: (F.size(i) < 2) | (F.try_element_at(i, k + 1) > F.try_element_at(i, k)),
-    )
+    ascending = F.array_sort(F.array_distinct(i)) == i
     checks = [
         (F.col("__v") != F.lit(""), "blank line"),
         (~F.col("__v").startswith("#"), "comment line"),

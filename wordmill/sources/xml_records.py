@@ -36,20 +36,23 @@ def _quote(marker: str) -> str:
 
 
 def marker_positions(line: Column, marker: str) -> Column:
-    """1-based start positions of every occurrence of ``marker`` in ``line``."""
+    """1-based start positions of every occurrence of ``marker`` in ``line``.
+
+    One ``aggregate`` walks the pieces between occurrences and accumulates their lengths, so
+    the split is evaluated once per line.
+    """
     pieces = F.split(line, _quote(marker), -1)
-    n = F.size(pieces)
     width = len(marker)
-    return F.when(n <= 1, F.array().cast("array<int>")).otherwise(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: (
-                F.aggregate(F.slice(pieces, 1, i), F.lit(0), lambda acc, p: acc + F.length(p))
-                + (i - 1) * width
-                + 1
-            ).cast("int"),
-        )
+    start = F.struct(F.lit(1).alias("pos"), F.array().cast("array<int>").alias("out"))
+    walked = F.aggregate(
+        pieces,
+        start,
+        lambda acc, p: F.struct(
+            (acc["pos"] + F.length(p) + F.lit(width)).alias("pos"),
+            F.concat(acc["out"], F.array((acc["pos"] + F.length(p)).cast("int"))).alias("out"),
+        ),
     )
+    return F.slice(walked["out"], 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
 
 
 def page_records(
