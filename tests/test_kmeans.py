@@ -58,3 +58,15 @@ def test_equidistant_point_goes_to_lowest_id(spark):
     df = _vectors(spark, [(0, [1.0])])
     model = NearestCentreModel(centres=[[0.0], [2.0]])
     assert model.transform(df).first()["prediction"] == 0
+
+
+def test_polishing_fallback_reaches_means(spark):
+    from wordmill.ml.kmeans import _polish
+
+    df = _vectors(spark, [(i, [float(i % 10), float(i // 10)]) for i in range(100)])
+    centres = _polish(df, "features", [[0.0, 0.0], [1.0, 1.0]], 200)
+    scored = NearestCentreModel(centres=centres).transform(df).collect()
+    for k in range(2):
+        xs = [list(r["features"]) for r in scored if r["prediction"] == k]
+        mean = [sum(c) / len(xs) for c in zip(*xs)]
+        assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(mean, centres[k]))

@@ -130,34 +130,50 @@ def fit_centres(
 ) -> list[list[float]]:
     """Train k-means and return converged centres, renumbered by ``order_key``.
 
-    The default order is lexicographic on the coordinates.  Raises when ``k * width`` is
-    too large to hold the centres in the plan.
+    MLlib runs with ``tol=0``, so it stops early only when no centre moves, that is when the
+    assignment is stable and every centre is the mean of its members.  When the iteration
+    cap is reached first, the same seeded run is repeated with a larger cap (MLlib's
+    iterations are cheap), and only then are Lloyd steps run as DataFrame aggregations.
+    The default order is lexicographic on the coordinates.
     """
     data = df.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol=features_col, initMode="k-means||").fit(data)
+        converged = False
+        for cap in (max_iter, max_iter * 5, max_iter * 25):
+            model = KMeans(
+                k=k, maxIter=cap, seed=seed, tol=0.0, featuresCol=features_col, initMode="k-means||"
+            ).fit(data)
+            if model.summary.numIter < cap:
+                converged = True
+                break
         centres = [[float(x) for x in c] for c in model.clusterCenters()]
         if len(centres) * max(len(centres[0]), 1) > MAX_CENTRE_CELLS:
             raise ValueError("k x width exceeds the centre size limit")
-        all_dense, w0, w1 = _layout(data, features_col)
-        parts = vector_parts(features_col)
-        cols = data.select(parts["indices"].alias("indices"), parts["values"].alias("values"))
-        step = _means
-        if all_dense and w0 == w1 and 0 < w1 <= UNROLL_WIDTH:
-            cols = data.select(parts["values"].alias("values"))
-            step = _dense_means
-        for _ in range(max_polish):
-            new = step(cols, centres)
-            if _close(new, centres):
-                centres = new
-                break
-            centres = new
+        if not converged:
+            centres = _polish(data, features_col, centres, max_polish)
     finally:
         data.unpersist()
     key = order_key or (lambda c: tuple(c))
     return sorted(centres, key=key)
 
 
+def _polish(data: DataFrame, features_col: str, centres: list[list[float]], max_steps: int) -> list[list[float]]:
+    """Lloyd steps as DataFrame aggregations until the centres stop moving."""
+    all_dense, w0, w1 = _layout(data, features_col)
+    parts = vector_parts(features_col)
+    cols = data.select(parts["indices"].alias("indices"), parts["values"].alias("values"))
+    step = _means
+    if all_dense and w0 == w1 and 0 < w1 <= UNROLL_WIDTH:
+        cols = data.select(parts["values"].alias("values"))
+        step = _dense_means
+    for _ in range(max_steps):
+        new = step(cols, centres)
+        if _close(new, centres):
+            return new
+        centres = new
+    return centres
+
+
 class NearestCentreModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """Assigns each vector to the nearest of fixed centres and reports the squared distance."""
 
