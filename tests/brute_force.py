@@ -1,4 +1,4 @@
-"""Plain-Python references used to check the Spark jobs on small inputs."""
+"""Plain-Python versions of the rules, used to check the Spark jobs on small inputs."""
 
 from __future__ import annotations
 

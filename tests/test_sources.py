@@ -8,6 +8,7 @@ from wordmill.sources.points import parse_points
 
 
 def test_points_parse(spark):
+    # Made-up lines, several deliberately malformed.
     rows = [(1, "1 2 3"), (2, " 1.5  -2 3e1 "), (3, "\t4 5 6"), (4, "1 2"), (5, "1 2 3 4"), (6, "NaN 1 2"),
             (7, "1,2,3"), (8, ""), (9, "n/a"), (10, "1e400 1 1")]
     parsed = parse_points(spark.createDataFrame(rows, "point_id long, value string"))
@@ -19,6 +20,7 @@ def test_points_parse(spark):
 
 
 def test_labeled_points_parse(spark):
+    # Made-up lines, several deliberately malformed.
     rows = [
         (1, "(1.0,(5,[0,3],[2.0,4.5]))"),
         (2, " ( 0.0 , ( 4 , [ 1 , 2 ] , [ 1.0 , 2.0 ] ) ) "),
@@ -54,6 +56,7 @@ def test_labeled_points_round_trip(spark, scratch_dir):
 
 
 def test_libsvm_parse(spark):
+    # Made-up lines, several deliberately malformed.
     rows = [
         (1, "1 1:2 3:4"), (2, "0 2:1.5  "), (3, "1.0 4:1"), (4, ""), (5, "# comment"), (6, "x 1:1"),
         (7, "1 0:1"), (8, "1 3:1 2:1"), (9, "1  2:1"), (10, "2"), (11, "1 2:1 2:3"), (12, "1 5:-1"),
@@ -71,6 +74,7 @@ def test_libsvm_parse(spark):
 
 
 def test_delimited_fields_and_casts(spark):
+    # Made-up lines, several deliberately malformed.
     rows = [(1, "0 1 2 3"), (2, "1  2 3"), (3, ""), (4, "2 2.5 1e2 2147483648"), (5, "1 x 3 4 5"), (6, " 1 2"),
             (7, "1.0 1 2 3 ")]
     fields = delimited_fields(spark.createDataFrame(rows, "line_id long, value string"))

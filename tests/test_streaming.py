@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from tests.reference_impl import space_tokens
+from tests.brute_force import space_tokens
 from wordmill.streaming.message_features import run_message_features
 from wordmill.streaming.wiki_records import run_wiki_records
 from wordmill.streaming.word_count import current_counts, run_word_count
@@ -43,6 +43,7 @@ def test_message_features_ignore_copies_across_restarts(spark, scratch_dir):
     import datetime as dt
 
     t = dt.datetime(2024, 1, 1)
+    # Made-up messages for the test; the second batch redelivers message 1.
     batch1 = [(1, "inbox", t, t, "a", "Hello spam spam", 1), (2, "inbox", t, t, None, None, None)]
     batch2 = [(1, "inbox", t, t + dt.timedelta(hours=5), "a", "Hello spam spam", 1), (3, "x", t, t, "b", "", 0)]
     _land(spark, batch1, schema, source, "part1")

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference_impl import bucket, space_tokens
+from tests.brute_force import bucket, space_tokens
 from wordmill.functions.text import hash_bucket, space_token_count, space_tokens as spark_tokens, split_lines, word_tokens
 from wordmill.ml.token_count import TokenCount
 
@@ -46,7 +46,7 @@ def test_word_tokens_are_ascii_runs(spark):
     assert rows[1]["w"] is None
 
 
-def test_hash_bucket_matches_reference_murmur3(spark):
+def test_hash_bucket_matches_python_murmur3(spark):
     rng = random.Random(5)
     alphabet = "abcdefghijklmnopqrstuvwxyzé漢🙂_0"
     tokens = ["", "a", "hello", "spam"] + [
@@ -87,7 +87,7 @@ def test_token_count_handles_column_names_with_spaces(spark):
     assert out["n words"] == 2
 
 
-def test_sparse_hashed_counts_match_reference(spark):
+def test_sparse_hashed_counts_match_python_counts(spark):
     from pyspark.ml.functions import vector_to_array
 
     from wordmill.ml.hashing import hashed_counts

@@ -37,7 +37,7 @@ def top_k_per_group(
 
     ``order`` must be a total order within a group (end it with a unique column) so the
     result is deterministic.  A single window over a hot group would sort the whole group
-    in one task, so the selection runs in two rounds: first within ``(group, shard)``,
+    in one task, so the selection runs in two steps: first within ``(group, shard)``,
     where the shard is a hash of ``shard_col``, then within the group over at most
     ``k * num_shards`` survivors.  The global top k of a group is always among the
     per-shard top k, so the result is exact.
