@@ -11,7 +11,9 @@ and a window partitioned by a hot key does the same for that key.  Instead:
 4. read each row's position inside its partition from ``monotonically_increasing_id``
    (its low 33 bits), count rows per ``(partition, group)`` and turn those counts into
    offsets with a window over that small table;
-5. join the offsets back; the offset table has at most ``partitions + groups`` rows.
+5. join the offsets back.  The offset table has at most ``partitions + groups`` rows; it
+   is broadcast when it proves to have at most ``BROADCAST_OFFSETS`` rows (it is read with
+   that limit first), and joined with a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from wordmill.session import checkpoint_dir
 
 _LOCAL_MASK = (1 << 33) - 1
+BROADCAST_OFFSETS = 100_000
 
 
 def sequence_number(
@@ -66,6 +69,9 @@ def sequence_number(
     offsets = counts.withColumn(
         "__wm_offset", F.coalesce(F.sum("__wm_n").over(w), F.lit(0))
     ).drop("__wm_n")
+    head = offsets.limit(BROADCAST_OFFSETS + 1).collect()
+    if len(head) <= BROADCAST_OFFSETS:
+        offsets = F.broadcast(spark.createDataFrame(head, offsets.schema))
     joined = placed.join(offsets, on=[placed[k].eqNullSafe(offsets[k]) for k in part_keys])
     for k in part_keys:
         joined = joined.drop(offsets[k])
