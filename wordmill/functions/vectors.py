@@ -81,8 +81,8 @@ def squared_distance_sparse(indices: Column, values: Column, centre: Sequence[fl
         pairs,
         F.lit(norm),
         lambda acc, p: acc
-        + (p["v"] - F.element_at(c, p["i"] + 1)) * (p["v"] - F.element_at(c, p["i"] + 1))
-        - F.element_at(c, p["i"] + 1) * F.element_at(c, p["i"] + 1),
+        + (p["v"] - F.try_element_at(c, p["i"] + 1)) * (p["v"] - F.try_element_at(c, p["i"] + 1))
+        - F.try_element_at(c, p["i"] + 1) * F.try_element_at(c, p["i"] + 1),
     )
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import space_tokens, split_lines
+from wordmill.ml.naive_bayes import fit_multinomial, predict_multinomial
+from wordmill.ml.text_features import fit_text_features
 from wordmill.operators.counting import word_count
+from wordmill.operators.splits import hash_uniform
 from wordmill.plans.messages import assign_texts, text_clustering
 from wordmill.session import read_table
 
@@ -53,3 +56,29 @@ def document_text_clusters(spark: SparkSession, data_dir: str, seed: int = 42) -
     docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "text")
     features, model = text_clustering(docs, seed=seed)
     return assign_texts(features, model, docs).select("doc_id", "prediction", "dist_sq")
+
+
+def document_quality_naive_bayes(
+    spark: SparkSession, data_dir: str, num_buckets: int = 20, seed: int = 7, train_weight: float = 0.6
+) -> DataFrame:
+    """``n_train, n_test, accuracy`` of multinomial naive Bayes predicting the document
+    quality label from hashed word-count buckets of the text.
+
+    Documents join their labels on ``doc_id`` (inner: unlabelled documents and labels
+    without text drop out); the split hashes ``doc_id`` with a fixed seed.
+    """
+    docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull())
+    examples = docs.join(labels.select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
+    features = fit_text_features(examples, "text", num_buckets)
+    vectors = features.transform(examples).withColumn("__u", hash_uniform("doc_id", seed))
+    train = vectors.where(F.col("__u") < train_weight)
+    test = vectors.where(F.col("__u") >= train_weight)
+    model, classes = fit_multinomial(train)
+    scored = predict_multinomial(model, classes, test)
+    n_train = train.count()
+    return scored.agg(
+        F.lit(n_train).cast("long").alias("n_train"),
+        F.count(F.lit(1)).cast("long").alias("n_test"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    )

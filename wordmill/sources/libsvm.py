@@ -30,7 +30,7 @@ def parse_libsvm(
         F.col(id_col),
         F.col(value_col),
         v.alias("__v"),
-        F.element_at(fields, 1).alias("__label_text"),
+        F.get(fields, 0).alias("__label_text"),
         pairs.alias("__pairs"),
     )
     p = F.col("__pairs")
