@@ -33,7 +33,7 @@ def demo_overrides(lr: LogisticRegression) -> dict:
 
 def positive_probability(scored: DataFrame, probability_col: str = "probability") -> DataFrame:
     """Add ``p1``: the class-1 probability from the probability vector."""
-    return scored.withColumn("p1", F.try_element_at(vector_to_array(F.col(probability_col)), 2))
+    return scored.withColumn("p1", F.try_element_at(vector_to_array(F.col(probability_col)), F.lit(2)))
 
 
 def holdout_metrics(scored: DataFrame, label: str = "label", with_auc: bool = True) -> dict:
