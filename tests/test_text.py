@@ -90,14 +90,28 @@ def test_token_count_handles_column_names_with_spaces(spark):
 def test_sparse_hashed_counts_match_python_counts(spark):
     from pyspark.ml.functions import vector_to_array
 
-    from wordmill.ml.hashing import hashed_counts
+    from wordmill.ml.hashing import LegacyHashingTF
 
     tokens = [["a", "b", "a", "zeta", "a"], [], ["x"]]
-    df = spark.createDataFrame([(t,) for t in tokens], "t array<string>")
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(tokens)], "i int, t array<string>")
     n = 1 << 18
-    for row, toks in zip(df.select(hashed_counts(F.col("t"), n).alias("v")).collect(), tokens):
+    out = LegacyHashingTF(inputCol="t", outputCol="v", numFeatures=n).transform(df).orderBy("i").collect()
+    for row, toks in zip(out, tokens):
         want = {}
         for tok in toks:
             want[bucket(tok, n)] = want.get(bucket(tok, n), 0) + 1
         got = {i: c for i, c in zip(row["v"].indices, row["v"].values)}
         assert got == {k: float(v) for k, v in want.items()}
+
+
+def test_dense_hashed_counts_match_python(spark):
+    from wordmill.ml.hashing import LegacyHashingTF
+
+    tokens = [["hello", "spam", "spam"], [], ["a", "b", "c", "a"]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(tokens)], "i int, t array<string>")
+    out = LegacyHashingTF(inputCol="t", outputCol="v", numFeatures=20).transform(df).orderBy("i").collect()
+    for row, toks in zip(out, tokens):
+        want = [0.0] * 20
+        for tok in toks:
+            want[bucket(tok, 20)] += 1
+        assert list(row["v"]) == want

@@ -91,17 +91,3 @@ def hash_bucket(token: ColumnOrName, num_buckets: int) -> Column:
     non-negative with ``pmod``.
     """
     return F.pmod(F.hash(_col(token)), F.lit(num_buckets))
-
-
-def bucket_counts(buckets: ColumnOrName, num_buckets: int) -> Column:
-    """Dense array of ``num_buckets`` doubles counting the bucket ids in an array column.
-
-    The bucket array is the argument of a single ``aggregate``, so it is evaluated once per
-    row (an expression referenced inside a lambda would be re-evaluated per element).
-    """
-    zero = F.array_repeat(F.lit(0.0), num_buckets)
-    return F.aggregate(
-        _col(buckets),
-        zero,
-        lambda acc, b: F.transform(acc, lambda x, i: F.when(i == b, x + F.lit(1.0)).otherwise(x)),
-    )

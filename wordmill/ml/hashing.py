@@ -11,43 +11,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wordmill.functions.text import bucket_counts, hash_bucket
+from wordmill.functions.text import hash_bucket
 from wordmill.functions.vectors import dense_vector, sparse_vector
 from wordmill.ml.validation import require_absent, require_column
 
-DENSE_LIMIT = 4096
+DENSE_LIMIT = 64
 
 
-def hashed_counts(tokens: Column, num_features: int) -> Column:
-    """Vector of token counts per bucket ``pmod(murmur3(token), num_features)``.
+def add_hashed_counts(df: DataFrame, tokens_col: str, num_features: int, prefix: str = "__wm") -> DataFrame:
+    """Append ``<prefix>_idx`` (distinct buckets, ascending) and ``<prefix>_cnt`` (their token
+    counts as doubles) for the tokens of each row.
 
-    This is the bucket function of the original ``HashingTF`` (before Spark 3.0 changed the
-    hash), which keeps its buckets comparable with existing models and SQL engines.
+    Buckets are ``pmod(murmur3(token), num_features)``, the bucket function of the original
+    ``HashingTF``.  The work is staged: each intermediate array is its own column and is
+    referenced more than once, so the optimizer keeps it computed once per row instead of
+    inlining it into every use; the cost is one hash per token plus a native sort.
     """
-    buckets = F.transform(tokens, lambda t: hash_bucket(t, num_features))
-    if num_features <= DENSE_LIMIT:
-        return dense_vector(bucket_counts(buckets, num_features))
-    return sparse_vector(num_features, *run_lengths(F.array_sort(buckets)))
-
+    s, d, p, n = f"{prefix}_sorted", f"{prefix}_idx", f"{prefix}_pos", f"{prefix}_n"
+    staged = df.withColumn(s, F.sort_array(F.transform(F.col(tokens_col), lambda t: hash_bucket(t, num_features))))
+    staged = staged.withColumn(d, F.array_distinct(F.col(s))).withColumn(n, F.size(F.col(s)))
+    staged = staged.withColumn(p, F.transform(F.col(d), lambda v: F.array_position(F.col(s), v)))
+    pos = F.col(p)
+    nexts = F.concat(F.slice(pos, 2, F.greatest(F.size(pos) - 1, F.lit(0))), F.array((F.col(n) + 1).cast("long")))
+    counts = F.when(F.size(pos) == 0, F.array().cast("array<double>")).otherwise(
+        F.zip_with(pos, nexts, lambda a, b: (b - a).cast("double"))
+    )
+    return staged.withColumn(f"{prefix}_cnt", counts).drop(s, p, n)
 
-def run_lengths(sorted_values: Column) -> tuple[Column, Column]:
-    """(distinct values, their counts as doubles) of a sorted array, in linear time.
 
-    Runs start where an element differs from its predecessor; a run's count is the distance
-    to the next run start.  Lambdas see only their own arguments, so no array is
-    re-evaluated per element.
-    """
-    n = F.size(sorted_values)
-    previous = F.concat(F.array(F.lit(None).cast("int")), F.slice(sorted_values, 1, F.greatest(n - 1, F.lit(0))))
-    starts = F.zip_with(sorted_values, previous, lambda a, b: b.isNull() | (a != b))
-    numbered = F.arrays_zip(sorted_values.alias("v"), starts.alias("s"), F.sequence(F.lit(1), F.greatest(n, F.lit(1))).alias("p"))
-    runs = F.filter(numbered, lambda e: e["s"])
-    firsts = F.transform(runs, lambda e: e["p"])
-    nexts = F.concat(F.slice(firsts, 2, F.greatest(F.size(firsts) - 1, F.lit(0))), F.array(n + 1))
-    counts = F.zip_with(firsts, nexts, lambda a, b: (b - a).cast("double"))
-    empty = n == F.lit(0)
-    values = F.when(empty, F.array().cast("array<int>")).otherwise(F.transform(runs, lambda e: e["v"]))
-    return values, F.when(empty, F.array().cast("array<double>")).otherwise(counts)
+def counts_vector(idx: Column, cnt: Column, num_features: int) -> Column:
+    """An ML vector from distinct buckets and counts: dense when narrow, else sparse."""
+    if num_features <= DENSE_LIMIT:
+        lookup = F.map_from_arrays(idx, cnt)
+        dense = F.transform(
+            F.sequence(F.lit(0), F.lit(num_features - 1)),
+            lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
+        )
+        return dense_vector(dense)
+    return sparse_vector(num_features, idx, cnt)
 
 
 class LegacyHashingTF(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -65,4 +66,7 @@ class LegacyHashingTF(Transformer, HasInputCol, HasOutputCol, DefaultParamsReada
         src, dst = self.getInputCol(), self.getOutputCol()
         require_column(dataset, src, ArrayType)
         require_absent(dataset, dst)
-        return dataset.withColumn(dst, hashed_counts(F.col(src), self.getOrDefault(self.numFeatures)))
+        n = self.getOrDefault(self.numFeatures)
+        staged = add_hashed_counts(dataset, src, n)
+        vector = counts_vector(F.col("__wm_idx"), F.col("__wm_cnt"), n)
+        return staged.withColumn(dst, vector).drop("__wm_idx", "__wm_cnt")

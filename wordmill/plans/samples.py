@@ -10,7 +10,7 @@ from wordmill.ml.naive_bayes import BernoulliNaiveBayes, fit_multinomial, predic
 from wordmill.operators.counting import value_counts
 from wordmill.session import read_table
 from wordmill.sources.delimited import delimited_fields, typed_sample
-from wordmill.sources.parsed import first_failure
+from wordmill.sources.parsed import evaluate_once, first_failure
 
 FEATURES = ["_c1", "_c2", "_c3"]
 
@@ -85,7 +85,7 @@ def _bernoulli_split(spark: SparkSession, data_dir: str):
         (F.col("_c1").isNotNull() & F.col("_c2").isNotNull() & F.col("_c3").isNotNull(), "feature is missing or not an int"),
         ((F.col("_c0") >= 0) & (F.col("_c0") == F.floor("_c0")), "label is not a class number"),
     )
-    return typed.withColumn("reason", reason)
+    return evaluate_once(typed.withColumn("reason", reason))
 
 
 def delimited_sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from wordmill.functions.text import space_tokens
 from wordmill.operators.counting import word_count
 from wordmill.operators.versioned import merge_snapshot
 from wordmill.session import read_table
+from wordmill.sources.parsed import evaluate_once
 from wordmill.sources.xml_records import page_records
 
 # Fields read from a <page> record; unknown elements are ignored by the XML reader.
@@ -25,14 +26,11 @@ def wiki_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_records(read_table(spark, data_dir, "wiki_dump_lines"))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = wiki_page_records(spark, data_dir)
-    return records.select("dump_file", "ordinal", F.from_xml("record", PAGE_SCHEMA, XML_OPTIONS).alias("p"))
-
-
 def page_fields(records: DataFrame) -> DataFrame:
     """Typed fields of well-formed page records."""
-    parsed = records.select("dump_file", "ordinal", F.from_xml("record", PAGE_SCHEMA, XML_OPTIONS).alias("p"))
+    parsed = evaluate_once(
+        records.select("dump_file", "ordinal", F.from_xml("record", PAGE_SCHEMA, XML_OPTIONS).alias("p"))
+    )
     ok = parsed.where(F.col("p._corrupt_record").isNull() & F.col("p").isNotNull())
     return ok.select(
         "dump_file",
@@ -46,8 +44,8 @@ def page_fields(records: DataFrame) -> DataFrame:
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """Records that are not well-formed XML, set aside: ``dump_file, ordinal, record``."""
-    parsed = records.select(
-        "dump_file", "ordinal", "record", F.from_xml("record", PAGE_SCHEMA, XML_OPTIONS).alias("p")
+    parsed = evaluate_once(
+        records.select("dump_file", "ordinal", "record", F.from_xml("record", PAGE_SCHEMA, XML_OPTIONS).alias("p"))
     )
     return parsed.where(F.col("p._corrupt_record").isNotNull() | F.col("p").isNull()).drop("p")
 

@@ -14,9 +14,22 @@ class Parsed:
     rejected: DataFrame
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator.
+
+    Filters on the result cannot be pushed below a generator, so the optimizer cannot
+    substitute the expressions that computed these columns into a later filter, where
+    they would be evaluated a second time and without common-subexpression sharing.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def split_by_reason(df: DataFrame, reason: Column, valid_cols: list, rejected_cols: list) -> Parsed:
-    """Split ``df`` on a reason expression that is null for valid rows."""
-    tagged = df.withColumn("reason", reason)
+    """Split ``df`` on a reason expression that is null for valid rows.
+
+    The parse and the reason are evaluated once per row; both sides filter the result.
+    """
+    tagged = evaluate_once(df.withColumn("reason", reason))
     return Parsed(
         valid=tagged.where(F.col("reason").isNull()).select(*valid_cols),
         rejected=tagged.where(F.col("reason").isNotNull()).select(*rejected_cols, "reason"),

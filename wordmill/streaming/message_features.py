@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import bucket_counts, hash_bucket, word_tokens
+from wordmill.functions.text import word_tokens
+from wordmill.ml.hashing import add_hashed_counts
 from wordmill.streaming.common import parquet_stream, run_available, use_rocksdb_state
 
 MESSAGES_SCHEMA = (
@@ -21,11 +22,10 @@ MESSAGES_SCHEMA = (
 
 def feature_rows(messages: DataFrame, num_buckets: int = 20) -> DataFrame:
     """``msg_id, bucket, count`` for every non-empty bucket of each row's text."""
-    buckets = F.transform(word_tokens("text"), lambda t: hash_bucket(t, num_buckets))
-    counted = messages.where(F.col("text").isNotNull()).select(
-        "msg_id", F.posexplode(bucket_counts(buckets, num_buckets)).alias("bucket", "count")
-    )
-    return counted.where(F.col("count") > 0).select("msg_id", F.col("bucket").cast("int"), "count")
+    tokens = messages.where(F.col("text").isNotNull()).select("msg_id", word_tokens("text").alias("tokens"))
+    counted = add_hashed_counts(tokens, "tokens", num_buckets)
+    entries = counted.select("msg_id", F.explode(F.arrays_zip("__wm_idx", "__wm_cnt")).alias("e"))
+    return entries.select("msg_id", F.col("e.__wm_idx").cast("int").alias("bucket"), F.col("e.__wm_cnt").alias("count"))
 
 
 def start_message_features(
