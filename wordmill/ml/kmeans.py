@@ -130,16 +130,21 @@ def fit_centres(
 ) -> list[list[float]]:
     """Train k-means and return converged centres, renumbered by ``order_key``.
 
-    MLlib runs with ``tol=0``, so it stops early only when no centre moves, that is when the
-    assignment is stable and every centre is the mean of its members.  When the iteration
-    cap is reached first, the same seeded run is repeated with a larger cap (MLlib's
-    iterations are cheap), and only then are Lloyd steps run as DataFrame aggregations.
+    MLlib runs with ``tol=0``, so it stops before its cap only when no centre moves, that is
+    when the assignment is stable and every centre is the mean of its members.  Runs that
+    converge within ``max_iter`` iterations are unaffected by a larger cap; slower ones get
+    up to 25 times the budget before Lloyd steps run as DataFrame aggregations.
     The default order is lexicographic on the coordinates.
     """
-    data = df.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    # MLlib caches its own vector RDD when the input is not cached, which is faster across
+    # iterations than re-reading a cached DataFrame.
+    data = df.select(features_col)
     try:
         converged = False
-        for cap in (max_iter, max_iter * 5, max_iter * 25):
+        # A seeded run follows the same path whatever its cap, so a larger cap returns the
+        # same centres as a smaller one whenever the smaller one converges; starting large
+        # saves re-runs.  numIter == cap is ambiguous, hence the +1.
+        for cap in (max_iter * 5 + 1, max_iter * 25 + 1):
             model = KMeans(
                 k=k, maxIter=cap, seed=seed, tol=0.0, featuresCol=features_col, initMode="k-means||"
             ).fit(data)
@@ -150,6 +155,7 @@ def fit_centres(
         if len(centres) * max(len(centres[0]), 1) > MAX_CENTRE_CELLS:
             raise ValueError("k x width exceeds the centre size limit")
         if not converged:
+            data = data.persist(StorageLevel.MEMORY_AND_DISK)
             centres = _polish(data, features_col, centres, max_polish)
     finally:
         data.unpersist()
