@@ -94,3 +94,18 @@ def test_pairs_text_sink_keeps_order_and_refuses_existing_folder(spark, scratch_
     assert written == ["(b,3)", "(,2)", "(a,2)", "(c,1)"]
     with pytest.raises(Exception):
         write_pairs_text(counts, path)
+
+
+def test_first_copy_per_message_is_deterministic(spark):
+    import datetime as dt
+
+    from wordmill.plans.messages import first_copies
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up message rows: message 1 redelivered with different text, message 2 with a null text copy.
+    rows = [(1, t + dt.timedelta(hours=1), "inbox", "late copy"), (1, t, "inbox", "first"),
+            (2, t, "x", "b"), (2, t, "x", None), (3, t, None, "only")]
+    df = spark.createDataFrame(rows, "msg_id long, ingested_at timestamp, mailbox string, text string")
+    for parts in (1, 3):
+        got = {r["msg_id"]: r["text"] for r in first_copies(df.repartition(parts)).collect()}
+        assert got == {1: "first", 2: None, 3: "only"}

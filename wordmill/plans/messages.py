@@ -33,9 +33,22 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "messages")
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``msg_id``: the first delivered copy (earliest ``ingested_at``, then
+    mailbox, then text, nulls first).
+
+    Copies normally have equal content; the fixed choice keeps results deterministic when
+    they do not.  ``min_by`` aggregates partially before the shuffle on ``msg_id``.
+    """
+    others = [c for c in rows.columns if c != "msg_id"]
+    order = F.struct("ingested_at", "mailbox", "text")
+    first = rows.groupBy("msg_id").agg(F.min_by(F.struct(*others), order).alias("m"))
+    return first.select("msg_id", *[F.col(f"m.{c}").alias(c) for c in others])
+
+
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ``msg_id`` (copies have equal content, so any copy represents it)."""
-    return messages(spark, data_dir).dropDuplicates(["msg_id"])
+    """One row per ``msg_id``, the first delivered copy."""
+    return first_copies(messages(spark, data_dir))
 
 
 def message_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +111,8 @@ def message_mailbox_top_words(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 
 MESSAGE_MAILBOX_TOP_WORDS_SQL = """
-WITH d AS (SELECT DISTINCT ON (msg_id) msg_id, mailbox, text FROM messages),
+WITH d AS (SELECT DISTINCT ON (msg_id) msg_id, mailbox, text FROM messages
+           ORDER BY msg_id, ingested_at NULLS FIRST, mailbox NULLS FIRST, text NULLS FIRST),
 t AS (SELECT mailbox, unnest(regexp_extract_all(lower(text), '[A-Za-z0-9_]+')) AS word FROM d WHERE text IS NOT NULL),
 c AS (SELECT mailbox, word, count(*)::BIGINT AS count FROM t GROUP BY mailbox, word),
 r AS (SELECT mailbox, word, count, row_number() OVER (PARTITION BY mailbox ORDER BY count DESC, word) AS rank FROM c)
@@ -125,10 +139,10 @@ def assign_texts(features, model: NearestCentreModel, texts: DataFrame) -> DataF
 
 def message_text_clustering(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Cluster message texts into two groups: ``msg_id, prediction, dist_sq`` per message."""
-    rows = messages(spark, data_dir).where(F.col("text").isNotNull()).select("msg_id", "text")
+    rows = messages(spark, data_dir).where(F.col("text").isNotNull()).select("msg_id", "ingested_at", "mailbox", "text")
     features, model = text_clustering(rows, seed=seed)
     scored = assign_texts(features, model, rows)
-    return scored.dropDuplicates(["msg_id"]).select("msg_id", "prediction", "dist_sq")
+    return first_copies(scored).select("msg_id", "prediction", "dist_sq")
 
 
 def message_unseen_assignment(spark: SparkSession, data_dir: str, text: str = UNSEEN_TEXT, seed: int = 42) -> DataFrame:
