@@ -61,3 +61,16 @@ def test_approximate_words_within_bounds(spark, sf01):
     assert all(w in reported for w, c in exact.items() if c > c20 + 0.002 * total)
     distinct = {r["path"]: r["distinct_words"] for r in corpus.approx_distinct_words(spark, sf01).collect()}
     assert abs(distinct[None] - len(exact)) <= 0.05 * len(exact)
+
+
+def test_text_clustering_laws_and_unseen_text(spark, sf01):
+    from wordmill.functions.text import word_tokens
+    from tests.brute_force import bucket
+
+    scored = {r["msg_id"]: r for r in messages.message_text_clustering(spark, sf01).collect()}
+    texts = {r["msg_id"]: r["text"] for r in messages.distinct_messages(spark, sf01).where("text IS NOT NULL").collect()}
+    assert set(scored) == set(texts)
+    unseen = messages.message_unseen_assignment(spark, sf01).first()
+    assert unseen["prediction"] in (0, 1) and unseen["dist_sq"] >= 0
+    tokens = [r["t"] for r in spark.createDataFrame([("hello spam spam",)], "text string").select(word_tokens("text").alias("t")).collect()]
+    assert [bucket(t, 20) for t in tokens[0]] == [8, 13, 13]

@@ -14,7 +14,7 @@ def demo_estimator(features: str = "features", label: str = "label") -> Logistic
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=10, regParam=0.01)
 
 
-def override_params(lr: LogisticRegression, *maps: dict) -> dict:
+def merge_params(*maps: dict) -> dict:
     """Merge parameter maps left to right; a later value for the same parameter wins."""
     merged: dict = {}
     for m in maps:
@@ -28,7 +28,7 @@ def demo_overrides(lr: LogisticRegression) -> dict:
     first[lr.maxIter] = 30
     first.update({lr.regParam: 0.1, lr.threshold: 0.55})
     second = {lr.probabilityCol: "myProbability"}
-    return override_params(lr, first, second)
+    return merge_params(first, second)
 
 
 def positive_probability(scored: DataFrame, probability_col: str = "probability") -> DataFrame:

@@ -10,7 +10,7 @@ from wordmill.ml.naive_bayes import fit_multinomial, predict_multinomial
 from wordmill.ml.text_features import fit_text_features
 from wordmill.operators.counting import word_count
 from wordmill.operators.splits import hash_uniform
-from wordmill.plans.messages import assign_texts, text_clustering
+from wordmill.plans.messages import cluster_texts
 from wordmill.session import read_table
 
 
@@ -54,8 +54,8 @@ def document_text_clusters(spark: SparkSession, data_dir: str, seed: int = 42) -
     """Two text clusters of the documents from 20 hashed word-count buckets:
     ``doc_id, prediction, dist_sq``."""
     docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "text")
-    features, model = text_clustering(docs, seed=seed)
-    return assign_texts(features, model, docs).select("doc_id", "prediction", "dist_sq")
+    _, _, scored = cluster_texts(docs, ["doc_id"], seed=seed)
+    return scored.select("doc_id", "prediction", "dist_sq")
 
 
 def document_quality_naive_bayes(

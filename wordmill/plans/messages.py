@@ -120,16 +120,19 @@ SELECT mailbox, rank::INTEGER AS rank, word, count FROM r WHERE rank <= 5
 """
 
 
-def text_clustering(rows: DataFrame, num_buckets: int = 20, seed: int = 42):
-    """Fit text features and two-cluster k-means on ``rows.text`` (one vector per row).
+def cluster_texts(rows: DataFrame, keys: list[str], num_buckets: int = 20, seed: int = 42):
+    """Two-cluster k-means over hashed word counts of ``rows.text`` (one vector per row).
 
-    Returns the fitted feature pipeline and the nearest-centre model; cluster 0 is the
-    centre smaller in the first bucket where the two differ.
+    The feature vectors (``keys`` plus ``num_buckets`` numbers per row) are computed once
+    and checkpointed, then used both to fit and to score.  Returns the fitted feature
+    pipeline, the nearest-centre model and the scored rows (``keys, prediction,
+    dist_sq``); cluster 0 is the centre smaller in the first bucket where the two differ.
     """
     features = fit_text_features(rows, "text", num_buckets)
-    vectors = features.transform(rows)
+    vectors = features.transform(rows).select(*keys, "features").checkpoint()
     centres = fit_centres(vectors, "features", 2, max_iter=20, seed=seed)
-    return features, NearestCentreModel(centres=centres)
+    model = NearestCentreModel(centres=centres)
+    return features, model, model.transform(vectors).drop("features")
 
 
 def assign_texts(features, model: NearestCentreModel, texts: DataFrame) -> DataFrame:
@@ -140,15 +143,14 @@ def assign_texts(features, model: NearestCentreModel, texts: DataFrame) -> DataF
 def message_text_clustering(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Cluster message texts into two groups: ``msg_id, prediction, dist_sq`` per message."""
     rows = messages(spark, data_dir).where(F.col("text").isNotNull()).select("msg_id", "ingested_at", "mailbox", "text")
-    features, model = text_clustering(rows, seed=seed)
-    scored = assign_texts(features, model, rows)
+    _, _, scored = cluster_texts(rows, ["msg_id", "ingested_at", "mailbox", "text"], seed=seed)
     return first_copies(scored).select("msg_id", "prediction", "dist_sq")
 
 
 def message_unseen_assignment(spark: SparkSession, data_dir: str, text: str = UNSEEN_TEXT, seed: int = 42) -> DataFrame:
     """The cluster the fitted message clustering gives an unseen text."""
     rows = messages(spark, data_dir).where(F.col("text").isNotNull()).select("msg_id", "text")
-    features, model = text_clustering(rows, seed=seed)
+    features, model, _ = cluster_texts(rows, ["msg_id"], seed=seed)
     unseen = spark.createDataFrame([(text,)], "text string")
     return assign_texts(features, model, unseen)
 
