@@ -1,10 +1,11 @@
 """K-means: built-in training, centre polishing, stable numbering and a portable model.
 
 ``pyspark.ml.clustering.KMeans`` does the seeding (k-means||) and the Lloyd iterations.
-Its iteration cap can stop before the assignment is stable, so :func:`fit_centres` then runs
-further Lloyd steps (one aggregation each, k x d numbers to the driver) until every centre is
-the mean of the rows nearest to it.  Centres are renumbered by a caller-given key, because
-cluster ids from the seeding are arbitrary.
+:func:`fit_centres` runs it with ``tol=0``, so it stops early only once no centre moves,
+which means every centre is the mean of the rows nearest to it; if even a generous
+iteration budget does not get there, Lloyd steps continue as DataFrame aggregations (one
+per step, k x d numbers to the driver).  Centres are renumbered by a caller-given key,
+because cluster ids from the seeding are arbitrary.
 
 :class:`NearestCentreModel` holds the centres as a parameter, scores with native array
 expressions (sparse vectors are never densified) and saves or loads like any ML stage.
