@@ -71,7 +71,11 @@ def document_quality_naive_bayes(
     labels = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull())
     examples = docs.join(labels.select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
     features = fit_text_features(examples, "text", num_buckets)
-    vectors = features.transform(examples).withColumn("__u", hash_uniform("doc_id", seed))
+    vectors = (
+        features.transform(examples)
+        .select("doc_id", "label", "features", hash_uniform("doc_id", seed).alias("__u"))
+        .checkpoint()
+    )
     train = vectors.where(F.col("__u") < train_weight)
     test = vectors.where(F.col("__u") >= train_weight)
     model, classes = fit_multinomial(train)

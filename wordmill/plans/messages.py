@@ -162,7 +162,13 @@ def _spam_examples(spark: SparkSession, data_dir: str, num_buckets: int, seed: i
         .select("msg_id", "text", F.col("is_spam").cast("double").alias("label"))
     )
     features = fit_text_features(examples, "text", num_buckets)
-    vectors = features.transform(examples).withColumn("__u", hash_uniform("msg_id", seed))
+    # Deduplication and features are computed once and checkpointed for the fit, the
+    # scoring and the counts.
+    vectors = (
+        features.transform(examples)
+        .select("msg_id", "label", "features", hash_uniform("msg_id", seed).alias("__u"))
+        .checkpoint()
+    )
     return vectors.where(F.col("__u") < train_weight), vectors.where(F.col("__u") >= train_weight)
 
 
