@@ -131,33 +131,31 @@ def _cluster_summary(scored: DataFrame, centres: list[list[float]], k: int) -> D
 def points_kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6), seed: int = 42) -> DataFrame:
     """For each k: centres, cluster sizes and total cost, to choose k by the elbow.
 
-    The parsed points are cached for the sweep; each k adds one aggregation whose result
-    has k rows, so the report is assembled from those small results.
+    The points are parsed once and checkpointed (not cached, so MLlib keeps its own faster
+    cache of the vectors); each k adds one aggregation whose result has k rows, and the
+    report is assembled from those small results.
     """
-    points = _vectors(spark, data_dir).persist()
+    points = _vectors(spark, data_dir).checkpoint()
     rows = []
-    try:
-        for k in ks:
-            centres = fit_centres(points, "features", k, max_iter=20, seed=seed)
-            scored = NearestCentreModel(centres=centres).transform(points)
-            stats = {
-                r["prediction"]: (r["size"], r["cost"])
-                for r in scored.groupBy("prediction")
-                .agg(F.count(F.lit(1)).alias("size"), F.sum("dist_sq").alias("cost"))
-                .collect()
-            }
-            total = float(sum(c for _, c in stats.values()))
-            for i, c in enumerate(centres):
-                rows.append((k, i, *map(float, c), int(stats.get(i, (0, 0.0))[0]), total))
-    finally:
-        points.unpersist()
+    for k in ks:
+        centres = fit_centres(points, "features", k, max_iter=20, seed=seed)
+        scored = NearestCentreModel(centres=centres).transform(points)
+        stats = {
+            r["prediction"]: (r["size"], r["cost"])
+            for r in scored.groupBy("prediction")
+            .agg(F.count(F.lit(1)).alias("size"), F.sum("dist_sq").alias("cost"))
+            .collect()
+        }
+        total = float(sum(c for _, c in stats.values()))
+        for i, c in enumerate(centres):
+            rows.append((k, i, *map(float, c), int(stats.get(i, (0, 0.0))[0]), total))
     return spark.createDataFrame(
         rows, "k int, cluster int, x double, y double, z double, size long, cost double"
     )
 
 
 def _fit_two(spark: SparkSession, data_dir: str, seed: int):
-    points = _vectors(spark, data_dir)
+    points = _vectors(spark, data_dir).checkpoint()
     centres = fit_centres(points, "features", 2, max_iter=20, seed=seed)
     return points, NearestCentreModel(centres=centres)
 
