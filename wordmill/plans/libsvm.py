@@ -43,3 +43,31 @@ def libsvm_multinomial_nb_holdout(
         F.count(F.lit(1)).cast("long").alias("n_test"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
     )
+
+
+_LIBSVM_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# DuckDB form of the LIBSVM parse and the common width.
+LIBSVM_ROWS_SQL = rf"""
+WITH t AS (
+  SELECT line_id, rtrim(value, ' ') AS v FROM libsvm_lines
+), f AS (
+  SELECT line_id, v, string_split(v, ' ') AS fields FROM t WHERE v <> '' AND NOT starts_with(v, '#')
+), p AS (
+  SELECT line_id, fields[1] AS l, fields[2:] AS pairs FROM f
+), ok AS (
+  SELECT line_id, l, pairs,
+         list_transform(pairs, lambda x: TRY_CAST(regexp_extract(x, '^([0-9]+):', 1) AS BIGINT)) AS idx,
+         list_transform(pairs, lambda x: TRY_CAST(regexp_extract(x, ':(.*)$', 1) AS DOUBLE)) AS vals
+  FROM p
+  WHERE regexp_full_match(l, '{_LIBSVM_NUM}') AND isfinite(TRY_CAST(l AS DOUBLE))
+    AND list_bool_and(list_transform(pairs, lambda x: regexp_full_match(x, '[0-9]+:{_LIBSVM_NUM}')))
+), good AS (
+  SELECT * FROM ok
+  WHERE list_bool_and(list_transform(idx, lambda k: k BETWEEN 1 AND 2147483647))
+    AND list_bool_and(list_transform(vals, lambda x: isfinite(x)))
+    AND list_sort(list_distinct(idx)) = idx
+)
+SELECT line_id, l::DOUBLE AS label, (SELECT max(list_max(idx)) FROM good)::INTEGER AS size,
+       list_transform(idx, lambda k: (k - 1)::INTEGER) AS indices, vals AS "values"
+FROM good
+"""

@@ -83,3 +83,30 @@ WITH v AS (SELECT name, (row_number() OVER (ORDER BY name NULLS LAST) - 1)::DOUB
 SELECT p.person_id, p.name, v.name_index, CASE WHEN v.name_index % 2 = 0 THEN 1 ELSE 0 END AS even
 FROM people p JOIN v ON p.name IS NOT DISTINCT FROM v.name
 """
+
+
+def _gender_nb_sql(present: str) -> str:
+    """Closed-form Bernoulli naive Bayes over [weight, weight] in DuckDB."""
+    return f"""
+WITH x AS (
+  SELECT person_id, CASE WHEN gender = 'M' THEN 1.0 ELSE 0.0 END AS label, ({present}) AS pres
+  FROM people WHERE weight IS NOT NULL
+), c AS (
+  SELECT v.cl AS label, count(x.person_id) AS n_c, count(x.person_id) FILTER (WHERE x.pres) AS n_cj
+  FROM (VALUES (0.0), (1.0)) v(cl) LEFT JOIN x ON x.label = v.cl GROUP BY v.cl
+), t AS (
+  SELECT label, CASE WHEN n_c > 0 THEN ln(n_c) - ln((SELECT count(*) FROM x) + 2) ELSE '-inf'::DOUBLE END AS pi,
+         ln(n_cj + 1) - ln(n_c + 2) AS theta, ln(n_c - n_cj + 1) - ln(n_c + 2) AS neg
+  FROM c
+), s AS (
+  SELECT x.person_id, x.label,
+         (SELECT pi + 2 * CASE WHEN x.pres THEN theta ELSE neg END FROM t WHERE t.label = 0.0) AS raw_0,
+         (SELECT pi + 2 * CASE WHEN x.pres THEN theta ELSE neg END FROM t WHERE t.label = 1.0) AS raw_1
+  FROM x
+)
+SELECT person_id, label, raw_0, raw_1, CASE WHEN raw_1 > raw_0 THEN 1.0 ELSE 0.0 END AS prediction FROM s
+"""
+
+
+PEOPLE_GENDER_NAIVE_BAYES_SQL = _gender_nb_sql("weight <> 0")
+PEOPLE_GENDER_NB_THRESHOLD_SQL = _gender_nb_sql("weight > 69.5")

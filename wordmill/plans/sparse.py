@@ -127,3 +127,55 @@ def sparse_points_text_round_trip(spark: SparkSession, data_dir: str, out_dir: s
     write_labeled_points(sparse_rows(spark, data_dir), path)
     back = read_labeled_points(spark, path)
     return back.valid.select("label", "size", "indices", "values")
+
+
+# DuckDB form of the sparse line parse: the valid lines with their parts.
+_SPARSE_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+SPARSE_ROWS_SQL = rf"""
+WITH c AS (
+  SELECT line_id, regexp_replace(value, ' *([()\[\],]) *', '\1', 'g') AS c FROM sparse_lines
+), g AS (
+  SELECT line_id,
+         regexp_extract(c, '^\(([^,()\[\]]+),\(([^,()\[\]]+),\[([^\[\]]*)\],\[([^\[\]]*)\]\)\)$', ['l', 's', 'i', 'v']) AS p
+  FROM c WHERE regexp_full_match(c, '\(([^,()\[\]]+),\(([^,()\[\]]+),\[([^\[\]]*)\],\[([^\[\]]*)\]\)\)')
+), t AS (
+  SELECT line_id, p.l AS l, p.s AS s,
+         CASE WHEN p.i = '' THEN []::VARCHAR[] ELSE string_split(p.i, ',') END AS it,
+         CASE WHEN p.v = '' THEN []::VARCHAR[] ELSE string_split(p.v, ',') END AS vt
+  FROM g
+), ok AS (
+  SELECT * FROM t
+  WHERE regexp_full_match(l, '{_SPARSE_NUM}') AND isfinite(TRY_CAST(l AS DOUBLE))
+    AND regexp_full_match(s, '[0-9]+') AND TRY_CAST(s AS BIGINT) BETWEEN 1 AND 2147483647
+    AND list_bool_and(list_transform(it, lambda x: regexp_full_match(x, '[0-9]+')))
+    AND list_bool_and(list_transform(vt, lambda x: regexp_full_match(x, '{_SPARSE_NUM}') AND isfinite(TRY_CAST(x AS DOUBLE))))
+    AND len(it) = len(vt)
+)
+SELECT line_id, l::DOUBLE AS label, s::INTEGER AS size,
+       list_transform(it, lambda x: x::INTEGER) AS indices, list_transform(vt, lambda x: x::DOUBLE) AS "values"
+FROM ok
+WHERE list_sort(list_distinct(list_transform(it, lambda x: x::BIGINT))) = list_transform(it, lambda x: x::BIGINT)
+  AND (len(it) = 0 OR list_max(list_transform(it, lambda x: x::BIGINT)) < s::BIGINT)
+"""
+
+SPARSE_POINTS_DENSE_SQL = f"""
+WITH r AS ({SPARSE_ROWS_SQL})
+SELECT line_id, label,
+       list_transform(range(size), lambda j: coalesce(list_extract("values", list_position(indices, j::INTEGER)), 0.0)) AS dense
+FROM r
+"""
+
+SPARSE_FEATURE_ENTRIES_SQL = f"""
+WITH r AS ({SPARSE_ROWS_SQL}),
+e AS (SELECT line_id, label, unnest(indices) AS feature, unnest("values") AS value FROM r)
+SELECT line_id, label, feature, value FROM e WHERE value <> 0
+"""
+
+LABEL_FEATURE_COUNTS_SQL = f"""
+SELECT label, feature, count(*)::BIGINT AS count FROM ({SPARSE_FEATURE_ENTRIES_SQL}) GROUP BY label, feature
+"""
+
+SPARSE_TRAINING_SHAPE_SQL = f"""
+SELECT (max(label) + 1)::INTEGER AS num_classes, max(size)::INTEGER AS num_features, count(*)::BIGINT AS n_rows
+FROM ({SPARSE_ROWS_SQL})
+"""
