@@ -110,3 +110,53 @@ def delimited_sample_naive_bayes(spark: SparkSession, data_dir: str) -> DataFram
     )
     model = BernoulliNaiveBayes(rawPredictionCol="raw").fit(vectors)
     return model.transform(vectors).select("line_id", "label", "raw", "prediction")
+
+
+# Closed-form multinomial naive Bayes (smoothing 1) over the three counts, in DuckDB.
+SAMPLE_MULTINOMIAL_NB_SQL = f"""
+WITH x AS (
+  SELECT line_id, _c0 AS label, [_c1::DOUBLE, _c2::DOUBLE, _c3::DOUBLE] AS f FROM ({SAMPLE_TYPED_ROWS_SQL})
+  WHERE _c0 IS NOT NULL AND _c1 >= 0 AND _c2 >= 0 AND _c3 >= 0
+), cls AS (
+  SELECT label, count(*) AS n_c, sum(f[1]) AS s1, sum(f[2]) AS s2, sum(f[3]) AS s3 FROM x GROUP BY label
+), m AS (
+  SELECT label, ln(n_c + 1) - ln((SELECT count(*) FROM x) + (SELECT count(*) FROM cls)) AS pi,
+         ln(s1 + 1) - ln(s1 + s2 + s3 + 3) AS t1, ln(s2 + 1) - ln(s1 + s2 + s3 + 3) AS t2,
+         ln(s3 + 1) - ln(s1 + s2 + s3 + 3) AS t3
+  FROM cls
+), raw AS (
+  SELECT x.line_id, x.label, m.label AS c, m.pi + x.f[1] * m.t1 + x.f[2] * m.t2 + x.f[3] * m.t3 AS raw FROM x, m
+)
+SELECT line_id, label, arg_max(c, (raw, -c)) AS prediction FROM raw GROUP BY line_id, label
+"""
+
+
+# Closed-form Bernoulli naive Bayes over the three counts (present when non-zero), in DuckDB.
+DELIMITED_SAMPLE_NAIVE_BAYES_SQL = f"""
+WITH x AS (
+  SELECT line_id, _c0 AS label, [_c1 <> 0, _c2 <> 0, _c3 <> 0] AS p FROM ({SAMPLE_TYPED_ROWS_SQL})
+  WHERE _c0 IS NOT NULL AND _c1 IS NOT NULL AND _c2 IS NOT NULL AND _c3 IS NOT NULL
+    AND _c0 >= 0 AND _c0 = floor(_c0)
+), k AS (
+  SELECT (max(label) + 1)::INTEGER AS k, count(*) AS n FROM x
+), c AS (
+  SELECT g.c, count(x.line_id) AS n_c,
+         count(x.line_id) FILTER (WHERE x.p[1]) AS n1, count(x.line_id) FILTER (WHERE x.p[2]) AS n2,
+         count(x.line_id) FILTER (WHERE x.p[3]) AS n3
+  FROM (SELECT unnest(generate_series(0, (SELECT k FROM k) - 1)) AS c) g LEFT JOIN x ON x.label = g.c
+  GROUP BY g.c
+), m AS (
+  SELECT c, CASE WHEN n_c > 0 THEN ln(n_c) - ln((SELECT n + k FROM k)) ELSE '-inf'::DOUBLE END AS pi,
+         [ln(n1 + 1) - ln(n_c + 2), ln(n2 + 1) - ln(n_c + 2), ln(n3 + 1) - ln(n_c + 2)] AS theta,
+         [ln(n_c - n1 + 1) - ln(n_c + 2), ln(n_c - n2 + 1) - ln(n_c + 2), ln(n_c - n3 + 1) - ln(n_c + 2)] AS neg
+  FROM c
+), raw AS (
+  SELECT x.line_id, x.label, m.c,
+         m.pi + (CASE WHEN x.p[1] THEN m.theta[1] ELSE m.neg[1] END)
+              + (CASE WHEN x.p[2] THEN m.theta[2] ELSE m.neg[2] END)
+              + (CASE WHEN x.p[3] THEN m.theta[3] ELSE m.neg[3] END) AS raw
+  FROM x, m
+)
+SELECT line_id, label, list(raw ORDER BY c) AS raw, arg_max(c, (raw, -c))::DOUBLE AS prediction
+FROM raw GROUP BY line_id, label
+"""

@@ -179,3 +179,45 @@ SPARSE_TRAINING_SHAPE_SQL = f"""
 SELECT (max(label) + 1)::INTEGER AS num_classes, max(size)::INTEGER AS num_features, count(*)::BIGINT AS n_rows
 FROM ({SPARSE_ROWS_SQL})
 """
+
+_SPARSE_NB_CTE = f"""
+r AS ({SPARSE_ROWS_SQL}),
+sizes AS (SELECT (max(label) + 1)::INTEGER AS k, count(*) AS n, max(size) AS d FROM r),
+e AS (SELECT line_id, label, unnest(indices) AS feature, unnest("values") AS value FROM r),
+nc AS (
+  SELECT g.c, count(r.line_id) AS n_c
+  FROM (SELECT unnest(generate_series(0, (SELECT k FROM sizes) - 1)) AS c) g LEFT JOIN r ON r.label = g.c GROUP BY g.c
+),
+ncj AS (SELECT label::INTEGER AS c, feature, count(*) AS n_cj FROM e WHERE value <> 0 GROUP BY label, feature),
+grid AS (
+  SELECT nc.c, f.j, nc.n_c, coalesce(ncj.n_cj, 0) AS n_cj
+  FROM nc CROSS JOIN (SELECT unnest(generate_series(0, (SELECT d FROM sizes) - 1)) AS j) f
+  LEFT JOIN ncj ON ncj.c = nc.c AND ncj.feature = f.j
+),
+w AS (
+  SELECT c, j, CASE WHEN n_c > 0 THEN ln(n_c) - ln((SELECT n + k FROM sizes)) ELSE '-inf'::DOUBLE END AS pi,
+         ln(n_cj + 1) - ln(n_c + 2) AS theta, ln(n_c - n_cj + 1) - ln(n_c + 2) AS neg
+  FROM grid
+)"""
+
+# Closed-form Bernoulli naive Bayes terms for every class and feature, in DuckDB.
+SPARSE_BERNOULLI_NB_MODEL_SQL = f"""
+WITH {_SPARSE_NB_CTE}
+SELECT c::DOUBLE AS label, j::INTEGER AS feature, pi, theta FROM w
+"""
+
+# Closed-form Bernoulli naive Bayes scores of every valid line, in DuckDB.
+SPARSE_BERNOULLI_NB_SCORES_SQL = f"""
+WITH {_SPARSE_NB_CTE},
+base AS (SELECT c, min(pi) + sum(neg) AS b FROM w GROUP BY c),
+gain AS (
+  SELECT e.line_id, w.c, sum(w.theta - w.neg) AS g FROM e JOIN w ON w.j = e.feature WHERE e.value <> 0
+  GROUP BY e.line_id, w.c
+),
+raw AS (
+  SELECT r.line_id, r.label, base.c, base.b + coalesce(gain.g, 0.0) AS raw
+  FROM r CROSS JOIN base LEFT JOIN gain ON gain.line_id = r.line_id AND gain.c = base.c
+)
+SELECT line_id, label, list(raw ORDER BY c) AS raw, arg_max(c, (raw, -c))::DOUBLE AS prediction
+FROM raw GROUP BY line_id, label
+"""
