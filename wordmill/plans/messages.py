@@ -110,10 +110,14 @@ def message_mailbox_top_words(spark: SparkSession, data_dir: str, k: int = 5) ->
     return ranked.select("mailbox", F.col("rank").cast("int"), "word", "count")
 
 
-MESSAGE_MAILBOX_TOP_WORDS_SQL = """
+# DuckDB lower-cases U+0130 (capital I with dot) to a plain "i"; the JVM, like Python, gives
+# "i" followed by U+0307, so the dot separates word tokens.  This spells out that mapping.
+JVM_LOWER_SQL = "lower(replace(text, chr(304), 'i' || chr(775)))"
+
+MESSAGE_MAILBOX_TOP_WORDS_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (msg_id) msg_id, mailbox, text FROM messages
            ORDER BY msg_id, ingested_at NULLS FIRST, mailbox NULLS FIRST, text NULLS FIRST),
-t AS (SELECT mailbox, unnest(regexp_extract_all(lower(text), '[A-Za-z0-9_]+')) AS word FROM d WHERE text IS NOT NULL),
+t AS (SELECT mailbox, unnest(regexp_extract_all({JVM_LOWER_SQL}, '[A-Za-z0-9_]+')) AS word FROM d WHERE text IS NOT NULL),
 c AS (SELECT mailbox, word, count(*)::BIGINT AS count FROM t GROUP BY mailbox, word),
 r AS (SELECT mailbox, word, count, row_number() OVER (PARTITION BY mailbox ORDER BY count DESC, word) AS rank FROM c)
 SELECT mailbox, rank::INTEGER AS rank, word, count FROM r WHERE rank <= 5
@@ -199,3 +203,57 @@ def message_spam_logreg(
         [(train.count(), test.count(), metrics["accuracy"], metrics["auc"])],
         "n_train long, n_test long, accuracy double, auc double",
     )
+
+
+def _murmur_bucket_sql(source: str, key: str, num_buckets: int) -> str:
+    """DuckDB SQL hashing ``tok`` of ``source`` (``key, tok`` rows) into MurmurHash3 buckets.
+
+    32-bit MurmurHash3, seed 42, four-byte little-endian blocks, then each tail byte as its
+    own block (tokens here are ASCII word runs), written with unsigned 64-bit arithmetic
+    reduced modulo 2^32.
+    """
+    m = "4294967296"
+
+    def rotl(x: str, r: int) -> str:
+        return f"(((({x}) << {r}) | (({x}) >> {32 - r})) % {m})"
+
+    def mixk(k: str) -> str:
+        return f"((({rotl(f'((({k}) * 3432918353) % {m})', 15)}) * 461845907) % {m})"
+
+    def mixh(h: str, k: str) -> str:
+        return f"((({rotl(f'xor(({h}), ({mixk(k)}))', 13)}) * 5 + 3864292196) % {m})"
+
+    return f"""
+b AS (
+  SELECT {key}, CASE WHEN tok = '' THEN []::UBIGINT[]
+                     ELSE list_transform(string_split(tok, ''), lambda ch: ascii(ch)::UBIGINT) END AS bs
+  FROM {source}
+), k AS (
+  SELECT {key}, len(bs) AS n,
+         list_concat(
+           list_transform(generate_series(0, len(bs) // 4 - 1),
+                          lambda i: bs[4*i+1] + (bs[4*i+2] << 8) + (bs[4*i+3] << 16) + (bs[4*i+4] << 24)),
+           bs[(len(bs) // 4) * 4 + 1:]) AS ks
+  FROM b
+), h AS (SELECT {key}, n, list_reduce(ks, lambda acc, x: {mixh('acc', 'x')}, 42::UBIGINT) AS a FROM k),
+f1 AS (SELECT {key}, xor(a, n::UBIGINT) AS a FROM h),
+f2 AS (SELECT {key}, xor(a, a >> 16) AS a FROM f1),
+f3 AS (SELECT {key}, (a * 2246822507) % {m} AS a FROM f2),
+f4 AS (SELECT {key}, xor(a, a >> 13) AS a FROM f3),
+f5 AS (SELECT {key}, (a * 3266489909) % {m} AS a FROM f4),
+f6 AS (SELECT {key}, xor(a, a >> 16) AS a FROM f5),
+hashed AS (
+  SELECT {key}, CASE WHEN a >= 2147483648 THEN a::BIGINT - 4294967296 ELSE a::BIGINT END AS mh FROM f6
+),
+buckets AS (SELECT {key}, (((mh % {num_buckets}) + {num_buckets}) % {num_buckets})::INTEGER AS bucket FROM hashed)"""
+
+
+MESSAGE_TEXT_FEATURES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT ON (msg_id) msg_id, text FROM messages
+  ORDER BY msg_id, ingested_at NULLS FIRST, mailbox NULLS FIRST, text NULLS FIRST
+), toks AS (
+  SELECT msg_id, unnest(regexp_extract_all({JVM_LOWER_SQL}, '[A-Za-z0-9_]+')) AS tok FROM d WHERE text IS NOT NULL
+), {_murmur_bucket_sql("toks", "msg_id", 20)}
+SELECT msg_id, bucket, count(*)::DOUBLE AS count FROM buckets GROUP BY msg_id, bucket
+"""

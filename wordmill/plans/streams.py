@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordmill.plans.messages import MESSAGE_TEXT_FEATURES_SQL
 from wordmill.session import scratch_path
 from wordmill.streaming.message_features import run_message_features
 from wordmill.streaming.wiki_records import run_wiki_records
@@ -35,3 +36,7 @@ def streaming_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed text features of ``messages`` read as a stream, copies ignored."""
     checkpoint, output = _paths(spark, "stream-message-features")
     return run_message_features(spark, data_dir, checkpoint, output, glob="messages.parquet")
+
+
+# The streamed features equal the batch features of the first copy of every message.
+STREAMING_MESSAGE_FEATURES_SQL = MESSAGE_TEXT_FEATURES_SQL
