@@ -221,3 +221,8 @@ raw AS (
 SELECT line_id, label, list(raw ORDER BY c) AS raw, arg_max(c, (raw, -c))::DOUBLE AS prediction
 FROM raw GROUP BY line_id, label
 """
+
+# The round trip returns exactly the valid rows, as a multiset.
+SPARSE_POINTS_TEXT_ROUND_TRIP_SQL = f"""
+SELECT label, size, indices, "values" FROM ({SPARSE_ROWS_SQL})
+"""

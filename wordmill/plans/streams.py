@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.plans.messages import MESSAGE_TEXT_FEATURES_SQL
+from wordmill.plans.wiki import WIKI_PAGE_RECORDS_SQL
 from wordmill.session import scratch_path
 from wordmill.streaming.message_features import run_message_features
 from wordmill.streaming.wiki_records import run_wiki_records
@@ -40,3 +41,6 @@ def streaming_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The streamed features equal the batch features of the first copy of every message.
 STREAMING_MESSAGE_FEATURES_SQL = MESSAGE_TEXT_FEATURES_SQL
+
+# The streamed records equal the batch page cut of every file.
+STREAMING_WIKI_RECORDS_SQL = WIKI_PAGE_RECORDS_SQL

@@ -93,3 +93,29 @@ def upsert_page_table(spark: SparkSession, fields: DataFrame, table_dir: str) ->
     """
     rows = latest_pages(fields)
     return merge_snapshot(spark, table_dir, rows, latest_pages)
+
+
+# DuckDB form of the raw page cut: per file, the newline-joined text; records are the
+# leftmost non-overlapping matches of <page> up to the nearest </page>; a record's start
+# line is one more than the line breaks before it.
+WIKI_PAGE_RECORDS_SQL = r"""
+WITH f AS (
+  SELECT dump_file, string_agg(line, chr(10) ORDER BY line_no) AS txt FROM wiki_dump_lines GROUP BY dump_file
+), m AS (
+  SELECT dump_file, txt,
+         regexp_extract_all(txt, '(?s)<page>.*?</page>') AS recs,
+         regexp_split_to_array(txt, '(?s)<page>.*?</page>') AS gaps
+  FROM f
+), u AS (
+  SELECT dump_file, txt, recs, gaps, unnest(generate_series(1, len(recs))) AS ordinal FROM m
+), o AS (
+  SELECT dump_file, ordinal, recs[ordinal] AS record, txt,
+         (list_sum(list_transform(gaps[1:ordinal], lambda g: len(g)))
+           + coalesce(list_sum(list_transform(recs[1:ordinal - 1], lambda r: len(r))), 0))::BIGINT AS before
+  FROM u
+)
+SELECT dump_file, ordinal::BIGINT AS ordinal,
+       (1 + len(substr(txt, 1, before)) - len(replace(substr(txt, 1, before), chr(10), '')))::BIGINT AS start_line,
+       record
+FROM o
+"""
