@@ -25,4 +25,5 @@ def test_row_index_avoids_single_partition_window(spark, sf001):
 
 def test_text_features_read_only_needed_columns(spark, sf001):
     plan = _plan(messages.message_text_features(spark, sf001))
-    assert "ReadSchema: struct<msg_id:bigint,text:string>" in plan
+    # The first delivered copy is chosen by ingested_at, then mailbox, then text.
+    assert "ReadSchema: struct<msg_id:bigint,mailbox:string,ingested_at:timestamp,text:string>" in plan

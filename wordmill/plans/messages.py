@@ -46,9 +46,11 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return first.select("msg_id", *[F.col(f"m.{c}").alias(c) for c in others])
 
 
-def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ``msg_id``, the first delivered copy."""
-    return first_copies(messages(spark, data_dir))
+def distinct_messages(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``msg_id``, the first delivered copy, with the columns that choose it
+    (``ingested_at, mailbox, text``) plus ``extra``; other columns are not read."""
+    cols = ["msg_id", "ingested_at", "mailbox", "text", *[c for c in extra if c not in ("mailbox", "text")]]
+    return first_copies(messages(spark, data_dir).select(*cols))
 
 
 def message_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ def message_unseen_assignment(spark: SparkSession, data_dir: str, text: str = UN
 
 def _spam_examples(spark: SparkSession, data_dir: str, num_buckets: int, seed: int, train_weight: float):
     examples = (
-        distinct_messages(spark, data_dir)
+        distinct_messages(spark, data_dir, extra=("is_spam",))
         .where(F.col("is_spam").isNotNull() & F.col("text").isNotNull())
         .select("msg_id", "text", F.col("is_spam").cast("double").alias("label"))
     )
