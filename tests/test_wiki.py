@@ -103,3 +103,53 @@ def test_page_table_upsert_is_idempotent_and_keeps_newest(spark, scratch_dir):
     stale = spark.createDataFrame(LINES[:5], "dump_file string, line_no long, line string")
     table_df, changed = upsert_page_table(spark, page_fields(page_records(stale)), table)
     assert not changed and {r["page_id"]: r["title"] for r in table_df.collect()}[1] == "Late"
+
+
+def _python_fields(record):
+    import xml.etree.ElementTree as ET
+
+    try:
+        root = ET.fromstring(record)
+    except ET.ParseError:
+        return None
+    rev = root.find("revision")
+    ts = rev.findtext("timestamp") if rev is not None else None
+    text = rev.findtext("text") if rev is not None else None
+    page_id = root.findtext("id")
+    stamp = dt.datetime.strptime(ts, "%Y-%m-%dT%H:%M:%SZ") if ts else None
+    return (int(page_id) if page_id is not None else None, root.findtext("title"), stamp, len(text or ""))
+
+
+def test_page_fields_match_python_xml_parser(spark, data_root):
+    from wordmill.plans.wiki import wiki_page_fields, wiki_page_records
+
+    for scale in ("sf0.01", "odd"):
+        records = {(r["dump_file"], r["ordinal"]): r["record"] for r in wiki_page_records(spark, f"{data_root}/{scale}").collect()}
+        fields = {(r["dump_file"], r["ordinal"]): (r["page_id"], r["title"], r["revised_at"], r["text_chars"])
+                  for r in wiki_page_fields(spark, f"{data_root}/{scale}").collect()}
+        want = {k: _python_fields(v) for k, v in records.items()}
+        assert {k for k, v in want.items() if v is not None} == set(fields), scale
+        for k, got in fields.items():
+            assert got == want[k], (scale, k)
+
+
+def test_wiki_word_frequencies_match_python(spark, data_root):
+    import xml.etree.ElementTree as ET
+    from collections import Counter
+
+    from tests.brute_force import space_tokens
+    from wordmill.plans.wiki import wiki_page_records, wiki_word_frequencies
+
+    data = f"{data_root}/odd"
+    want = Counter()
+    for r in wiki_page_records(spark, data).collect():
+        try:
+            root = ET.fromstring(r["record"])
+        except ET.ParseError:
+            continue
+        rev = root.find("revision")
+        text = (rev.findtext("text") if rev is not None else None) or ""
+        for line in text.split("\n"):
+            want.update(space_tokens(line))
+    got = {r["word"]: r["count"] for r in wiki_word_frequencies(spark, data).collect()}
+    assert got == dict(want)
