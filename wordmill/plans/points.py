@@ -8,6 +8,9 @@ A point line holds three space-separated decimal numbers; other lines are quaran
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,16 +131,23 @@ def _cluster_summary(scored: DataFrame, centres: list[list[float]], k: int) -> D
     )
 
 
-def points_kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6), seed: int = 42) -> DataFrame:
+def points_kmeans_k_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = (2, 3, 4, 5, 6),
+    seed: int = 42,
+    parallelism: int = 5,
+) -> DataFrame:
     """For each k: centres, cluster sizes and total cost, to choose k by the elbow.
 
     The points are parsed once and checkpointed (not cached, so MLlib keeps its own faster
-    cache of the vectors); each k adds one aggregation whose result has k rows, and the
-    report is assembled from those small results.
+    cache of the vectors).  The fits are independent, so up to ``parallelism`` of them run
+    as concurrent Spark jobs, as ``CrossValidator`` does; each adds one aggregation whose
+    result has k rows, and the report is assembled from those small results.
     """
     points = _vectors(spark, data_dir).checkpoint()
-    rows = []
-    for k in ks:
+
+    def one(k: int) -> list[tuple]:
         centres = fit_centres(points, "features", k, max_iter=20, seed=seed)
         scored = NearestCentreModel(centres=centres).transform(points)
         stats = {
@@ -147,8 +157,11 @@ def points_kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int]
             .collect()
         }
         total = float(sum(c for _, c in stats.values()))
-        for i, c in enumerate(centres):
-            rows.append((k, i, *map(float, c), int(stats.get(i, (0, 0.0))[0]), total))
+        return [(k, i, *map(float, c), int(stats.get(i, (0, 0.0))[0]), total) for i, c in enumerate(centres)]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+        parts = list(pool.map(inheritable_thread_target(spark)(one), ks))
+    rows = [row for part in parts for row in part]
     return spark.createDataFrame(
         rows, "k int, cluster int, x double, y double, z double, size long, cost double"
     )
