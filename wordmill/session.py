@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from the session (``spark.checkpoint.dir`` or a folder already set on
     the SparkContext).  When the setting exists but the context has not been told yet, the
-    context is pointed at it.  Without any setting the job cannot cut lineage safely, so it
-    fails rather than guess a machine-local folder.
+    context is pointed at it.  In local mode the machine is the whole cluster, so an unset
+    folder becomes a fresh temporary one; on a cluster the job fails instead, because a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,6 +29,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="wordmill-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
