@@ -109,3 +109,28 @@ def test_file_readers(spark, scratch_dir):
         fh.write("1 1:2 3:4\n0 2:1\n")
     got = read_libsvm_file(spark, svm, num_features=4).select("label", vector_to_array("features").alias("x")).collect()
     assert [(r["label"], r["x"]) for r in got] == [(1.0, [2.0, 0.0, 4.0, 0.0]), (0.0, [0.0, 1.0, 0.0, 0.0])]
+
+
+def test_training_shape_rejects_ragged_and_fractional(spark, scratch_dir):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from wordmill.plans.sparse import sparse_training_shape
+
+    def shape_of(lines):
+        folder = f"{scratch_dir}/shape-{len(os.listdir(scratch_dir))}"
+        os.makedirs(folder)
+        table = pa.table({"line_id": list(range(len(lines))), "value": lines})
+        pq.write_table(table, f"{folder}/sparse_lines.parquet")
+        return sparse_training_shape(spark, folder).collect()
+
+    # Made-up sparse lines.
+    assert [tuple(r) for r in shape_of(["(0.0,(4,[1],[1.0]))", "(2.0,(4,[],[]))", "bad"])] == [(3, 4, 2)]
+    with pytest.raises(Exception):
+        shape_of(["(0.0,(4,[1],[1.0]))", "(1.0,(5,[1],[1.0]))"])
+    with pytest.raises(Exception):
+        shape_of(["(0.5,(4,[1],[1.0]))"])
+    with pytest.raises(Exception):
+        shape_of(["(-1.0,(4,[1],[1.0]))"])
