@@ -24,8 +24,11 @@ from wordmill.operators.schema import conform
 from wordmill.operators.splits import hash_split_side, hash_uniform
 from wordmill.session import read_table
 
+# The (id, text) record shape messages are conformed to.
 EMAIL_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+# The unseen text assigned with the fitted clustering stages.
 UNSEEN_TEXT = "hello spam spam"
+# Default seed of the hold-out splits.
 SPLIT_SEED = 7
 
 

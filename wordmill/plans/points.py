@@ -23,6 +23,7 @@ from wordmill.sources.points import parse_points
 
 # Centres used when a caller supplies none: cluster id and (x, y, z).
 DEFAULT_CENTRES = [(0, (0.0, 0.0, 0.0)), (1, (10.0, 10.0, 10.0)), (2, (300.0, 150.0, 60.0))]
+# The point whose cluster the save-and-reload job reports.
 QUERY_POINT = (1.0, 2.0, 3.0)
 
 # DuckDB form of the point parse: the three numbers of a valid line, else no row.
