@@ -110,8 +110,11 @@ def _sparse_order(centre: list[float]) -> tuple:
 
 
 def sparse_kmeans(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Two-cluster k-means over the sparse vectors, labels ignored, without densifying."""
-    vectors = _vectors(spark, data_dir)
+    """Two-cluster k-means over the sparse vectors, labels ignored, without densifying.
+
+    The lines are parsed once and checkpointed for the width check, the fit and the scoring.
+    """
+    vectors = _vectors(spark, data_dir).select("line_id", "size", "features").checkpoint()
     widths = vectors.agg(F.min("size").alias("a"), F.max("size").alias("b")).first()
     if widths["a"] != widths["b"]:
         raise ValueError("vectors have different widths")
