@@ -27,3 +27,13 @@ def test_text_features_read_only_needed_columns(spark, sf001):
     plan = _plan(messages.message_text_features(spark, sf001))
     # The first delivered copy is chosen by ingested_at, then mailbox, then text.
     assert "ReadSchema: struct<msg_id:bigint,mailbox:string,ingested_at:timestamp,text:string>" in plan
+
+
+def test_top_k_limits_before_grouping_a_hot_key(spark, sf001):
+    """Per-file top words are cut to k within (file, shard) and before every exchange, so a
+    file holding most lines never sends all of its words to one task."""
+    from wordmill.plans import corpus
+
+    plan = _plan(corpus.top_words_per_path(spark, sf001))
+    assert "__wm_shard" in plan
+    assert plan.count("WindowGroupLimit") >= 2
