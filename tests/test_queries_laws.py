@@ -74,3 +74,24 @@ def test_text_clustering_laws_and_unseen_text(spark, sf01):
     assert unseen["prediction"] in (0, 1) and unseen["dist_sq"] >= 0
     tokens = [r["t"] for r in spark.createDataFrame([("hello spam spam",)], "text string").select(word_tokens("text").alias("t")).collect()]
     assert [bucket(t, 20) for t in tokens[0]] == [8, 13, 13]
+
+
+def test_parsers_account_for_every_line(spark, data_root):
+    from wordmill.plans import samples, sparse
+    from wordmill.session import read_table
+
+    for scale in ("sf0.01", "odd"):
+        d = f"{data_root}/{scale}"
+        cases = [
+            ("point_lines", points.point_vectors, points.point_quarantine),
+            ("sparse_lines", sparse.sparse_rows, sparse.sparse_quarantine),
+            ("libsvm_lines", libsvm.libsvm_rows, libsvm.libsvm_quarantine),
+        ]
+        for table, valid, rejected in cases:
+            total = read_table(spark, d, table).count()
+            bad = rejected(spark, d)
+            assert valid(spark, d).count() + bad.count() == total, (scale, table)
+            assert bad.where("reason IS NULL").count() == 0
+        kept = samples.delimited_sample_class_counts(spark, d).agg({"count": "sum"}).first()[0] or 0
+        left_out = samples.delimited_sample_quarantine(spark, d).count()
+        assert kept + left_out == samples.sample_fields(spark, d).count()

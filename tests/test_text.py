@@ -88,8 +88,6 @@ def test_token_count_handles_column_names_with_spaces(spark):
 
 
 def test_sparse_hashed_counts_match_python_counts(spark):
-    from pyspark.ml.functions import vector_to_array
-
     from wordmill.ml.hashing import LegacyHashingTF
 
     tokens = [["a", "b", "a", "zeta", "a"], [], ["x"]]

@@ -61,13 +61,6 @@ def vector_parts(v: Column | str) -> dict[str, Column]:
     return {"size": size, "indices": indices, "values": s.getField("values")}
 
 
-def squared_distance_dense(x: Column | str, centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance between an ``array<double>`` and a fixed centre."""
-    c = F.array(*[F.lit(float(v)) for v in centre])
-    diffs = F.zip_with(_col(x), c, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
-
-
 def squared_distance_sparse(indices: Column, values: Column, centre: Sequence[float]) -> Column:
     """Squared distance between a sparse vector and a fixed dense centre.
 

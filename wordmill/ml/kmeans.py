@@ -220,8 +220,3 @@ class NearestCentreModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsR
         dense = (raw.getField("type") == F.lit(1)) & (F.size(raw.getField("values")) == F.lit(len(centres[0]) if centres else 0))
         pred, dist = nearest_centre(parts["indices"], parts["values"], centres, dense=dense)
         return dataset.withColumn(pred_col, pred).withColumn(dist_col, dist)
-
-
-def clustering_cost(scored: DataFrame, distance_col: str = "dist_sq") -> Column:
-    """Within-cluster sum of squared errors of scored rows."""
-    return F.sum(distance_col)
