@@ -30,9 +30,13 @@ def libsvm_multinomial_nb_holdout(
     60/40 split of the valid, non-negative LIBSVM rows."""
     parsed = parse_libsvm(read_table(spark, data_dir, "libsvm_lines"), non_negative=True)
     rows = with_common_size(parsed.valid)
+    # Parsed once and checkpointed for the fit, the scoring and the counts.
     vectors = rows.select(
-        "line_id", "label", sparse_vector(F.col("size"), F.col("indices"), F.col("values")).alias("features")
-    ).withColumn("__u", hash_uniform("line_id", seed))
+        "line_id",
+        "label",
+        sparse_vector(F.col("size"), F.col("indices"), F.col("values")).alias("features"),
+        hash_uniform("line_id", seed).alias("__u"),
+    ).checkpoint()
     train = vectors.where(F.col("__u") < train_weight)
     test = vectors.where(F.col("__u") >= train_weight)
     model, labels = fit_multinomial(train)

@@ -73,7 +73,7 @@ def sample_multinomial_nb(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id",
         F.col("_c0").alias("label"),
         dense_vector(F.array(*[F.col(c).cast("double") for c in FEATURES])).alias("features"),
-    )
+    ).checkpoint()
     model, labels = fit_multinomial(vectors)
     return predict_multinomial(model, labels, vectors).select("line_id", "label", "prediction")
 
