@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Line breaks of a text file: CRLF, lone CR and lone LF each end one line.
-LINE_BREAK_PATTERN = r"\r\n|\r|\n"
 # A word token: a maximal run of ASCII letters, digits and underscores (Java's \w).
 WORD_PATTERN = r"[A-Za-z0-9_]+"
 
@@ -64,11 +62,13 @@ def split_lines(c: ColumnOrName) -> Column:
     lines in between are kept.  Null or empty text gives an empty array.
     """
     c = _col(c)
-    pieces = F.split(c, LINE_BREAK_PATTERN, -1)
-    ends_with_break = c.rlike(r"(\r\n|\r|\n)$")
+    # CRLF and lone CR become LF with literal replaces; splitting on one literal character
+    # then avoids a regular expression over the whole text.
+    unified = F.replace(F.replace(c, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    pieces = F.split(unified, "\n", -1)
     return (
         F.when(c.isNull() | (c == F.lit("")), F.array().cast("array<string>"))
-        .when(ends_with_break, F.slice(pieces, 1, F.size(pieces) - 1))
+        .when(F.endswith(unified, F.lit("\n")), F.slice(pieces, 1, F.size(pieces) - 1))
         .otherwise(pieces)
     )
 
