@@ -134,3 +134,28 @@ def test_training_shape_rejects_ragged_and_fractional(spark, scratch_dir):
         shape_of(["(0.5,(4,[1],[1.0]))"])
     with pytest.raises(Exception):
         shape_of(["(-1.0,(4,[1],[1.0]))"])
+
+
+def test_line_table_from_files_feeds_the_corpus_jobs(spark, scratch_dir):
+    import os
+
+    from wordmill.plans.corpus import word_frequencies
+    from wordmill.sources.files import read_line_table
+
+    folder = f"{scratch_dir}/texts"
+    os.makedirs(folder)
+    lines_a = [f"line {i} of a" if i % 7 else "" for i in range(1, 2001)]
+    with open(f"{folder}/a.txt", "w") as fh:
+        fh.write("\n".join(lines_a) + "\n")
+    with open(f"{folder}/b.txt", "w") as fh:
+        fh.write("only  line\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        table = read_line_table(spark, folder)
+        rows = sorted((os.path.basename(r["path"]), r["line_no"], r["value"]) for r in table.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r for r in rows if r[0] == "a.txt"] == [("a.txt", i + 1, v) for i, v in enumerate(lines_a)]
+    assert [r for r in rows if r[0] == "b.txt"] == [("b.txt", 1, "only  line")]
+    counts = {r["word"]: r["count"] for r in word_frequencies(table).collect()}
+    assert counts["of"] == 2000 - 2000 // 7 and counts[""] == 2000 // 7 + 1

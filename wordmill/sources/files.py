@@ -9,12 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.operators.indexing import sequence_number
+
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line of the files (``path, value``), blank lines included."""
     return spark.read.text(paths).select(F.input_file_name().alias("path"), F.col("value"))
 
 
+def read_line_table(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text files as a line table ``path, line_no, value`` (``line_no`` from 1 per file).
+
+    A file's splits are read by partitions numbered in file-offset order, so
+    ``monotonically_increasing_id`` follows the line order within a file; the lines are then
+    numbered per file with :func:`sequence_number`, which never gathers a whole file.
+    """
+    lines = read_text_lines(spark, paths).withColumn("__wm_pos", F.monotonically_increasing_id())
+    numbered = sequence_number(lines, ["__wm_pos"], out_col="line_no", group_cols=["path"], start=1)
+    return numbered.select("path", "line_no", "value")
+
+
 def read_delimited(spark: SparkSession, paths: str | list[str], sep: str = " ", n_fields: int | None = None) -> DataFrame:
     """Headerless delimited text as string columns ``_c0, _c1, ...`` (empty fields null).
 
