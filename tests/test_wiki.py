@@ -153,3 +153,16 @@ def test_wiki_word_frequencies_match_python(spark, data_root):
             want.update(space_tokens(line))
     got = {r["word"]: r["count"] for r in wiki_word_frequencies(spark, data).collect()}
     assert got == dict(want)
+
+
+def test_file_readers_on_a_truncated_dump(spark, scratch_dir):
+    from wordmill.sources.files import read_page_records
+
+    path = f"{scratch_dir}/cut.xml"
+    # A made-up dump whose last record is cut off.
+    with open(path, "w") as fh:
+        fh.write("<mediawiki>\n<page>\n<title>A</title>\n</page>\n<page><title>B</title>\n<text>no end")
+    exact = [(r["ordinal"], r["start_line"], r["record"]) for r in read_page_records(spark, path).collect()]
+    assert exact == [(1, 2, "<page>\n<title>A</title>\n</page>")]
+    fast = sorted(r["record"] for r in read_xml_records(spark, path).collect())
+    assert len(fast) == 2

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.operators.indexing import sequence_number
+from wordmill.sources.xml_records import page_records
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -50,3 +51,18 @@ def read_libsvm_file(spark: SparkSession, paths: str | list[str], num_features:
     if num_features:
         reader = reader.option("numFeatures", str(num_features))
     return reader.load(paths)
+
+
+def read_page_records(
+    spark: SparkSession, paths: str | list[str], begin: str = "<page>", end: str = "</page>"
+) -> DataFrame:
+    """Page records of XML files with the exact cut of the line-table reader:
+    ``dump_file, ordinal, start_line, record``.
+
+    Unlike the split-at-end-marker file reader, a record left open at the end of a file
+    (a truncated dump) yields nothing.
+    """
+    lines = read_line_table(spark, paths).select(
+        F.col("path").alias("dump_file"), "line_no", F.col("value").alias("line")
+    )
+    return page_records(lines, begin=begin, end=end)
