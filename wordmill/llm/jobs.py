@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import language, segmentations, shards, url_rules
+from wordmill.llm import benchmark_leaks, language, licences, near_duplicates, segmentations, shards, url_rules
 from wordmill.session import read_table
 
 
@@ -46,3 +46,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language.fit(docs.where(~held_out), "doc_id", "text", "lang")
     return language.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), "text", model).drop("text")
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold the words of a benchmark item, with the item and the best place."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return benchmark_leaks.find_leaks(docs, "doc_id", "text", items, "item_id", "text")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), "doc_id", "text", shingle=3, most_bits=2)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of documents that are licence notices, and the licence."""
+    docs = read_table(spark, data_dir, "documents")
+    return licences.find_notices(docs, "doc_id", "text", licences.template_table(spark))
