@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import benchmark_leaks, language, licences, near_duplicates, segmentations, shards, url_rules
+from wordmill.llm import benchmark_leaks, language, licences, near_duplicates, segmentations, shards, toxicity, url_rules
 from wordmill.session import read_table
 
 
@@ -63,3 +63,11 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of documents that are licence notices, and the licence."""
     docs = read_table(spark, data_dir, "documents")
     return licences.find_notices(docs, "doc_id", "text", licences.template_table(spark))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of low quality, and how likely toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    low = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    chain = toxicity.fit(docs.select("doc_id", "text").join(low, "doc_id"), "doc_id", "text", ["low_quality", "toxic"])
+    return toxicity.predict(docs.select("doc_id", "text"), "text", chain).drop("text")
