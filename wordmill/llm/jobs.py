@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import benchmark_leaks, language, licences, near_duplicates, segmentations, shards, toxicity, url_rules
+from wordmill.llm import (
+    benchmark_leaks,
+    html_text,
+    language,
+    licences,
+    near_duplicates,
+    neighbours,
+    segmentations,
+    shards,
+    toxicity,
+    url_rules,
+)
 from wordmill.session import read_table
 
 
@@ -71,3 +82,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     low = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     chain = toxicity.fit(docs.select("doc_id", "text").join(low, "doc_id"), "doc_id", "text", ["low_quality", "toxic"])
     return toxicity.predict(docs.select("doc_id", "text"), "text", chain).drop("text")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(vectors, "vec_id", "embedding", F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract(pages, "url", "html").select("page_id", "url", "text", "n_chars")
