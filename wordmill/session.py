@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,7 +30,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if not configured and sc.master.startswith("local"):
+    if not configured and re.match(r"local(\[|$)", sc.master):
         configured = tempfile.mkdtemp(prefix="wordmill-checkpoints-")
     if not configured:
         raise RuntimeError(
