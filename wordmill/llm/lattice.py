@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import sentencepiece
 
 UNKNOWN = -1
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 2 << 20
 
 
 @dataclass
@@ -90,6 +90,7 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = BATCH_BYTES):
         stop = max(start + 1, int(np.searchsorted(size, before + most_bytes, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
