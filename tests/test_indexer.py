@@ -4,16 +4,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from wordmill.ml.indexer import SimpleIndexer
 from wordmill.ml.token_count import TokenCount
 
-# Eight made-up rows with six distinct names; ids 1 and 8 share a name, as do 5 and 7.
-NAMES = [(1, "Holden"), (2, "Tigger"), (3, "Winnie"), (4, "Piglet"), (5, "Kanga"), (6, "Roo"), (7, "Kanga"), (8, "Holden")]
-
-
-def test_indexes_are_dense_ascending_and_flagged(spark):
-    df = spark.createDataFrame(NAMES, "id int, name string")
-    model = SimpleIndexer(inputCol="name").fit(df)
-    rows = model.transform(df).orderBy("id").collect()
-    assert [r["index"] for r in rows] == [0.0, 4.0, 5.0, 2.0, 1.0, 3.0, 1.0, 0.0]
-    assert [r["OddEven Result"] for r in rows] == [1, 1, 0, 1, 0, 0, 0, 1]
+def test_indexes_follow_code_points_and_even_ones_are_flagged(spark):
+    # made-up names: case, accents and blanks make different values
+    names = ["zoe", "Zoe", "", "Émile", "zoe", " zoe", "emile", "zoe", "Émile", "ZOE", "emile "]
+    df = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    rows = SimpleIndexer(inputCol="name").fit(df).transform(df).orderBy("id").collect()
+    order = sorted(set(names), key=lambda name: name.encode())
+    assert [r["index"] for r in rows] == [float(order.index(name)) for name in names]
+    assert [r["OddEven Result"] for r in rows] == [1 - order.index(name) % 2 for name in names]
 
 
 def test_null_is_indexed_last_and_unseen_values(spark):

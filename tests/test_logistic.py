@@ -3,7 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from wordmill.functions.vectors import dense_vector
-from wordmill.ml.logistic import demo_estimator, demo_overrides, holdout_metrics, positive_probability
+from wordmill.ml.logistic import demo_estimator, holdout_metrics, merge_params, positive_probability
 
 # The four labelled dense vectors of the classic demo.
 ROWS = [(1.0, [0.0, 1.1, 0.1]), (0.0, [2.0, 1.0, -1.0]), (0.0, [2.0, 1.3, 1.0]), (1.0, [0.0, 1.2, -0.5])]
@@ -14,7 +14,7 @@ def test_fits_with_and_without_overrides(spark):
     df = df.withColumn("features", dense_vector("features"))
     lr = demo_estimator()
     a = lr.fit(df)
-    b = lr.fit(df, demo_overrides(lr))
+    b = lr.fit(df, merge_params({lr.maxIter: 30, lr.regParam: 0.1}, {lr.threshold: 0.55, lr.probabilityCol: "myProbability"}))
     assert lr.getMaxIter() == 10 and lr.getRegParam() == 0.01 and lr.getProbabilityCol() == "probability"
     assert b.getOrDefault("threshold") == 0.55 and b.getOrDefault("probabilityCol") == "myProbability"
     pa = [r["p1"] for r in positive_probability(a.transform(df)).collect()]

@@ -6,13 +6,21 @@ from pyspark.sql import functions as F
 from wordmill.operators.sketches import approx_distinct_by, approx_quantiles, approx_top_k
 
 
-def test_top_k_exact_on_skewed_words(spark):
+def test_top_k_of_skewed_words_within_bounds(spark):
     rng = random.Random(9)
     words = [f"w{int(rng.paretovariate(1.2))}" for _ in range(60000)] + [""] * 500
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    got = [(r["word"], r["count"]) for r in approx_top_k(df, 20, capacity=50).collect()]
-    want = sorted(Counter(words).items(), key=lambda kv: (-kv[1], kv[0]))[:20]
-    assert got == want
+    counts = Counter(words)
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    assert [(r["word"], r["count"]) for r in approx_top_k(df, 20).collect()] == want
+    for r in approx_top_k(df, 20, tracked=500).collect():
+        assert abs(r["count"] - counts[r["word"]]) <= 3.5 / 500 * len(words)
+
+
+def test_top_k_of_a_flat_vocabulary_needs_no_candidate_limit(spark):
+    df = spark.range(300_000).selectExpr("concat('w', id) AS word")
+    rows = approx_top_k(df, 20, tracked=1000).collect()
+    assert all(r["count"] <= 1 + 3.5 / 1000 * 300_000 for r in rows)
 
 
 def test_distinct_and_quantiles_within_bounds(spark):

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from wordmill.functions.vectors import argmin_with_value, squared_distance_sparse, vector_parts
 from wordmill.ml.validation import require_absent, require_column
 
-MAX_CENTRE_CELLS = 1 << 20
+MOST_ITERATIONS_FACTOR = 25
+TOLERANCE = 1e-10  # above the rounding noise of sums that arrive in another order
 # Widest dense vector whose distances are unrolled into plain arithmetic (code-generated);
 # wider or sparse vectors use a higher-order function over the stored entries.
 UNROLL_WIDTH = 128
@@ -131,31 +132,19 @@ def fit_centres(
 ) -> list[list[float]]:
     """Train k-means and return converged centres, renumbered by ``order_key``.
 
-    MLlib runs with ``tol=0``, so it stops before its cap only when no centre moves, that is
-    when the assignment is stable and every centre is the mean of its members.  Runs that
-    converge within ``max_iter`` iterations are unaffected by a larger cap; slower ones get
-    up to 25 times the budget before Lloyd steps run as DataFrame aggregations.
+    MLlib stops when no centre moves by more than rounding noise, that is when the assignment is stable and
+    every centre is the mean of its members.  A run that reaches 25 times ``max_iter`` iterations goes on from
+    there with Lloyd steps as DataFrame aggregations.
     The default order is lexicographic on the coordinates.
     """
     # MLlib caches its own vector RDD when the input is not cached, which is faster across
     # iterations than re-reading a cached DataFrame.
     data = df.select(features_col)
     try:
-        converged = False
-        # A seeded run follows the same path whatever its cap, so a larger cap returns the
-        # same centres as a smaller one whenever the smaller one converges; starting large
-        # saves re-runs.  numIter == cap is ambiguous, hence the +1.
-        for cap in (max_iter * 5 + 1, max_iter * 25 + 1):
-            model = KMeans(
-                k=k, maxIter=cap, seed=seed, tol=0.0, featuresCol=features_col, initMode="k-means||"
-            ).fit(data)
-            if model.summary.numIter < cap:
-                converged = True
-                break
+        cap = max_iter * MOST_ITERATIONS_FACTOR
+        model = KMeans(k=k, maxIter=cap, seed=seed, tol=TOLERANCE, featuresCol=features_col, initMode="k-means||").fit(data)
         centres = [[float(x) for x in c] for c in model.clusterCenters()]
-        if len(centres) * max(len(centres[0]), 1) > MAX_CENTRE_CELLS:
-            raise ValueError("k x width exceeds the centre size limit")
-        if not converged:
+        if model.summary.numIter == cap:
             data = data.persist(StorageLevel.MEMORY_AND_DISK)
             centres = _polish(data, features_col, centres, max_polish)
     finally:

@@ -22,15 +22,6 @@ def merge_params(*maps: dict) -> dict:
     return merged
 
 
-def demo_overrides(lr: LogisticRegression) -> dict:
-    """maxIter 20 then 30, regParam 0.1, threshold 0.55, and a renamed probability column."""
-    first = {lr.maxIter: 20}
-    first[lr.maxIter] = 30
-    first.update({lr.regParam: 0.1, lr.threshold: 0.55})
-    second = {lr.probabilityCol: "myProbability"}
-    return merge_params(first, second)
-
-
 def positive_probability(scored: DataFrame, probability_col: str = "probability") -> DataFrame:
     """Add ``p1``: the class-1 probability from the probability vector."""
     return scored.withColumn("p1", F.try_element_at(vector_to_array(F.col(probability_col)), F.lit(2)))

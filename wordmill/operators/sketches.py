@@ -1,31 +1,31 @@
 """Approximate operators: distinct counts, quantiles and heavy hitters.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), which merges
-  per-task sketches, so a hot group costs one sketch per task.
+* Distinct counts use mergeable HyperLogLog sketches, so a hot group costs one sketch per task, and the
+  total comes from the groups' sketches without a second look at the rows.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary) with a rank accuracy
   parameter; results are values that occur in the data.
-* Heavy hitters use Misra-Gries summaries computed per partition with pandas
-  (Arrow batches).  A summary of capacity m under-counts each word by at most n_p/(m+1),
-  where n_p is the partition's token count, so summed summaries under-count by at most
-  T/(m+1) overall.  The words that can still reach the top k are then counted exactly with
-  a semi-join against a candidate list of proven size, so reported counts are exact.
+* The most frequent words come from mergeable frequency summaries (``approx_top_k``), one for each task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "word string, est long, total long"
 
+def approx_distinct_by(df: DataFrame, key: str, value: str, precision: int = 13, out: str = "distinct") -> DataFrame:
+    """Estimated distinct ``value`` per ``key`` plus one row with a null key for the whole table.
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float = 0.01, out: str = "distinct") -> DataFrame:
-    """Estimated distinct ``value`` per ``key`` plus one row with a null key for the whole
-    table (a rollup); relative standard deviation ``rsd``."""
-    return df.rollup(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias(out))
+    A sketch of 2^``precision`` registers has a relative standard deviation of about 1 / 2^(``precision`` / 2).
+    Values are hashed first, because the sketch itself skips empty strings; nulls don't count.
+    """
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    sketches = df.groupBy(key).agg(F.hll_sketch_agg(hashed, precision).alias("sketch"))
+    by_key = sketches.select(key, F.hll_sketch_estimate("sketch").alias(out))
+    whole = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(out))
+    return by_key.unionByName(whole.select(F.lit(None).cast(df.schema[key].dataType).alias(key), out))
 
 
 def approx_quantiles(
@@ -39,51 +39,12 @@ def approx_quantiles(
     ).select(F.col("e.q").alias("q"), F.col("e.value").alias(value))
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counts = words.value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
-        out["total"] = 0
-        yield pd.concat(
-            [out, pd.DataFrame({"word": [None], "est": [0], "total": [total]})], ignore_index=True
-        )
-
-    return summarize
-
-
-def approx_top_k(words: DataFrame, k: int = 20, capacity: int = 5000, max_candidates: int = 1_000_000) -> DataFrame:
-    """The ``k`` most frequent values of ``words.word`` (nulls ignored) with exact counts.
+def approx_top_k(words: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent values of ``words.word`` (nulls ignored) with estimated counts.
 
-    Per-partition Misra-Gries summaries (capacity ``capacity``) bound every word's
-    under-count by ``eps = T/(capacity+1)``.  Every word whose true count reaches the k-th
-    largest has an estimate of at least ``E_k - eps``, where ``E_k`` is the k-th largest
-    summed estimate, so those words form the candidate list; its size is checked before
-    it is broadcast.  Candidates are then counted exactly.
+    Each task keeps a summary of at most ``tracked`` words, and the summaries merge.  A count is off by at
+    most about 3.5 / ``tracked`` of all rows, and is exact while no summary is full.
     """
-    w = words.select("word").where(F.col("word").isNotNull())
-    summaries = w.mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.agg(F.sum("total").alias("t")).first()["t"] or 0
-    est = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("est").alias("est"))
-    kth = est.orderBy(F.desc("est"), F.asc("word")).limit(k).agg(F.min("est").alias("e")).first()["e"]
-    if kth is None:
-        return words.sparkSession.createDataFrame([], "word string, count long")
-    eps = total / (capacity + 1)
-    candidates = est.where(F.col("est") >= F.lit(kth - eps)).select("word")
-    n_candidates = candidates.count()
-    if n_candidates > max_candidates:
-        raise ValueError(f"{n_candidates} heavy-hitter candidates; raise the summary capacity")
-    exact = w.join(F.broadcast(candidates), "word", "left_semi").groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return exact.orderBy(F.desc("count"), F.asc("word")).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("long"))
+    return found.orderBy(F.desc("count"), F.asc("word"))

@@ -16,7 +16,8 @@ from wordmill.ml.token_count import TokenCount
 from wordmill.operators.counting import top_k_per_group, word_count
 from wordmill.operators.indexing import sequence_number
 from wordmill.operators.sketches import approx_distinct_by, approx_quantiles, approx_top_k
-from wordmill.session import read_table
+from wordmill.operators.sinks import write_pairs_text
+from wordmill.session import read_table, scratch_path
 
 # DuckDB form of the space rule over a column named value.
 SPACE_TOKENS_SQL = (
@@ -40,13 +41,29 @@ def word_frequencies(lines: DataFrame) -> DataFrame:
     return word_count(words).orderBy(F.desc("count"), F.asc("word"))
 
 
-def corpus_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_word_frequencies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corpus frequency of every space-separated token, most frequent first.
 
-    Use :func:`wordmill.operators.sinks.write_pairs_text` to write the result as
-    ``(word,count)`` lines.
+    The counts are also written as ``(word,count)`` lines to ``out_dir``, or a fresh folder beneath the
+    checkpoint folder; the job fails, writing nothing, if the folder exists.
     """
-    return word_frequencies(corpus_lines(spark, data_dir))
+    out_dir = out_dir or scratch_path(spark, "word-frequencies")
+    counts = word_frequencies(corpus_lines(spark, data_dir)).checkpoint()
+    write_pairs_text(counts, out_dir)
+    return counts
+
+
+def corpus_word_frequencies_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the word counts as text and read the files back: ``position, word, count`` in file order."""
+    out_dir = out_dir or scratch_path(spark, "word-frequencies-text")
+    write_pairs_text(word_frequencies(corpus_lines(spark, data_dir)), out_dir)
+    lines = spark.read.option("lineSep", "\n").text(out_dir)
+    placed = lines.select(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
+    numbered = sequence_number(placed, ["file", "at"], out_col="position")
+    # the count follows the last comma; the word may hold commas and line ends of other kinds
+    word = F.regexp_extract("value", r"(?s)^\((.*),[0-9]+\)$", 1)
+    count = F.regexp_extract("value", r"(?s),([0-9]+)\)$", 1).cast("long")
+    return numbered.select("position", word.alias("word"), count.alias("count"))
 
 
 CORPUS_WORD_FREQUENCIES_SQL = f"""
@@ -139,10 +156,10 @@ SELECT path, rank::INTEGER AS rank, word, count FROM (
 """
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, data_dir: str, precision: int = 13) -> DataFrame:
     """Estimated distinct words per path and (path null) for the whole corpus."""
     tokens = token_rows(corpus_lines(spark, data_dir), keep=("path",))
-    return approx_distinct_by(tokens, "path", "word", rsd, out="distinct_words")
+    return approx_distinct_by(tokens, "path", "word", precision, out="distinct_words")
 
 
 def approx_token_count_quantiles(
@@ -156,6 +173,6 @@ def approx_token_count_quantiles(
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words from mergeable summaries, counted exactly at the end."""
+    """The ``k`` most frequent words and their estimated counts, from mergeable summaries."""
     words = corpus_lines(spark, data_dir).select(F.explode(space_tokens("value")).alias("word"))
     return approx_top_k(words, k)

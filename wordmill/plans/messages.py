@@ -22,7 +22,7 @@ from wordmill.operators.counting import top_k_per_group, value_counts, word_coun
 from wordmill.operators.indexing import sequence_number
 from wordmill.operators.schema import conform
 from wordmill.operators.splits import hash_split_side, hash_uniform
-from wordmill.session import read_table
+from wordmill.session import read_table, scratch_path
 
 # The (id, text) record shape messages are conformed to.
 EMAIL_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
@@ -149,10 +149,16 @@ def assign_texts(features, model: NearestCentreModel, texts: DataFrame) -> DataF
     return model.transform(features.transform(texts)).drop("tokens", "features")
 
 
-def message_text_clustering(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Cluster message texts into two groups: ``msg_id, prediction, dist_sq`` per message."""
+def message_text_clustering(spark: SparkSession, data_dir: str, seed: int = 42, unseen_dir: str | None = None) -> DataFrame:
+    """Cluster message texts into two groups: ``msg_id, prediction, dist_sq`` per message.
+
+    The cluster that the same fitted stages give the unseen text is written to ``unseen_dir``, or a fresh
+    folder beneath the checkpoint folder.
+    """
     rows = messages(spark, data_dir).where(F.col("text").isNotNull()).select("msg_id", "ingested_at", "mailbox", "text")
-    _, _, scored = cluster_texts(rows, ["msg_id", "ingested_at", "mailbox", "text"], seed=seed)
+    features, model, scored = cluster_texts(rows, ["msg_id", "ingested_at", "mailbox", "text"], seed=seed)
+    unseen = assign_texts(features, model, spark.createDataFrame([(UNSEEN_TEXT,)], "text string"))
+    unseen.write.parquet(unseen_dir or scratch_path(spark, "unseen-text"))
     return first_copies(scored).select("msg_id", "prediction", "dist_sq")
 
 

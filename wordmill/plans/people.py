@@ -33,7 +33,7 @@ def _labelled(spark: SparkSession, data_dir: str, copies: int = 2) -> DataFrame:
 
 def _gender_nb(spark: SparkSession, data_dir: str, threshold: float | None) -> DataFrame:
     data = _labelled(spark, data_dir)
-    nb = BernoulliNaiveBayes(rawPredictionCol="raw", threshold=threshold)
+    nb = BernoulliNaiveBayes(rawPredictionCol="raw", threshold=threshold, numClasses=2)
     scored = nb.fit(data).transform(data)
     return scored.select(
         "person_id",

@@ -1,6 +1,6 @@
 """Streaming jobs run over a data folder until all present input is processed.
 
-The table file in the data folder is the stream source; progress, state and output live in
+The table in the data folder, one file or a folder of them, is the stream source; progress, state and output live in
 fresh folders under the shared checkpoint folder.
 """
 
@@ -21,22 +21,27 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/checkpoint", f"{base}/output"
 
 
+def _table(data_dir: str, name: str) -> str:
+    """The table's path as a pattern: a stream takes a single file only from a pattern, and a folder from either."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts of ``corpus_lines`` read as a stream: ``word, count``."""
     checkpoint, output = _paths(spark, "stream-word-count")
-    return run_word_count(spark, data_dir, checkpoint, output, glob="corpus_lines.parquet")
+    return run_word_count(spark, _table(data_dir, "corpus_lines"), checkpoint, output)
 
 
 def streaming_wiki_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page records of ``wiki_dump_lines`` read as a stream of whole files."""
     checkpoint, output = _paths(spark, "stream-wiki-records")
-    return run_wiki_records(spark, data_dir, checkpoint, output, glob="wiki_dump_lines.parquet")
+    return run_wiki_records(spark, _table(data_dir, "wiki_dump_lines"), checkpoint, output)
 
 
 def streaming_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed text features of ``messages`` read as a stream, copies ignored."""
     checkpoint, output = _paths(spark, "stream-message-features")
-    return run_message_features(spark, data_dir, checkpoint, output, glob="messages.parquet")
+    return run_message_features(spark, _table(data_dir, "messages"), checkpoint, output)
 
 
 # The streamed features equal the batch features of the first copy of every message.

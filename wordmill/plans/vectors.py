@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.vectors import dense_vector
-from wordmill.ml.logistic import demo_estimator, demo_overrides, holdout_metrics, positive_probability
+from wordmill.ml.logistic import demo_estimator, holdout_metrics, merge_params, positive_probability
 from wordmill.operators.splits import hash_uniform
 from wordmill.session import read_table
 
@@ -23,10 +23,11 @@ def logreg_param_override_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit A with the estimator's settings, fit B with merged overrides (maxIter 30,
     regParam 0.1, threshold 0.55, probability column ``myProbability``); score the training
     rows with both: ``row_id, fit, probability, prediction``."""
-    train = training_rows(spark, data_dir).persist()
+    train = training_rows(spark, data_dir)
     lr = demo_estimator()
+    overrides = merge_params({lr.maxIter: 30, lr.regParam: 0.1, lr.threshold: 0.55}, {lr.probabilityCol: "myProbability"})
     model_a = lr.fit(train)
-    model_b = lr.fit(train, demo_overrides(lr))
+    model_b = lr.fit(train, overrides)
     scored_a = positive_probability(model_a.transform(train), "probability").select(
         "row_id", F.lit("A").alias("fit"), F.col("p1").alias("probability"), "prediction"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import space_tokens
 from wordmill.operators.counting import word_count
 from wordmill.operators.versioned import merge_snapshot
-from wordmill.session import read_table
+from wordmill.session import read_table, scratch_path
 from wordmill.sources.parsed import evaluate_once
 from wordmill.sources.xml_records import page_records
 
@@ -71,9 +71,14 @@ def latest_pages(fields: DataFrame) -> DataFrame:
     return best.select("page_id", "b.title", "b.revised_at", "b.dump_file", "b.ordinal")
 
 
-def wiki_page_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every page id: ``page_id, title, revised_at, dump_file, ordinal``."""
-    return latest_pages(page_fields(wiki_page_records(spark, data_dir)))
+def wiki_page_latest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The current row of every page id: ``page_id, title, revised_at, dump_file, ordinal``.
+
+    The rows are upserted into the page table at ``table_dir``, or a new one beneath the checkpoint folder.
+    """
+    fields = page_fields(wiki_page_records(spark, data_dir))
+    table, _ = upsert_page_table(spark, fields, table_dir or scratch_path(spark, "page-table"))
+    return table
 
 
 def wiki_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

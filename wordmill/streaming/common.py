@@ -20,12 +20,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def parquet_stream(
-    spark: SparkSession, source_dir: str, schema: str, glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, source_dir: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the rows of Parquet files appearing in ``source_dir``."""
+    """A stream of the rows of Parquet files appearing in ``source_dir``, or matching it if it is a pattern."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(source_dir)

@@ -33,13 +33,12 @@ def start_message_features(
     source_dir: str,
     checkpoint_dir: str,
     output_dir: str,
-    glob: str | None = None,
     max_files: int | None = None,
     available_now: bool = True,
     num_buckets: int = 20,
 ):
     use_rocksdb_state(spark)
-    stream = parquet_stream(spark, source_dir, MESSAGES_SCHEMA, glob, max_files)
+    stream = parquet_stream(spark, source_dir, MESSAGES_SCHEMA, max_files)
     firsts = stream.dropDuplicates(["msg_id"])
     writer = (
         feature_rows(firsts, num_buckets)

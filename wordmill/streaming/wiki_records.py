@@ -19,12 +19,11 @@ def start_wiki_records(
     source_dir: str,
     checkpoint_dir: str,
     output_dir: str,
-    glob: str | None = None,
     max_files: int | None = None,
     available_now: bool = True,
 ):
     """Start the streaming record cut; returns the running query."""
-    lines = parquet_stream(spark, source_dir, DUMP_LINES_SCHEMA, glob, max_files)
+    lines = parquet_stream(spark, source_dir, DUMP_LINES_SCHEMA, max_files)
     writer = (
         lines.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(batch_writer(output_dir, page_records))

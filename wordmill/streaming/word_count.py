@@ -21,13 +21,12 @@ def start_word_count(
     source_dir: str,
     checkpoint_dir: str,
     output_dir: str,
-    glob: str | None = None,
     max_files: int | None = None,
     available_now: bool = True,
 ):
     """Start the streaming word count; returns the running query."""
     use_rocksdb_state(spark)
-    lines = parquet_stream(spark, source_dir, LINES_SCHEMA, glob, max_files)
+    lines = parquet_stream(spark, source_dir, LINES_SCHEMA, max_files)
     counts = lines.select(F.explode(space_tokens("value")).alias("word")).groupBy("word").count()
     writer = (
         counts.writeStream.outputMode("update")
