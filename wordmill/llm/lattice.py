@@ -64,7 +64,7 @@ class Trie:
             for byte in text:
                 node = edges.setdefault((node, byte), len(edges) + 2)
             ends[node] = piece
-        self.step = np.zeros((len(edges) + 2, 256), np.int32)
+        self.step = np.zeros((len(edges) + 2, 256), np.min_scalar_type(len(edges) + 2))
         self.step[tuple(np.array(list(edges)).T)] = list(edges.values())
         self.piece = np.full(len(edges) + 2, UNKNOWN, np.int32)
         self.piece[list(ends)] = list(ends.values())
