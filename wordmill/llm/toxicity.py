@@ -61,7 +61,7 @@ def fit(
     vocabulary = _telling_words(rows, len(categories), words_per_category)
     chain = Chain(categories, vocabulary, [])
     if vocabulary:
-        train = _vectors(rows, vocabulary).drop("words").coalesce(TRAINING_PARTS).persist()
+        vectors = train = _vectors(rows, vocabulary).drop("words").coalesce(TRAINING_PARTS).persist()
         for i in range(len(categories)):
             own = train.where(F.col(f"label{i}").isNotNull())
             chain.models.append(_fit_one(own, i, regularisation))
@@ -74,9 +74,10 @@ def fit(
                 for part in parts[1:]:
                     held_out = held_out.unionByName(part)
                 train = held_out.coalesce(TRAINING_PARTS)
-        rows.unpersist()
+        vectors.unpersist()
     else:
         chain.models = [0.0] * len(categories)
+    rows.unpersist()
     return chain
 
 
