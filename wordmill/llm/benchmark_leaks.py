@@ -38,15 +38,16 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     """
     checkpoint_dir(docs.sparkSession)
     items = items.select(F.col(item_key).alias("item"), normal_words(F.col(item_text)).alias("words")).where("size(words) > 0")
-    items = items.withColumn("size", F.size("words")).checkpoint()
+    items = items.select("item", "words", F.size("words").alias("size"), _word_hashes()).checkpoint()
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     windows = _aligned_windows(docs, items).checkpoint()
     cut = docs.join(windows.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("windows")), "key")
     cut = cut.select("key", normal_words(F.col("text")).alias("all"), "windows").select("key", "all", F.explode("windows").alias("w"))
-    cut = cut.select("key", "w.*", F.slice("all", F.col("w.start") + 1, F.col("w.size")).alias("words")).distinct().checkpoint()
+    cut = cut.select("key", "w.*", F.slice("all", F.col("w.start") + 1, F.col("w.size")).alias("words")).distinct()
+    cut = cut.select("*", _word_hashes()).checkpoint()
 
-    near = _within_radius(_fingerprints(cut, ["key", "start", "size"]), _fingerprints(items, ["item", "size"]))
+    near = _within_radius(cut.select("key", "start", "size", _fingerprint()), items.select("item", "size", _fingerprint()))
     shared = (
         near.join(_weights(cut, ["key", "start", "size"]), ["key", "start", "size"])
         .join(_weights(items, ["item"]).withColumnRenamed("weight", "own"), ["item", "shingle"])
@@ -91,33 +92,29 @@ def _weights(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.unionByName(short).groupBy(*columns, "shingle").agg(F.count("*").alias("weight"))
 
 
-def _fingerprints(df: DataFrame, columns: list[str]) -> DataFrame:
-    """SimHash over the words of each row, each weighted by how often it occurs."""
-    hashed = df.select(*columns, F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
-    counts = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1)).alias(f"bit{bit}") for bit in range(64)]
-    summed = hashed.groupBy(*columns).agg(F.count("*").alias("n"), *counts)
-    bits = [F.when(2 * F.col(f"bit{bit}") > F.col("n"), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")) for bit in range(64)]
-    return summed.select(*columns, reduce(Column.bitwiseOR, bits).alias("fingerprint"))
+def _word_hashes() -> Column:
+    return F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
+
+
+def _fingerprint() -> Column:
+    """SimHash over the words of a row, each weighted by how often it occurs: a bit is set if most hashes have it.
+
+    ``hashes`` must be a stored column, as an expression would be computed again for each bit.
+    """
+    bits = F.lit([1 << bit for bit in range(63)] + [-(1 << 63)])
+    most = F.filter(bits, lambda bit: 2 * F.size(F.filter("hashes", lambda word: word.bitwiseAND(bit) != 0)) > F.size("hashes"))
+    return F.aggregate(most, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(bit)).alias("fingerprint")
 
 
 def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
     """All pairs of a window and an item of its size whose fingerprints differ in at most RADIUS bits."""
-
-    def block(start: int, width: int) -> Column:
-        return F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << width) - 1)
-
-    def near(width: int) -> list[int]:
-        return [sum(1 << bit for bit in bits) for n in range(BLOCK_RADIUS + 1) for bits in combinations(range(width), n)]
-
-    exact = F.array(*[F.struct(F.lit(i).alias("block"), block(*b).alias("value")) for i, b in enumerate(BLOCKS)])
-    around = reduce(
-        DataFrame.unionByName,
-        [
-            items.select("item", "size", "fingerprint", F.lit(i).alias("block"), F.explode(F.array(*map(F.lit, near(b[1])))).alias("change"), block(*b).alias("own"))
-            for i, b in enumerate(BLOCKS)
-        ],
-    ).withColumn("value", F.col("own").bitwiseXOR(F.col("change").cast("long")))
-    around = around.select("item", "size", F.col("fingerprint").alias("other"), "block", "value")
-    pairs = windows.select("*", F.explode(exact).alias("b")).select("key", "start", "size", "fingerprint", "b.*").join(around, ["size", "block", "value"])
+    blocks = [F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << width) - 1) for start, width in BLOCKS]
+    split = F.posexplode(F.array(*blocks)).alias("block", "value")
+    # a change outside a narrower block gives a value that no window has
+    widest = max(width for _, width in BLOCKS)
+    changes = [sum(1 << bit for bit in bits) for n in range(BLOCK_RADIUS + 1) for bits in combinations(range(widest), n)]
+    around = items.select("item", "size", F.col("fingerprint").alias("other"), split)
+    around = around.select("*", F.explode(F.lit(changes)).alias("change")).withColumn("value", F.col("value").bitwiseXOR(F.col("change"))).drop("change")
+    pairs = windows.select("*", split).join(around, ["size", "block", "value"])
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))).alias("distance")
     return pairs.select("key", "start", "size", "item", distance).where(F.col("distance") <= RADIUS).distinct()

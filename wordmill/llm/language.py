@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.lattice import Lattice, chunks, load, slices
+from wordmill.llm.lattice import Lattice, Vocabulary, chunks, load, slices
 from wordmill.llm.segmentations import default_model
 
 UNDETERMINED = "und"
@@ -50,7 +50,7 @@ def fit(
     enough take part, which gives about that many.
     """
     model_file = model_file or default_model()
-    vocabulary, _ = load(model_file)
+    vocabulary = Vocabulary.load(model_file)
     labelled = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna(subset=["text", "lang"])
     rows = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(rows)
