@@ -8,7 +8,10 @@ skewed, so per-mailbox rankings use the sharded top-k operator.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,13 +41,14 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """One row per ``msg_id``: the first delivered copy (earliest ``ingested_at``, then
-    mailbox, then text, nulls first).
+    mailbox, text and the other columns, nulls first).
 
     Copies normally have equal content; the fixed choice keeps results deterministic when
     they do not.  ``min_by`` aggregates partially before the shuffle on ``msg_id``.
     """
     others = [c for c in rows.columns if c != "msg_id"]
-    order = F.struct("ingested_at", "mailbox", "text")
+    leading = ["ingested_at", "mailbox", "text"]
+    order = F.struct(*leading, *[c for c in others if c not in leading])
     first = rows.groupBy("msg_id").agg(F.min_by(F.struct(*others), order).alias("m"))
     return first.select("msg_id", *[F.col(f"m.{c}").alias(c) for c in others])
 
@@ -202,6 +206,25 @@ def message_spam_naive_bayes(
     )
 
 
+def unlabelled_message_spam(spark: SparkSession, data_dir: str, num_buckets: int = 20, model_dir: str | None = None) -> DataFrame:
+    """Label the messages that have no label: ``msg_id, prediction, max_raw``.
+
+    A naive Bayes classifier learns from all labelled messages.  Its text and classifier stages are saved together
+    to ``model_dir``, or a fresh folder beneath the checkpoint folder, and the reloaded stages do the scoring.
+    """
+    model_dir = model_dir or scratch_path(spark, "spam-model")
+    texts = distinct_messages(spark, data_dir, extra=("is_spam",)).where(F.col("text").isNotNull()).select("msg_id", "text", "is_spam").checkpoint()
+    labelled = texts.where(F.col("is_spam").isNotNull())
+    features = fit_text_features(labelled, "text", num_buckets)
+    classifier, labels = fit_multinomial(features.transform(labelled), label="is_spam")
+    values = ", ".join(str(int(value)) for value in labels)
+    classifier.setPredictionCol("position")
+    original = SQLTransformer(statement=f"SELECT *, element_at(array({values}), int(position) + 1) AS prediction FROM __THIS__")
+    PipelineModel([*features.stages, classifier, original]).save(model_dir)
+    scored = PipelineModel.load(model_dir).transform(texts.where(F.col("is_spam").isNull()))
+    return scored.select("msg_id", "prediction", F.array_max(vector_to_array("rawPrediction")).alias("max_raw"))
+
+
 def message_spam_logreg(
     spark: SparkSession, data_dir: str, num_buckets: int = 20, seed: int = SPLIT_SEED, train_weight: float = 0.6
 ) -> DataFrame:

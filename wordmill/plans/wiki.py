@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import space_tokens
 from wordmill.operators.counting import word_count
+from wordmill.operators.indexing import sequence_number
 from wordmill.operators.versioned import merge_snapshot
 from wordmill.session import read_table, scratch_path
 from wordmill.sources.parsed import evaluate_once
@@ -100,6 +101,34 @@ def upsert_page_table(spark: SparkSession, fields: DataFrame, table_dir: str) ->
     return merge_snapshot(spark, table_dir, rows, latest_pages)
 
 
+def latest_pages_by_run(rows: DataFrame) -> DataFrame:
+    """The latest revision of each page, with the first ``run`` that loaded it."""
+    order = F.struct("revised_at", "dump_file", "ordinal", -F.col("run"))
+    best = rows.groupBy("page_id").agg(F.max_by(F.struct("title", "revised_at", "dump_file", "ordinal", "run"), order).alias("b"))
+    return best.select("page_id", "b.*")
+
+
+def wiki_page_table_upsert(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, rejected_dir: str | None = None
+) -> DataFrame:
+    """Load the first half of the export files into a page table, then all of them; only newer revisions replace rows.
+
+    Returns the table: ``page_id, title, revised_at, dump_file, ordinal, run``.  It is kept at ``table_dir``, and
+    records that are not well-formed XML at ``rejected_dir``; both default to fresh folders beneath the
+    checkpoint folder.  Records without a page id are left out.
+    """
+    table_dir = table_dir or scratch_path(spark, "page-table")
+    records = wiki_page_records(spark, data_dir).checkpoint()
+    malformed_records(records).write.parquet(rejected_dir or scratch_path(spark, "rejected-pages"))
+    fields = page_fields(records).drop("text").where(F.col("page_id").isNotNull())
+    files = sequence_number(read_table(spark, data_dir, "wiki_dump_lines").select("dump_file").distinct(), ["dump_file"], out_col="place")
+    early = files.where(F.col("place") < (files.count() + 1) // 2).select("dump_file")
+    for run, rows in enumerate((fields.join(early, "dump_file", "left_semi"), fields), 1):
+        rows = latest_pages_by_run(rows.withColumn("run", F.lit(run)))
+        table, _ = merge_snapshot(spark, table_dir, rows, latest_pages_by_run)
+    return table
+
+
 # DuckDB form of the raw page cut: per file, the newline-joined text; records are the
 # leftmost non-overlapping matches of <page> up to the nearest </page>; a record's start
 # line is one more than the line breaks before it.
