@@ -30,9 +30,12 @@ def add_hashed_counts(df: DataFrame, tokens_col: str, num_features: int, prefix:
     s, d, p, n = f"{prefix}_sorted", f"{prefix}_idx", f"{prefix}_pos", f"{prefix}_n"
     staged = df.withColumn(s, F.sort_array(F.transform(F.col(tokens_col), lambda t: hash_bucket(t, num_features))))
     staged = staged.withColumn(d, F.array_distinct(F.col(s))).withColumn(n, F.size(F.col(s)))
-    staged = staged.withColumn(p, F.transform(F.col(d), lambda v: F.array_position(F.col(s), v)))
+    # a bucket starts wherever the sorted array changes
+    places = F.sequence(F.lit(1), F.greatest(F.col(n), F.lit(1)))
+    starts = F.filter(places, lambda i: ~F.get(F.col(s), i - 1).eqNullSafe(F.get(F.col(s), i - 2)))
+    staged = staged.withColumn(p, F.when(F.col(s).isNotNull(), starts))
     pos = F.col(p)
-    nexts = F.concat(F.slice(pos, 2, F.greatest(F.size(pos) - 1, F.lit(0))), F.array((F.col(n) + 1).cast("long")))
+    nexts = F.concat(F.slice(pos, 2, F.greatest(F.size(pos) - 1, F.lit(0))), F.array(F.col(n) + 1))
     counts = F.when(F.size(pos) == 0, F.array().cast("array<double>")).otherwise(
         F.zip_with(pos, nexts, lambda a, b: (b - a).cast("double"))
     )
