@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,20 @@ def test_page_records_match_brute_force(spark):
     assert len(got) == 5
 
 
+def test_records_that_cross_chunks_match_brute_force(spark):
+    # made-up files of random markers: nested, missing and repeated ones, records over many lines, open ends
+    rnd = random.Random(4)
+    parts = ["<page>", "</page>", "x", " ", "", "yy"]
+    lines = [
+        (f"f{file}", number, "".join(rnd.choice(parts) for _ in range(rnd.randint(0, 4))))
+        for file in range(6)
+        for number in range(1, 60)
+    ]
+    df = spark.createDataFrame(lines, "dump_file string, line_no long, line string")
+    for chunk_lines in (1, 7, 8192):
+        assert sorted(tuple(r) for r in page_records(df, chunk_lines=chunk_lines).collect()) == brute_force(lines)
+
+
 def test_page_records_on_odd_table(spark, data_root):
     import duckdb
 

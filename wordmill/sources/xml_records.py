@@ -6,55 +6,31 @@ A start tag with attributes (``<page id="7">``) is not a marker, nothing inside
 parsed or trimmed, and a begin marker with no end after it yields nothing.
 
 :func:`page_records` works on a table of file lines.  A file may be far larger than one
-task can hold, so no step gathers a file:
-
-1. every marker occurrence becomes an event ``(file, line_no, pos, kind)``;
-2. events are numbered within their file by :func:`sequence_number` (range partitioning,
-   so one huge file spreads over many tasks);
-3. a self-join on ``number - 1`` gives each event its predecessor: an open marker after a
-   close (or first in the file) starts a record, a close marker after an open ends one;
-4. starts and ends alternate, so numbering them again pairs the n-th start with the n-th
-   end and gives the record ordinal;
-5. record text is assembled by a range join of lines onto records through line buckets,
-   then one group per record (bounded by the record's own size) joins its pieces.
+task can hold, so files are cut into chunks of a fixed number of lines, and the text is
+shuffled once by chunk:
+
+1. lines are split into pieces that begin at a begin marker or stop after an end marker;
+   the last marker before a piece says whether the piece lies inside a record;
+2. one row per chunk tells how the chunk leaves off and how many records start in it; a
+   running sum over those few rows gives each chunk its first ordinal and the state in
+   which it begins;
+3. the pieces of a record are joined within their chunk, then across chunks.
 
 :func:`read_xml_records` reads files directly, splitting the stream at the end marker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.operators.indexing import sequence_number
-
-LINE_BUCKET = 256
+CHUNK_LINES = 8192
 
 
 def _quote(marker: str) -> str:
     return "\\Q" + marker + "\\E"
 
 
-def marker_positions(line: Column, marker: str) -> Column:
-    """1-based start positions of every occurrence of ``marker`` in ``line``.
-
-    One ``aggregate`` walks the pieces between occurrences and accumulates their lengths, so
-    the split is evaluated once per line.
-    """
-    pieces = F.split(line, _quote(marker), -1)
-    width = len(marker)
-    start = F.struct(F.lit(1).alias("pos"), F.array().cast("array<int>").alias("out"))
-    walked = F.aggregate(
-        pieces,
-        start,
-        lambda acc, p: F.struct(
-            (acc["pos"] + F.length(p) + F.lit(width)).alias("pos"),
-            F.concat(acc["out"], F.array((acc["pos"] + F.length(p)).cast("int"))).alias("out"),
-        ),
-    )
-    return F.slice(walked["out"], 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
-
-
 def page_records(
     lines: DataFrame,
     file_col: str = "dump_file",
@@ -62,67 +38,82 @@ def page_records(
     line_col: str = "line",
     begin: str = "<page>",
     end: str = "</page>",
+    chunk_lines: int = CHUNK_LINES,
 ) -> DataFrame:
-    """``dump_file, ordinal, start_line, record`` for every closed record of every file."""
+    """``dump_file, ordinal, start_line, record`` for every closed record of every file.
+
+    Rows with a null file, line number or line are left out.
+    """
     src = lines.select(
         F.col(file_col).alias("file"), F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line")
+    ).dropna()
+    # A chunk that can't be null spares one side of the join below a filter, so both share one shuffle.
+    chunk = F.coalesce(F.floor(F.col("line_no") / chunk_lines), F.lit(0))
+    chunked = src.withColumn("chunk", chunk).repartition("file", "chunk")
+    has_marker = F.col("line").contains(begin) | F.col("line").contains(end)
+    cut = F.when(has_marker, F.split("line", f"(?={_quote(begin)})|(?<={_quote(end)})", -1)).otherwise(F.array("line"))
+    pieces = chunked.select("file", "chunk", "line_no", F.xxhash64("line").alias("tie"), F.posexplode(cut).alias("at", "piece"))
+
+    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no", "tie", "at")
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, closes = F.col("piece").startswith(begin), F.col("piece").endswith(end)
+    # Whether a record is open before and after a piece; null where no marker of the chunk tells.
+    marked = pieces.withColumn("opens", opens).withColumn("closes", closes)
+    marked = marked.withColumn("after", F.when(F.col("closes"), False).when(F.col("opens"), True)).select(
+        "*",
+        F.row_number().over(in_chunk).alias("place"),
+        F.last("after", ignorenulls=True).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
     )
-    opens = src.select("file", "line_no", F.explode(marker_positions(F.col("line"), begin)).alias("pos")).withColumn(
-        "kind", F.lit("O")
-    )
-    closes = src.select("file", "line_no", F.explode(marker_positions(F.col("line"), end)).alias("pos")).withColumn(
-        "kind", F.lit("C")
+    # The chunk's first marker starts a record only if none is open from an earlier chunk.
+    marked = marked.withColumn("starts", F.count_if(F.col("opens") & ~F.col("before")).over(so_far)).withColumn(
+        "may_start", F.count_if(F.col("opens") & F.col("before").isNull()).over(so_far)
     )
-    events = sequence_number(opens.unionByName(closes), ["line_no", "pos"], out_col="k", group_cols=["file"])
-    prev = events.select("file", (F.col("k") + 1).alias("k"), F.col("kind").alias("prev_kind"))
-    linked = events.join(prev, ["file", "k"], "left")
-    is_start = (F.col("kind") == "O") & (F.col("prev_kind").isNull() | (F.col("prev_kind") == "C"))
-    is_end = (F.col("kind") == "C") & (F.col("prev_kind") == "O")
-    effective = linked.where(is_start | is_end).select("file", "line_no", "pos", "kind")
-    paired = sequence_number(effective, ["line_no", "pos"], out_col="j", group_cols=["file"])
-    spans = (
-        paired.withColumn("ordinal", (F.floor(F.col("j") / 2) + 1).cast("long"))
-        .groupBy("file", "ordinal")
+
+    earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (
+        marked.groupBy("file", "chunk")
         .agg(
-            F.min(F.when(F.col("kind") == "O", F.struct("line_no", "pos"))).alias("s"),
-            F.min(F.when(F.col("kind") == "C", F.struct("line_no", "pos"))).alias("e"),
+            F.max_by(F.coalesce("after", "before"), "place").alias("leaves_open"),
+            F.max(F.when(F.col("closes"), F.struct("chunk", "place"))).alias("last_end"),
+            F.max("starts").alias("starts"),
+            F.max("may_start").alias("may_start"),
         )
-        .where(F.col("e").isNotNull())
+        .withColumn("entered", F.coalesce(F.last("leaves_open", ignorenulls=True).over(earlier), F.lit(False)))
+        .withColumn("own", F.col("starts") + F.when(F.col("entered"), 0).otherwise(F.col("may_start")))
         .select(
             "file",
-            "ordinal",
-            F.col("s.line_no").alias("s_line"),
-            F.col("s.pos").alias("s_pos"),
-            F.col("e.line_no").alias("e_line"),
-            (F.col("e.pos") + len(end)).alias("e_stop"),
+            "chunk",
+            "entered",
+            F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("records_before"),
+            F.max("last_end").over(Window.partitionBy("file")).alias("last_end"),
         )
     )
-    covered = spans.withColumn(
-        "bucket",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("s_line") / LINE_BUCKET).cast("long"),
-                F.floor(F.col("e_line") / LINE_BUCKET).cast("long"),
-            )
-        ),
-    )
-    bucketed = src.withColumn("bucket", F.floor(F.col("line_no") / LINE_BUCKET).cast("long"))
-    joined = bucketed.join(covered, ["file", "bucket"]).where(
-        (F.col("line_no") >= F.col("s_line")) & (F.col("line_no") <= F.col("e_line"))
-    )
-    line = F.col("line")
-    start = F.when(F.col("line_no") == F.col("s_line"), F.col("s_pos")).otherwise(F.lit(1))
-    stop = F.when(F.col("line_no") == F.col("e_line"), F.col("e_stop")).otherwise(F.length(line) + 1)
-    piece = line.substr(start, stop - start)
-    assembled = joined.groupBy("file", "ordinal", "s_line").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("line_no"), piece.alias("piece")))).alias("parts")
+
+    inside = F.coalesce("before", "entered")
+    started = F.col("starts") + F.when(F.col("entered"), 0).otherwise(F.col("may_start"))
+    line_break = F.when(inside & (F.col("at") == 0), "\n").otherwise("")
+    parts = (
+        marked.join(chunks, ["file", "chunk"])
+        .where((inside | F.col("opens")) & (F.struct("chunk", "place") <= F.col("last_end")))
+        .select(
+            "file",
+            "chunk",
+            "line_no",
+            (F.col("records_before") + started).alias("ordinal"),
+            F.struct("place", F.concat(line_break, "piece").alias("text")).alias("part"),
+        )
+        .groupBy("file", "chunk", "ordinal")
+        .agg(F.min("line_no").alias("line_no"), _joined("part").alias("text"))
     )
-    return assembled.select(
-        F.col("file").alias(file_col),
-        "ordinal",
-        F.col("s_line").cast("long").alias("start_line"),
-        F.array_join(F.transform("parts", lambda p: p["piece"]), "\n").alias("record"),
+    records = parts.groupBy("file", "ordinal").agg(
+        F.min("line_no").alias("start_line"), _joined(F.struct("chunk", "text")).alias("record")
     )
+    return records.select(F.col("file").alias(file_col), "ordinal", F.col("start_line").cast("long"), "record")
+
+
+def _joined(part: Column | str) -> Column:
+    """The ``text`` fields of a group's structs, joined in the order of the field before."""
+    return F.array_join(F.array_sort(F.collect_list(part))["text"], "")
 
 
 def read_xml_records(spark: SparkSession, paths: str | list[str], begin: str = "<page>", end: str = "</page>") -> DataFrame:
