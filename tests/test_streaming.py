@@ -2,7 +2,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-
+import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import space_tokens
@@ -63,3 +63,15 @@ def test_wiki_records_once_per_file(spark, scratch_dir):
     run_wiki_records(spark, source, ckpt, out)
     rows = run_wiki_records(spark, source, ckpt, out).collect()
     assert sorted(tuple(r) for r in rows) == [("a", 1, 1, "<page>x</page>"), ("b", 1, 1, "<page>\ny</page>")]
+
+
+def test_wiki_records_fail_when_a_file_arrives_in_parts(spark, scratch_dir):
+    # made-up export file whose second record is cut in two by the input files
+    schema = "dump_file string, line_no long, line string"
+    src = f"{scratch_dir}/parts"
+    spark.createDataFrame([("a", 1, "<page>1</page>"), ("a", 2, "<page>2")], schema).coalesce(1).write.parquet(src)
+    whole = run_wiki_records(spark, src, f"{scratch_dir}/parts-ck", f"{scratch_dir}/parts-out")
+    assert [r["record"] for r in whole.collect()] == ["<page>1</page>"]
+    spark.createDataFrame([("a", 3, "</page>")], schema).coalesce(1).write.mode("append").parquet(src)
+    with pytest.raises(Exception, match="must arrive whole"):
+        run_wiki_records(spark, src, f"{scratch_dir}/parts-ck", f"{scratch_dir}/parts-out")
