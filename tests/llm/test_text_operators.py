@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 from collections import defaultdict
 
 import pytest
@@ -109,6 +110,27 @@ def test_licence_similarity_equals_the_plain_formula(spark, odd):
     assert licences.find_notices(odd, "doc_id", "text", licences.template_table(spark)).count() == 0
 
 
+def test_licence_notices_are_found_across_lines_and_inside_them(spark):
+    # made up for the test: a licence file, a source file's header, and prose around notices
+    permission = max((notice for name, notice in licences.TEMPLATES if name == "MIT"), key=len)
+    apache = max((notice for name, notice in licences.TEMPLATES if name == "Apache-2.0"), key=len)
+    ending = "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+    file = "\n\n".join(["MIT License", "Copyright (c) 2020 A. Nobody", textwrap.fill(permission, 78), textwrap.fill(ending, 78)])
+    header = "/*\r\n" + textwrap.fill(apache, 50, initial_indent=" * ", subsequent_indent=" * ").replace("\n", "\r\n") + "\r\n */\r\nint main() { return 0; }"
+    prose = "The code that we show here on these pages is released under the MIT License. All of the pictures and texts are licensed under CC BY-SA 4.0, as before."
+    parted = "Some words first.\nThis work is licensed under a Creative Commons Attribution\n-NonCommercial 4.0 International License. More words."
+    df = spark.createDataFrame(list(enumerate([file, header, prose, parted])), "doc_id long, text string")
+    found = licences.find_notices(df, "doc_id", "text", licences.template_table(spark)).orderBy("doc_id", "line", "licence").collect()
+    assert [(r.doc_id, r.line, r.licence, r.similarity) for r in found] == [
+        (0, 5, "MIT", 1),
+        (1, 2, "Apache-2.0", 1),
+        (2, 1, "CC-BY-SA-4.0", 1),
+        (2, 1, "MIT", 1),
+        (3, 2, "CC-BY-NC-4.0", 1),
+    ]
+    assert found[0].notice == textwrap.fill(permission, 78) and found[3].notice == "released under the MIT License."
+
+
 def test_toxicity_chain_learns_words_and_word_beginnings(spark, odd):
     rng = random.Random(4)
     rows = []

@@ -71,7 +71,7 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of documents that are licence notices, and the licence."""
+    """Passages of documents that are licence notices, and the licence."""
     docs = read_table(spark, data_dir, "documents")
     return licences.find_notices(docs, "doc_id", "text", licences.template_table(spark))
 

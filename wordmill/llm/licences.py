@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm.words import normal_words
 
+WORD, GAP = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]*"
+BREAK = "\r\n|\r|\n"
+#: Kinds of passages.
+WHOLE, LINE, RUN = 0, 1, 2
+
 #: SPDX identifiers and common notices of well-known licences.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -40,44 +45,114 @@ def template_table(spark: SparkSession, templates: list[tuple[str, str]] = TEMPL
 
 
 def find_notices(df: DataFrame, key: str, text: str, templates: DataFrame, least: float = 0.8) -> DataFrame:
-    """Lines of the text, and whole texts of several lines, that are like a licence template.
+    """Passages that are like a licence template: lines, whole texts of several lines, and runs of words.
 
     Likeness is the Dice coefficient over the distinct word bigrams of the normalised texts: twice the number of
-    shared bigrams over the sum of both numbers.  It can reach ``least`` only if neither number is more than
-    (2 - least) / least times the other, so a line meets only templates of fitting size.  The templates, a
-    short list by nature, are broadcast together with the sizes that each can match.
+    shared bigrams over the sum of both numbers.  Runs are as long as the template and lie where the text shares a
+    bigram with it, so notices are found that are wrapped over lines or stand inside a longer line.
+
+    Of passages that overlap only the one that shares most bigrams with its template counts, so a full notice comes
+    before a short one within it, and of equal ones the most alike.  A line and the whole text can both count.  The
+    templates, a short list by nature, are broadcast.  A text is searched only for those of which it has enough
+    bigrams anywhere.
 
-    Returns ``key``, ``line`` (its number from 1; 0 for the whole text), the licence that is most alike, the
-    first in alphabetical order of equal ones, ``similarity`` and the ``notice`` itself.  Texts without a
-    notice, null and empty ones included, give no row; copied rows give equal rows.
+    Returns ``key``, ``line`` (the number from 1 of the line where the notice starts; 0 for the whole text), the
+    licence, the first in alphabetical order of equal ones, ``similarity`` and the ``notice`` itself.  Texts without
+    a notice, null and empty ones included, give no row; copied rows give equal rows.
     """
-    bigrams = F.array_distinct(F.transform(_pairs(F.col("words")), lambda pair: F.xxhash64(pair)))
-    sized = (
-        templates.select("licence", normal_words(F.col("notice")).alias("words"))
-        .select("licence", bigrams.alias("template"))
-        .withColumn("own", F.size("template"))
-        .select("licence", "template", F.explode(F.sequence(F.ceil(F.col("own") * least / (2 - least)), F.floor(F.col("own") * (2 - least) / least))).alias("size"))
-        .where("size > 0")
-        .withColumn("size", F.col("size").cast("int"))
-    )
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\r\n|\r|\n")
-    whole = F.when(F.size(lines) > 1, F.array(F.struct(F.lit(0).alias("line"), F.col(text).alias("notice")))).otherwise(F.array())
-    numbered = F.arrays_zip(F.sequence(F.lit(1), F.size(lines)).alias("line"), lines.alias("notice"))
-    parts = df.select(F.col(key).alias("key"), F.explode(F.concat(whole, numbered)).alias("part")).select("key", "part.*")
-    grams = parts.withColumn("words", normal_words(F.col("notice"))).withColumn("bigrams", bigrams).drop("words")
-    shared = F.size(F.array_intersect("bigrams", "template"))
-    alike = (
-        grams.withColumn("size", F.size("bigrams"))
-        .join(F.broadcast(sized), "size")
-        .withColumn("similarity", 2.0 * shared / (F.col("size") + F.size("template")))
-        .where(F.col("similarity") >= least)
+    listed = templates.select("licence", _bigrams(normal_words(F.col("notice"))).alias("bigrams")).where("size(bigrams) > 0")
+    listed = listed.select(F.struct("licence", "bigrams", F.size(F.array_distinct("bigrams")).alias("own")).alias("template"))
+    listed = listed.agg(F.collect_list("template").alias("templates"), F.array_distinct(F.flatten(F.collect_list("template.bigrams"))).alias("known"))
+
+    def enough(template: Column) -> Column:
+        shared = F.size(F.array_intersect("common", template["bigrams"]))
+        return 2.0 * shared / (shared + template["own"]) >= least
+
+    docs = df.select(F.col(key).alias("key"), F.col(text).alias("text")).crossJoin(F.broadcast(listed))
+    common = F.array_intersect(_bigrams(normal_words(F.col("text"))), "known")
+    docs = _computed(docs, "key", "text", "templates", common.alias("common")).where("size(common) > 0")
+    docs = _computed(docs, "key", "text", F.filter("templates", enough).alias("templates")).where("size(templates) > 0")
+
+    # each word with what follows it up to the next, so that passages can be given as they stand in the text
+    docs = _computed(docs, "key", "text", "templates", F.regexp_extract_all("text", F.lit(WORD + GAP), F.lit(0)).alias("words"))
+    plain = F.transform("words", lambda word: F.lower(F.regexp_extract(word, WORD, 0)))
+    docs = _computed(docs, "*", _bigrams(plain).alias("bigrams"), _lines().alias("lines"))
+    found = _computed(docs, "key", "text", "words", F.array_sort(F.flatten(F.transform("templates", lambda t: _alike(t, least)))).alias("passages"))
+    found = found.select("key", "text", "words", F.explode(_apart(F.col("passages"))).alias("p")).select("key", "text", "words", "p.*")
+
+    before = F.concat(F.regexp_extract("text", "^" + GAP, 0), F.array_join(F.slice("words", 1, F.col("start")), ""))
+    found = found.withColumn("line", F.when(F.col("kind") == WHOLE, 0).otherwise(F.size(F.split(before, BREAK))))
+    run = F.concat(
+        F.array_join(F.slice("words", F.col("start") + 1, F.col("end") - F.col("start") - 1), ""),
+        F.regexp_extract(F.get("words", F.col("end") - 1), r"^\S+", 0),
     )
-    best = F.min(F.struct((-F.col("similarity")).alias("order"), "licence", "similarity")).alias("best")
-    found = alike.groupBy(F.col("key").alias(key), "line", "notice").agg(best)
-    return found.select(key, "line", "best.licence", "best.similarity", "notice")
+    notice = F.when(F.col("kind") == WHOLE, F.col("text")).when(F.col("kind") == LINE, F.get(F.split("text", BREAK), F.col("line") - 1)).otherwise(run)
+    return found.select(F.col("key").alias(key), "line", "licence", (-F.col("order")).alias("similarity"), notice.alias("notice")).distinct()
+
+
+def _computed(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """A select whose columns are computed once a row, also where a lambda function uses them for each element."""
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
+def _pairs(items: Column) -> Column:
+    """Each item with the next; a single item has no pair."""
+    count = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.arrays_zip(F.slice(items, 1, count).alias("a"), F.slice(items, 2, count).alias("b"))
+
+
+def _bigrams(words: Column) -> Column:
+    """A hash for each word and the next, in order."""
+    return F.transform(_pairs(words), lambda pair: F.xxhash64(pair))
+
+
+def _passage(kind: int, start: Column, end: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+
+def _lines() -> Column:
+    """The lines that have words, and the whole text if it has several lines, as passages of ``words``."""
+    count = F.size("words")
+    firsts = F.filter(F.sequence(F.lit(0), count - 1), lambda i: (i == 0) | F.get("words", i - 1).rlike("[\r\n]"))
+    lines = F.transform(_pairs(F.concat(firsts, F.array(count))), lambda pair: _passage(LINE, pair["a"], pair["b"]))
+    return F.when(F.col("text").rlike("[\r\n]"), F.concat(F.array(_passage(WHOLE, F.lit(0), count)), lines)).otherwise(lines)
+
+
+def _alike(template: Column, least: float) -> Column:
+    """The passages that are like the template, in a form that sorts the best first."""
+    count, length = F.size("words"), F.size(template["bigrams"]) + 1
+
+    def run_start(bigram: Column, at: Column) -> Column:
+        place = F.array_position(template["bigrams"], bigram)
+        return F.when(place > 0, F.greatest(F.lit(0), F.least(at + 1 - place, count - length)))
+
+    starts = F.array_distinct(F.array_compact(F.transform("bigrams", run_start)))
+    runs = F.transform(starts, lambda start: _passage(RUN, start, F.least(start + length, count)))
+
+    def scored(passage: Column) -> Column:
+        own = F.slice("bigrams", passage["start"] + 1, passage["end"] - passage["start"] - 1)
+        shared = F.size(F.array_intersect(own, template["bigrams"]))
+        similarity = 2.0 * shared / (F.size(F.array_distinct(own)) + template["own"])
+        return F.struct(
+            (-shared).alias("most"),
+            (-similarity).alias("order"),
+            passage["kind"].alias("kind"),
+            template["licence"].alias("licence"),
+            passage["start"].alias("start"),
+            passage["end"].alias("end"),
+        )
+
+    return F.filter(F.transform(F.concat("lines", runs), scored), lambda passage: passage["order"] <= -least)
+
+
+def _apart(passages: Column) -> Column:
+    """Those of the sorted passages that don't overlap an earlier one, but a line and the whole text may."""
+
+    def add(kept: Column, new: Column) -> Column:
+        def meets(old: Column) -> Column:
+            return (old["start"] < new["end"]) & (new["start"] < old["end"]) & (old["kind"] + new["kind"] != WHOLE + LINE)
 
+        return F.when(F.exists(kept, meets), kept).otherwise(F.concat(kept, F.array(new)))
 
-def _pairs(words):
-    """Each word with the next; a single word has no pair."""
-    count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.arrays_zip(F.slice(words, 1, count).alias("a"), F.slice(words, 2, count).alias("b"))
+    none = F.array().cast("array<struct<most: int, order: double, kind: int, licence: string, start: int, end: int>>")
+    return F.aggregate(passages, none, add)
