@@ -131,6 +131,27 @@ def test_licence_notices_are_found_across_lines_and_inside_them(spark):
     assert found[0].notice == textwrap.fill(permission, 78) and found[3].notice == "released under the MIT License."
 
 
+def test_headers_and_texts_of_common_licences_are_known(spark):
+    # made up for the test: the licences' usual wording with invented holders
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    start = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    bsd = f"""{start}
+1. {licences.BSD_CLAUSES.replace(". Redis", ".\n2. Redis")}
+3. {licences.BSD_NAMES.replace("the copyright holder", "Nobody Inc.")}
+{licences.BSD_DISCLAIMER}"""
+    two = f"{start}\n* {licences.BSD_CLAUSES}\n{licences.BSD_DISCLAIMER}"
+    texts = ["Copyright 2020 Nobody Inc. All rights reserved.", "Words.\nAll rights reserved.\nWords.", gpl, gpl.replace("version 3", "version 2"), start, bsd, two]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.find_notices(df, "doc_id", "text", licences.template_table(spark)).groupBy("doc_id").agg(F.collect_set("licence").alias("names"))
+    reserved = ["LicenseRef-All-rights-reserved"]
+    expected = [reserved, reserved, ["GPL-3.0"], ["GPL-2.0"], ["LicenseRef-BSD"], ["BSD-3-Clause"], ["BSD-2-Clause"]]
+    assert [r.names for r in found.orderBy("doc_id").collect()] == expected
+
+
 def test_toxicity_chain_learns_words_and_word_beginnings(spark, odd):
     rng = random.Random(4)
     rows = []
