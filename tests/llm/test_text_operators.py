@@ -178,3 +178,13 @@ def test_page_text_without_menus_adverts_and_repeated_branches(spark):
     assert got[0].text == "A & B\none two\nxy" and got[0].n_chars == 16
     assert got[1].text == got[2].text == "" and got[2].n_chars == 0
     assert all(got[i].text == f"Story {i}" for i in range(3, 13))
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "div class=no-sidebar", "div class='page has-header'", "form id=f", "div id=has-comments"])
+def test_wrappers_of_the_main_text_are_not_noise(wrapper):
+    end = f"</{wrapper.split()[0]}>"
+    around = "<div class=header>Site</div><nav><article>Menu</article></nav>{}<div class=sidebar><article>Teaser</article></div><ol class=comment-list><li><article>Reply</article></ol><div class=footer>End</div>"
+    for story in ("<article><h1>A</h1><p>b</p><div class=share>Share</div></article>", "<main><div class=no-sidebar><article><h1>A</h1><p>b</article></div></main>", "<div class=text><h1>A</h1><p>b</p></div>"):
+        assert html_text.main_text(f"<body><{wrapper}>{around.format(story)}{end}</body>", set()) == "A\nb"
+    assert html_text.main_text("<body><div class=header>Site</div><article></article><div class=footer>End</div></body>", set()) == ""
+    assert html_text.main_text(f"<body><a>Skip</a><{wrapper}><p>A longer story{end}</body>", set()) == "Skip\nA longer story"

@@ -9,8 +9,10 @@ menu or the article, comes before the entropy.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from math import inf
 from zlib import crc32
 
 import pyarrow as pa
@@ -36,6 +38,15 @@ NOISE_NAMES = re.compile(
     re.I,
 )
 
+#: Noise that can't be a wrapper of the main text.  Names of page parts, such as a sidebar, count here only as a whole
+#: class or id: wrappers have them in theirs too, as in no-sidebar.
+SURE_TAGS = NOISE_TAGS - {"form", "object"}
+SURE_NAMES = re.compile(
+    rf"(?<!\S)(?:{NOISE_NAMES.pattern}(?!\S)|(?!(?:has|no|with|without)[-_])(?:\S*[^a-z\s])?"
+    r"(?:ads?|advert\w*|comments?|disqus|newsletter|promo|related|replies|reply|sponsor\w*|widget)(?![a-z]))",
+    re.I,
+)
+
 LEAST_PAGES = 5
 LEAST_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
@@ -43,30 +54,37 @@ MOST_BROADCAST_ROWS = 100_000
 
 
 class _Node:
-    """An open element: its tag, its path in the style tree, and whether it is declared noise or main text."""
+    """An open element: its tag, its path in the style tree, whether it is main text, and the elements that declare noise.
+
+    ``around`` has all of those by their place in the page; ``noise`` those that still count, with inf for sure noise.
+    """
 
-    __slots__ = ("tag", "path", "noise", "main")
+    __slots__ = ("tag", "path", "noise", "main", "around")
 
-    def __init__(self, tag: str, path: str, noise: bool, main: bool):
-        self.tag, self.path, self.noise, self.main = tag, path, noise, main
+    def __init__(self, tag: str, path: str, noise: tuple[float, ...], main: bool, around: tuple[float, ...]):
+        self.tag, self.path, self.noise, self.main, self.around = tag, path, noise, main, around
 
 
 def read_blocks(html: str) -> tuple[list[tuple[str, bool, bool, str]], dict[str, list[str]]]:
     """The text blocks of a page in order, and the tags within each path of the style tree.
 
-    A block is (path, declared noise, within the declared main text, text).  Character references are decoded
-    and white space within a block becomes one space.
+    A block is (path, noise, within the declared main text, text).  An article ends the noise of its wrappers, and an
+    element around more than half of the page's text is a wrapper, too; neither holds for sure noise such as a menu or
+    comments.  Character references are decoded and white space within a block becomes one space.
     """
-    blocks: list[tuple[str, bool, bool, str]] = []
+    found: list[tuple[str, tuple[float, ...], bool, str]] = []
+    #: Characters of text within each element that declares noise, and at -1 within the page.
+    sizes: Counter[float] = Counter()
     styles: dict[str, list[str]] = {}
-    stack = [_Node("", "", False, False)]
+    stack = [_Node("", "", (), False, ())]
     pending: list[str] = []
 
     def flush() -> None:
         text = " ".join("".join(pending).split())
         if text:
             top = stack[-1]
-            blocks.append((top.path, top.noise, top.main, text))
+            found.append((top.path, top.noise, top.main, text))
+            sizes.update(dict.fromkeys((-1, *top.around), len(text)))
         pending.clear()
 
     at = 0
@@ -100,12 +118,18 @@ def read_blocks(html: str) -> tuple[list[tuple[str, bool, bool, str]], dict[str,
         if tag in VOID:
             continue
         own_heading = tag == "header" and parent.main
-        noise = parent.noise or (tag in NOISE_TAGS and not own_heading) or bool(names and tag not in ("html", "body", *MAIN_TAGS) and NOISE_NAMES.search(names))
+        noise, around = parent.noise, parent.around
+        if tag in MAIN_TAGS:
+            noise = noise if inf in noise else ()
+        elif inf not in noise and (tag in NOISE_TAGS and not own_heading or names and tag not in ("html", "body") and NOISE_NAMES.search(names)):
+            sure = tag in SURE_TAGS and not own_heading or names and SURE_NAMES.search(names)
+            noise, around = (*noise, inf if sure else at), (*around, at)
         main = parent.main or tag in MAIN_TAGS and not noise
         # within the main text, a path ends at its root: paragraphs aren't nodes that pages share
         path = parent.path if parent.main else f"{parent.path}/{tag}{'.' if names else ''}{names}"
-        stack.append(_Node(tag, path, noise, main))
+        stack.append(_Node(tag, path, noise, main, around))
     flush()
+    blocks = [(path, any(element == inf or 2 * sizes[element] <= sizes[-1] for element in noise), main, text) for path, noise, main, text in found]
     return blocks, styles
 
 
