@@ -16,6 +16,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 TOXIC_FROM = 0.5
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row``, stored so that it stays the same: ids can be null or repeated."""
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, without text, or without a clear language."""
     model = language.fit(docs, "doc_id", "text", "lang")
@@ -32,15 +39,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows that share an id count as one document."""
-    groups = near_duplicates.find_groups(docs, "doc_id", "text", shingle=3, most_bits=2)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group, one without an id only if no other has one."""
+    rows = numbered(spark, docs)
+    groups = near_duplicates.find_groups(rows, "_row", "text", shingle=3, most_bits=2).select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold the words of a benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, "doc_id", "text", read_table(spark, data_dir, "benchmark"), "item_id", "text")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(spark, docs)
+    leaks = benchmark_leaks.find_leaks(rows, "_row", "text", read_table(spark, data_dir, "benchmark"), "item_id", "text")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
