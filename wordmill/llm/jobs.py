@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wordmill.llm import (
     benchmark_leaks,
+    exact_copies,
+    filter_audit,
     html_text,
     language,
     licences,
@@ -94,3 +96,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract(pages, "url", "html").select("page_id", "url", "text", "n_chars")
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove, repeat and get wrong in each language, in every order of applying them."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return filter_audit.audit(docs, "doc_id", "text", "lang", labels, "quality", "toxic")
+
+
+def document_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are copies of which.  They are taken in as two loads, the lower half of the ids first."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    middle = docs.agg((F.min("doc_id") + F.max("doc_id")) / 2).first()[0] or 0
+    early = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    return exact_copies.find_copies([docs.where(early), docs.where(~early)], "doc_id", "text")
