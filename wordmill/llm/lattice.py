@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import sentencepiece
 
 UNKNOWN = -1
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 
 
 @dataclass
