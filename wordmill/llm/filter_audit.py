@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wordmill.llm.lattice import slices
 from wordmill.llm.text_scan import scan
+from wordmill.session import checkpoint_dir
 
 SIGNS = "#$%&*|"
 FILTERS = "ABCDE"
@@ -67,7 +68,8 @@ def audit(df: DataFrame, key: str, text: str, part: str, labels: DataFrame, good
     """
     rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), F.col(text).alias("text"))
     marks = labels.groupBy(F.col(key).alias("key")).agg(*(F.max((F.col(c) == 1).cast("int")).alias(n) for c, n in ((good, "good"), (toxic, "toxic"))))
-    judged = failed_filters(rows, "text").join(marks, "key", "left").fillna(0, ["good", "toxic"])
+    checkpoint_dir(df.sparkSession)
+    judged = failed_filters(rows, "text").checkpoint().join(marks, "key", "left").fillna(0, ["good", "toxic"])
     kind = ["part", "good", "toxic", "failed"]
     same = judged.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct(F.col("key").isNull(), "key", *kind)).alias("first"))
     firsts = same.select("first.*").groupBy(kind).agg(F.count("*").alias("n"))
