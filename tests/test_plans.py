@@ -8,7 +8,7 @@ def _plan(df) -> str:
 
 
 def test_word_count_plan_is_jvm_only_and_pruned(spark, sf001):
-    plan = _plan(corpus.corpus_word_frequencies(spark, sf001))
+    plan = _plan(corpus.word_frequencies(corpus.corpus_lines(spark, sf001)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<value:string>" in plan
     assert "HashAggregate" in plan

@@ -3,9 +3,11 @@
 import math
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from wordmill.plans import corpus, documents, libsvm, messages, people, points, vectors
+from wordmill.plans import corpus, documents, libsvm, messages, people, points, samples, sparse, vectors, wiki
+from wordmill.session import read_table
 
 
 def test_holdout_counts_add_up(spark, sf01):
@@ -76,22 +78,38 @@ def test_text_clustering_laws_and_unseen_text(spark, sf01):
     assert [bucket(t, 20) for t in tokens[0]] == [8, 13, 13]
 
 
-def test_parsers_account_for_every_line(spark, data_root):
-    from wordmill.plans import samples, sparse
-    from wordmill.session import read_table
-
-    for scale in ("sf0.01", "odd"):
-        d = f"{data_root}/{scale}"
-        cases = [
-            ("point_lines", points.point_vectors, points.point_quarantine),
-            ("sparse_lines", sparse.sparse_rows, sparse.sparse_quarantine),
-            ("libsvm_lines", libsvm.libsvm_rows, libsvm.libsvm_quarantine),
-        ]
-        for table, valid, rejected in cases:
-            total = read_table(spark, d, table).count()
-            bad = rejected(spark, d)
-            assert valid(spark, d).count() + bad.count() == total, (scale, table)
-            assert bad.where("reason IS NULL").count() == 0
-        kept = samples.delimited_sample_class_counts(spark, d).agg({"count": "sum"}).first()[0] or 0
-        left_out = samples.delimited_sample_quarantine(spark, d).count()
-        assert kept + left_out == samples.sample_fields(spark, d).count()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "table,job",
+    [("point_lines", points.point_vectors), ("sparse_lines", sparse.sparse_points_dense), ("libsvm_lines", libsvm.libsvm_rows)],
+)
+def test_jobs_set_aside_every_line_they_leave_out(spark, data_root, scratch_dir, scale, table, job):
+    lines = read_table(spark, f"{data_root}/{scale}", table)
+    key = lines.columns[0]
+    valid = job(spark, f"{data_root}/{scale}", out_dir=f"{scratch_dir}/out")
+    aside = spark.read.parquet(f"{scratch_dir}/out").where("rejected")
+    assert aside.where("reason is null").isEmpty() and not aside.isEmpty()
+    assert valid.count() + aside.count() == lines.count()
+    assert aside.select(key, "value").exceptAll(lines.select(key, "value")).isEmpty()
+    assert valid.join(aside, key, "left_semi").isEmpty()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sample_job_writes_label_counts_and_the_lines_left_out(spark, data_root, scratch_dir, scale):
+    d = f"{data_root}/{scale}"
+    scored = samples.delimited_sample_naive_bayes(spark, d, out_dir=f"{scratch_dir}/out")
+    counts = {r["label"]: r["count"] for r in spark.read.parquet(f"{scratch_dir}/out/label_counts").collect()}
+    assert counts == {r["label"]: r["count"] for r in scored.groupBy("label").count().collect()}
+    aside = spark.read.parquet(f"{scratch_dir}/out/lines").where("rejected and reason is not null")
+    assert sum(counts.values()) + aside.count() == samples.sample_fields(spark, d).count()
+
+
+def test_wiki_jobs_set_aside_malformed_records(spark, scratch_dir):
+    # made-up export file with one deliberately broken record and one without an id
+    good, broken, unnamed = "<page><id>1</id></page>", "<page><id>2</page>", "<page><title>x</title></page>"
+    lines = spark.createDataFrame([("a", i, line) for i, line in enumerate((good, broken, unnamed), 1)], "dump_file string, line_no long, line string")
+    lines.write.parquet(f"{scratch_dir}/wiki_dump_lines.parquet")
+    for number, (job, kept) in enumerate([(wiki.wiki_page_fields, 2), (wiki.wiki_page_latest, 2), (wiki.wiki_page_table_upsert, 1)]):
+        assert job(spark, scratch_dir, rejected_dir=f"{scratch_dir}/{number}").count() == kept
+        aside = spark.read.parquet(f"{scratch_dir}/{number}").where("rejected")
+        assert {r["record"] for r in aside.collect()} == ({broken} if kept == 2 else {broken, unnamed})

@@ -23,6 +23,15 @@ def test_written_word_frequencies_read_back_in_order(spark, sf001):
     assert {(r["word"], r["count"]) for r in rows} == {tuple(r) for r in corpus.corpus_word_frequencies(spark, sf001).collect()}
 
 
+def test_written_words_never_hold_a_line_break(spark, scratch_dir):
+    # made-up lines, some holding breaks of their own
+    values = ["a b\nc", "\n", "a\r\nb,1)", "(a,2) x ", "   "]
+    rows = [("f", i, v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "path string, line_no long, value string").write.parquet(f"{scratch_dir}/corpus_lines.parquet")
+    got = {r["word"]: r["count"] for r in corpus.corpus_word_frequencies_text(spark, scratch_dir).collect()}
+    assert got == {"a": 1, "b": 1, "c": 1, "": 2, "a\r": 1, "b,1)": 1, "(a,2)": 1, "x": 1}
+
+
 def test_streamed_word_count_reads_a_table_of_several_files(spark, sf001, scratch_dir):
     spark.read.parquet(f"{sf001}/corpus_lines.parquet").repartition(3).write.parquet(f"{scratch_dir}/corpus_lines.parquet")
     want = {tuple(r) for r in corpus.corpus_word_frequencies(spark, sf001).collect()}

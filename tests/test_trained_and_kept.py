@@ -39,9 +39,10 @@ def test_the_smallest_loss_is_chosen_and_its_model_saved(spark, sf001, scratch_d
 
 def test_two_loads_of_the_page_table_equal_one(spark, sf001, scratch_dir):
     table = wiki.wiki_page_table_upsert(spark, sf001, rejected_dir=f"{scratch_dir}/rejected")
-    once = wiki.latest_pages(wiki.page_fields(wiki.wiki_page_records(spark, sf001)).where("page_id is not null"))
+    once = wiki.latest_pages(wiki.parse_pages(wiki.wiki_page_records(spark, sf001)).valid.where("page_id is not null"))
     assert sorted(map(str, table.drop("run").collect())) == sorted(map(str, once.collect()))
     files = sorted(r[0] for r in spark.read.parquet(f"{sf001}/wiki_dump_lines.parquet").select("dump_file").distinct().collect())
     early = files[: (len(files) + 1) // 2]
     assert table.where((F.col("run") == 1) != F.col("dump_file").isin(early)).count() == 0
-    assert spark.read.parquet(f"{scratch_dir}/rejected").columns == ["dump_file", "ordinal", "record"]
+    aside = spark.read.parquet(f"{scratch_dir}/rejected").where("rejected")
+    assert aside.where("dump_file is null or ordinal is null or record is null or reason is null").isEmpty()

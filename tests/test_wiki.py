@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wordmill.plans.wiki import latest_pages, malformed_records, page_fields
+from wordmill.plans.wiki import latest_pages, parse_pages
 from wordmill.sources.xml_records import page_records, read_xml_records
 
 
@@ -84,13 +84,13 @@ def test_page_records_on_odd_table(spark, data_root):
 def test_fields_latest_and_malformed(spark):
     df = spark.createDataFrame(LINES, "dump_file string, line_no long, line string")
     records = page_records(df)
-    fields = {(r["dump_file"], r["ordinal"]): r for r in page_fields(records).collect()}
+    fields = {(r["dump_file"], r["ordinal"]): r for r in parse_pages(records).valid.collect()}
     first = fields[("a.xml", 1)]
     assert first["title"] == "A & B" and first["page_id"] == 1 and first["text"] == "x y"
     assert first["revised_at"] == dt.datetime(2024, 1, 2, 3, 4, 5)
-    bad = {(r["dump_file"], r["ordinal"]) for r in malformed_records(records).collect()}
+    bad = {(r["dump_file"], r["ordinal"]) for r in parse_pages(records).rejected.collect()}
     assert ("a.xml", 4) in bad
-    latest = {r["page_id"]: r for r in latest_pages(page_fields(records)).collect()}
+    latest = {r["page_id"]: r for r in latest_pages(parse_pages(records).valid).collect()}
     assert latest[1]["dump_file"] == "b.xml" and latest[1]["title"] == "Late"
 
 
@@ -107,16 +107,16 @@ def test_page_table_upsert_is_idempotent_and_keeps_newest(spark, scratch_dir):
 
     table = f"{scratch_dir}/pages"
     old = spark.createDataFrame(LINES[:5], "dump_file string, line_no long, line string")
-    table_df, changed = upsert_page_table(spark, page_fields(page_records(old)), table)
+    table_df, changed = upsert_page_table(spark, parse_pages(page_records(old)).valid, table)
     assert changed and {r["page_id"] for r in table_df.collect()} == {1}
-    again, changed = upsert_page_table(spark, page_fields(page_records(old)), table)
+    again, changed = upsert_page_table(spark, parse_pages(page_records(old)).valid, table)
     assert not changed
     everything = spark.createDataFrame(LINES, "dump_file string, line_no long, line string")
-    table_df, changed = upsert_page_table(spark, page_fields(page_records(everything)), table)
+    table_df, changed = upsert_page_table(spark, parse_pages(page_records(everything)).valid, table)
     rows = {r["page_id"]: r for r in table_df.collect()}
     assert changed and rows[1]["title"] == "Late" and set(rows) == {1, 2, 3}
     stale = spark.createDataFrame(LINES[:5], "dump_file string, line_no long, line string")
-    table_df, changed = upsert_page_table(spark, page_fields(page_records(stale)), table)
+    table_df, changed = upsert_page_table(spark, parse_pages(page_records(stale)).valid, table)
     assert not changed and {r["page_id"]: r["title"] for r in table_df.collect()}[1] == "Late"
 
 

@@ -54,9 +54,13 @@ def corpus_word_frequencies(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def corpus_word_frequencies_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the word counts as text and read the files back: ``position, word, count`` in file order."""
+    """Write the word counts as text and read the files back: ``position, word, count`` in file order.
+
+    A value that holds line breaks counts as several lines, as a word with a break in it could not be read back.
+    """
     out_dir = out_dir or scratch_path(spark, "word-frequencies-text")
-    write_pairs_text(word_frequencies(corpus_lines(spark, data_dir)), out_dir)
+    lines = corpus_lines(spark, data_dir).select(F.explode(F.split("value", "\n", -1)).alias("value"))
+    write_pairs_text(word_frequencies(lines), out_dir)
     lines = spark.read.option("lineSep", "\n").text(out_dir)
     placed = lines.select(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
     numbered = sequence_number(placed, ["file", "at"], out_col="position")

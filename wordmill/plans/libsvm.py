@@ -8,27 +8,26 @@ from pyspark.sql import functions as F
 from wordmill.functions.vectors import sparse_vector
 from wordmill.ml.naive_bayes import fit_multinomial, predict_multinomial
 from wordmill.operators.splits import hash_uniform
-from wordmill.session import read_table
+from wordmill.session import read_table, scratch_path
 from wordmill.sources.libsvm import parse_libsvm, with_common_size
 
 
-def libsvm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid LIBSVM lines: ``line_id, label, size, indices (0-based), values``."""
-    parsed = parse_libsvm(read_table(spark, data_dir, "libsvm_lines"))
-    return with_common_size(parsed.valid).select("line_id", "label", "size", "indices", "values")
-
+def libsvm_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid LIBSVM lines: ``line_id, label, size, indices (0-based), values``.
 
-def libsvm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid LIBSVM lines with the reason."""
-    return parse_libsvm(read_table(spark, data_dir, "libsvm_lines")).rejected
+    All lines are parsed once into the new folder ``out_dir``, invalid ones with ``line_id, value, reason``.
+    """
+    parsed = parse_libsvm(read_table(spark, data_dir, "libsvm_lines")).stored(out_dir or scratch_path(spark, "libsvm"))
+    return with_common_size(parsed.valid).select("line_id", "label", "size", "indices", "values")
 
 
 def libsvm_multinomial_nb_holdout(
-    spark: SparkSession, data_dir: str, seed: int = 7, train_weight: float = 0.6
+    spark: SparkSession, data_dir: str, seed: int = 7, train_weight: float = 0.6, out_dir: str | None = None
 ) -> DataFrame:
     """``n_train, n_test, accuracy`` of multinomial naive Bayes (smoothing 1) on a seeded
-    60/40 split of the valid, non-negative LIBSVM rows."""
+    60/40 split of the valid, non-negative LIBSVM rows; all lines are parsed once into ``out_dir``."""
     parsed = parse_libsvm(read_table(spark, data_dir, "libsvm_lines"), non_negative=True)
+    parsed = parsed.stored(out_dir or scratch_path(spark, "libsvm"))
     rows = with_common_size(parsed.valid)
     # Parsed once and checkpointed for the fit, the scoring and the counts.
     vectors = rows.select(

@@ -41,21 +41,20 @@ WHERE list_bool_and(list_transform(f, lambda x: isfinite(x::DOUBLE)))
 """
 
 
-def parsed_points(spark: SparkSession, data_dir: str) -> Parsed:
-    return parse_points(read_table(spark, data_dir, "point_lines"))
+def parsed_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Parsed:
+    """All point lines, parsed once and stored in the new folder ``out_dir``.
 
-
-def point_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid points as ``point_id, features array<double>``."""
-    return parsed_points(spark, data_dir).valid
+    Lines that are not exactly three finite numbers are set aside there with ``point_id, value, reason``.
+    """
+    return parse_points(read_table(spark, data_dir, "point_lines")).stored(out_dir or scratch_path(spark, "points"))
 
 
-POINT_VECTORS_SQL = POINTS_SQL
+def point_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid points as ``point_id, features array<double>``; ``out_dir`` also gets the invalid lines."""
+    return parsed_points(spark, data_dir, out_dir).valid
 
 
-def point_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that are not exactly three finite numbers: ``point_id, value, reason``."""
-    return parsed_points(spark, data_dir).rejected
+POINT_VECTORS_SQL = POINTS_SQL
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,12 +140,12 @@ def points_kmeans_k_sweep(
 ) -> DataFrame:
     """For each k: centres, cluster sizes and total cost, to choose k by the elbow.
 
-    The points are parsed once and checkpointed (not cached, so MLlib keeps its own faster
+    The points are parsed once and stored (not cached, so MLlib keeps its own faster
     cache of the vectors).  The fits are independent, so up to ``parallelism`` of them run
     as concurrent Spark jobs, as ``CrossValidator`` does; each adds one aggregation whose
     result has k rows, and the report is assembled from those small results.
     """
-    points = _vectors(spark, data_dir).checkpoint()
+    points = _vectors(spark, data_dir)
 
     def one(k: int) -> list[tuple]:
         centres = fit_centres(points, "features", k, max_iter=20, seed=seed)
@@ -169,7 +168,7 @@ def points_kmeans_k_sweep(
 
 
 def _fit_two(spark: SparkSession, data_dir: str, seed: int):
-    points = _vectors(spark, data_dir).checkpoint()
+    points = _vectors(spark, data_dir)
     centres = fit_centres(points, "features", 2, max_iter=20, seed=seed)
     return points, NearestCentreModel(centres=centres)
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wordmill.functions.vectors import dense_vector
 from wordmill.ml.naive_bayes import BernoulliNaiveBayes, fit_multinomial, predict_multinomial
 from wordmill.operators.counting import value_counts
-from wordmill.session import read_table
+from wordmill.session import read_table, scratch_path
 from wordmill.sources.delimited import delimited_fields, typed_sample
-from wordmill.sources.parsed import evaluate_once, first_failure
+from wordmill.sources.parsed import Parsed, first_failure, split_by_reason
 
 FEATURES = ["_c1", "_c2", "_c3"]
 
@@ -78,31 +78,27 @@ def sample_multinomial_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_multinomial(model, labels, vectors).select("line_id", "label", "prediction")
 
 
-def _bernoulli_split(spark: SparkSession, data_dir: str):
+def _bernoulli_rows(spark: SparkSession, data_dir: str) -> Parsed:
+    """The typed lines, with a reason for those that can't take part in the Bernoulli fit."""
     typed = sample_typed_rows(spark, data_dir)
     reason = first_failure(
         (F.col("_c0").isNotNull(), "label is missing or not a number"),
         (F.col("_c1").isNotNull() & F.col("_c2").isNotNull() & F.col("_c3").isNotNull(), "feature is missing or not an int"),
         ((F.col("_c0") >= 0) & (F.col("_c0") == F.floor("_c0")), "label is not a class number"),
     )
-    return evaluate_once(typed.withColumn("reason", reason))
+    return split_by_reason(typed, reason, [F.col(c) for c in typed.columns], typed.columns)
 
 
-def delimited_sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines left out of the Bernoulli fit: ``line_id, _c0.._c3, reason``."""
-    return _bernoulli_split(spark, data_dir).where(F.col("reason").isNotNull())
-
-
-def delimited_sample_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept rows per label, the side output of the Bernoulli job: ``label, count``."""
-    kept = _bernoulli_split(spark, data_dir).where(F.col("reason").isNull())
-    return value_counts(kept, "_c0", alias="label").orderBy("label")
-
-
-def delimited_sample_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def delimited_sample_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bernoulli naive Bayes on the three counts (present when non-zero), scoring every
-    kept line: ``line_id, label, raw, prediction``."""
-    kept = _bernoulli_split(spark, data_dir).where(F.col("reason").isNull())
+    kept line: ``line_id, label, raw, prediction``.
+
+    The new folder ``out_dir`` gets two side outputs: ``lines`` with the typed lines, those left out with their
+    reason, and ``label_counts`` with the kept lines of each label (``label, count``).
+    """
+    out_dir = out_dir or scratch_path(spark, "sample")
+    kept = _bernoulli_rows(spark, data_dir).stored(f"{out_dir}/lines").valid
+    value_counts(kept, "_c0", alias="label").write.parquet(f"{out_dir}/label_counts")
     vectors = kept.select(
         "line_id",
         F.col("_c0").alias("label"),

@@ -15,33 +15,27 @@ from wordmill.ml.kmeans import NearestCentreModel, fit_centres
 from wordmill.ml.naive_bayes import BernoulliNaiveBayes
 from wordmill.session import read_table, scratch_path
 from wordmill.sources.labeled_points import parse_labeled_points, read_labeled_points, write_labeled_points
-from wordmill.sources.parsed import Parsed
 
 
-def parsed_sparse(spark: SparkSession, data_dir: str) -> Parsed:
-    return parse_labeled_points(read_table(spark, data_dir, "sparse_lines"))
+def sparse_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid lines: ``line_id, label, size, indices, values``.
 
-
-def sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines: ``line_id, label, size, indices, values``."""
-    return parsed_sparse(spark, data_dir).valid
-
-
-def sparse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid lines with the reason: ``line_id, value, reason``."""
-    return parsed_sparse(spark, data_dir).rejected
+    All lines are parsed once into the new folder ``out_dir``, invalid ones with ``line_id, value, reason``.
+    """
+    parsed = parse_labeled_points(read_table(spark, data_dir, "sparse_lines"))
+    return parsed.stored(out_dir or scratch_path(spark, "sparse-lines")).valid
 
 
-def sparse_points_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid line as a full-width ``dense array<double>``, zeros where absent."""
-    rows = sparse_rows(spark, data_dir)
+def sparse_points_dense(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each valid line as a full-width ``dense array<double>``, zeros where absent; ``out_dir`` as in sparse_rows."""
+    rows = sparse_rows(spark, data_dir, out_dir)
     dense = vector_to_array(sparse_vector(F.col("size"), F.col("indices"), F.col("values")))
     return rows.select("line_id", "label", dense.alias("dense"))
 
 
-def sparse_feature_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def sparse_feature_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per valid line and present (non-zero) feature: ``line_id, label, feature, value``."""
-    rows = sparse_rows(spark, data_dir)
+    rows = sparse_rows(spark, data_dir, out_dir)
     entries = rows.select(
         "line_id", "label", F.explode(F.arrays_zip("indices", "values")).alias("e")
     )

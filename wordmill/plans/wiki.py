@@ -3,6 +3,8 @@ article word frequencies of XML export files."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from wordmill.operators.counting import word_count
 from wordmill.operators.indexing import sequence_number
 from wordmill.operators.versioned import merge_snapshot
 from wordmill.session import read_table, scratch_path
-from wordmill.sources.parsed import evaluate_once
+from wordmill.sources.parsed import Parsed, evaluate_once, first_failure, split_by_reason
 from wordmill.sources.xml_records import page_records
 
 # Fields read from a <page> record; unknown elements are ignored by the XML reader.
@@ -27,36 +29,45 @@ def wiki_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_records(read_table(spark, data_dir, "wiki_dump_lines"))
 
 
-def page_fields(records: DataFrame) -> DataFrame:
-    """Typed fields of well-formed page records."""
-    parsed = evaluate_once(
-        records.select("dump_file", "ordinal", F.from_xml("record", PAGE_SCHEMA, XML_OPTIONS).alias("p"))
-    )
-    ok = parsed.where(F.col("p._corrupt_record").isNull() & F.col("p").isNotNull())
-    return ok.select(
-        "dump_file",
-        "ordinal",
-        F.col("p.id").alias("page_id"),
-        F.col("p.title").alias("title"),
-        F.try_to_timestamp(F.col("p.revision.timestamp")).alias("revised_at"),
-        F.coalesce(F.col("p.revision.text"), F.lit("")).alias("text"),
+def parse_pages(records: DataFrame, need_id: bool = False) -> Parsed:
+    """Typed fields of page records; those that are not well-formed XML are rejected.
+
+    With ``need_id``, so are records without a page id.  Rejected rows are ``dump_file, ordinal, record, reason``.
+    """
+    page, text = F.from_xml("record", PAGE_SCHEMA, XML_OPTIONS), F.coalesce(F.col("p.revision.text"), F.lit(""))
+    staged = evaluate_once(records.select("dump_file", "ordinal", "record", page.alias("p")))
+    checks = [(F.col("p._corrupt_record").isNull() & F.col("p").isNotNull(), "not well-formed XML")]
+    if need_id:
+        checks.append((F.col("p.id").isNotNull(), "no numeric page id"))
+    return split_by_reason(
+        staged,
+        first_failure(*checks),
+        [
+            F.col("dump_file"),
+            F.col("ordinal"),
+            F.col("p.id").alias("page_id"),
+            F.col("p.title").alias("title"),
+            F.try_to_timestamp(F.col("p.revision.timestamp")).alias("revised_at"),
+            F.length(text).cast("int").alias("text_chars"),
+            text.alias("text"),
+        ],
+        ["dump_file", "ordinal", "record"],
     )
 
 
-def malformed_records(records: DataFrame) -> DataFrame:
-    """Records that are not well-formed XML, set aside: ``dump_file, ordinal, record``."""
-    parsed = evaluate_once(
-        records.select("dump_file", "ordinal", "record", F.from_xml("record", PAGE_SCHEMA, XML_OPTIONS).alias("p"))
-    )
-    return parsed.where(F.col("p._corrupt_record").isNotNull() | F.col("p").isNull()).drop("p")
+def stored_pages(records: DataFrame, rejected_dir: str | None, need_id: bool = False) -> DataFrame:
+    """Page fields without the text, parsed once into a new folder that also gets the rejected records."""
+    parsed = parse_pages(records, need_id)
+    parsed = replace(parsed, valid_columns=[c for c in parsed.valid_columns if c != "text"])
+    return parsed.stored(rejected_dir or scratch_path(records.sparkSession, "pages")).valid
 
 
-def wiki_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``dump_file, ordinal, page_id, title, revised_at, text_chars`` of each record."""
-    fields = page_fields(wiki_page_records(spark, data_dir))
-    return fields.select(
-        "dump_file", "ordinal", "page_id", "title", "revised_at", F.length("text").cast("int").alias("text_chars")
-    )
+def wiki_page_fields(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """``dump_file, ordinal, page_id, title, revised_at, text_chars`` of each record.
+
+    Records that are not well-formed XML are set aside in the new folder ``rejected_dir``.
+    """
+    return stored_pages(wiki_page_records(spark, data_dir), rejected_dir)
 
 
 def latest_pages(fields: DataFrame) -> DataFrame:
@@ -72,19 +83,22 @@ def latest_pages(fields: DataFrame) -> DataFrame:
     return best.select("page_id", "b.title", "b.revised_at", "b.dump_file", "b.ordinal")
 
 
-def wiki_page_latest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def wiki_page_latest(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, rejected_dir: str | None = None
+) -> DataFrame:
     """The current row of every page id: ``page_id, title, revised_at, dump_file, ordinal``.
 
     The rows are upserted into the page table at ``table_dir``, or a new one beneath the checkpoint folder.
+    Records that are not well-formed XML are set aside in the new folder ``rejected_dir``.
     """
-    fields = page_fields(wiki_page_records(spark, data_dir))
+    fields = stored_pages(wiki_page_records(spark, data_dir), rejected_dir)
     table, _ = upsert_page_table(spark, fields, table_dir or scratch_path(spark, "page-table"))
     return table
 
 
 def wiki_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space-rule word counts over the lines of every page's decoded article text."""
-    fields = page_fields(wiki_page_records(spark, data_dir))
+    fields = parse_pages(wiki_page_records(spark, data_dir)).valid
     lines = fields.select(F.explode(F.split("text", "\n", -1)).alias("value"))
     words = lines.select(F.explode(space_tokens("value")).alias("word"))
     return word_count(words).orderBy(F.desc("count"), F.asc("word"))
@@ -114,13 +128,11 @@ def wiki_page_table_upsert(
     """Load the first half of the export files into a page table, then all of them; only newer revisions replace rows.
 
     Returns the table: ``page_id, title, revised_at, dump_file, ordinal, run``.  It is kept at ``table_dir``, and
-    records that are not well-formed XML at ``rejected_dir``; both default to fresh folders beneath the
-    checkpoint folder.  Records without a page id are left out.
+    records that are not well-formed XML, or have no page id, at ``rejected_dir``; both default to fresh folders
+    beneath the checkpoint folder.
     """
     table_dir = table_dir or scratch_path(spark, "page-table")
-    records = wiki_page_records(spark, data_dir).checkpoint()
-    malformed_records(records).write.parquet(rejected_dir or scratch_path(spark, "rejected-pages"))
-    fields = page_fields(records).drop("text").where(F.col("page_id").isNotNull())
+    fields = stored_pages(wiki_page_records(spark, data_dir), rejected_dir, need_id=True).drop("text_chars")
     files = sequence_number(read_table(spark, data_dir, "wiki_dump_lines").select("dump_file").distinct(), ["dump_file"], out_col="place")
     early = files.where(F.col("place") < (files.count() + 1) // 2).select("dump_file")
     for run, rows in enumerate((fields.join(early, "dump_file", "left_semi"), fields), 1):

@@ -83,7 +83,7 @@ def parse_labeled_points(lines: DataFrame, id_col: str = "line_id", value_col: s
             F.transform(idx, lambda i: i.cast("int")).alias("indices"),
             F.col("__vals").alias("values"),
         ],
-        [F.col(id_col), v],
+        [id_col, value_col],
     )
 
 

@@ -60,7 +60,7 @@ def parse_libsvm(
             F.transform(i, lambda k: (k - 1).cast("int")).alias("indices"),
             F.col("__vals").alias("values"),
         ],
-        [F.col(id_col), F.col(value_col)],
+        [id_col, value_col],
     )
 
 

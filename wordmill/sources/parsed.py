@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,30 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Parsed:
-    valid: DataFrame
-    rejected: DataFrame
+    """The rows of a parse; ``reason`` is null for valid rows and says why others are rejected."""
+
+    rows: DataFrame
+    valid_columns: list[str]
+    rejected_columns: list[str]
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.rows.where(F.col("reason").isNull()).select(*self.valid_columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.rows.where(F.col("reason").isNotNull()).select(*self.rejected_columns, "reason")
+
+    def stored(self, path: str) -> Parsed:
+        """Parse once into the new folder ``path``, valid and rejected rows apart, and go on from there.
+
+        Columns that only rejected rows need, such as the raw line, are stored for those alone.
+        """
+        rejected = F.col("reason").isNotNull()
+        only = [F.when(rejected, F.col(c)).alias(c) for c in self.rejected_columns if c not in self.valid_columns]
+        rows = self.rows.select(*self.valid_columns, *only, "reason", rejected.alias("rejected"))
+        rows.write.partitionBy("rejected").parquet(path)
+        return replace(self, rows=rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:
@@ -24,16 +46,15 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-def split_by_reason(df: DataFrame, reason: Column, valid_cols: list, rejected_cols: list) -> Parsed:
+def split_by_reason(df: DataFrame, reason: Column, valid_cols: list[Column], rejected_cols: list[str]) -> Parsed:
     """Split ``df`` on a reason expression that is null for valid rows.
 
     The parse and the reason are evaluated once per row; both sides filter the result.
     """
     tagged = evaluate_once(df.withColumn("reason", reason))
-    return Parsed(
-        valid=tagged.where(F.col("reason").isNull()).select(*valid_cols),
-        rejected=tagged.where(F.col("reason").isNotNull()).select(*rejected_cols, "reason"),
-    )
+    valid_names = tagged.select(*valid_cols).columns
+    rows = tagged.select(*valid_cols, *(c for c in rejected_cols if c not in valid_names), "reason")
+    return Parsed(rows, valid_names, rejected_cols)
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:

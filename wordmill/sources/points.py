@@ -32,5 +32,5 @@ def parse_points(lines: DataFrame, id_col: str = "point_id", value_col: str = "v
         staged,
         reason,
         [F.col(id_col), F.col("__n").alias("features")],
-        [F.col(id_col), F.col(value_col)],
+        [id_col, value_col],
     )
