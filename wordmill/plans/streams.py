@@ -12,6 +12,7 @@ from wordmill.plans.messages import MESSAGE_TEXT_FEATURES_SQL
 from wordmill.plans.wiki import WIKI_PAGE_RECORDS_SQL
 from wordmill.session import scratch_path
 from wordmill.streaming.message_features import run_message_features
+from wordmill.streaming.recent_words import run_recent_words
 from wordmill.streaming.wiki_records import run_wiki_records
 from wordmill.streaming.word_count import run_word_count
 
@@ -44,6 +45,22 @@ def streaming_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_message_features(spark, _table(data_dir, "messages"), checkpoint, output)
 
 
+def streaming_recent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over the last seven days of ``messages`` read as a stream: ``word, count``."""
+    checkpoint, output = _paths(spark, "stream-recent-words")
+    return run_recent_words(spark, _table(data_dir, "messages"), checkpoint, output)
+
+
+# Words of the distinct messages received at most seven days before the latest one.
+STREAMING_RECENT_WORDS_SQL = """
+SELECT word, count(*)::BIGINT AS count FROM (
+  SELECT unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word FROM (
+    SELECT DISTINCT msg_id, received_at, text FROM messages
+    WHERE received_at >= (SELECT max(received_at) FROM messages) - INTERVAL 168 HOUR
+  )
+) GROUP BY word
+"""
+
 # The streamed features equal the batch features of the first copy of every message.
 STREAMING_MESSAGE_FEATURES_SQL = MESSAGE_TEXT_FEATURES_SQL
 

@@ -1,8 +1,8 @@
 """Hashed text features of messages as they are ingested, ignoring redelivered copies.
 
-Seen ``msg_id`` values are streaming state (``dropDuplicates``), kept across batches and
-restarts in the checkpoint.  Features are computed per row, so the stream needs no
-aggregation state and appends to a Parquet table through the exactly-once file sink.
+The copy with the earliest ``ingested_at`` stands for a message, even if it arrives after others, so the best copy
+of each message so far is streaming state, kept across batches and restarts in the checkpoint.  Each batch appends the
+features of the messages it touched; the latest batch of a message counts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import word_tokens
 from wordmill.ml.hashing import add_hashed_counts
-from wordmill.streaming.common import parquet_stream, run_available, use_rocksdb_state
+from wordmill.streaming.common import log_writer, parquet_stream, read_log, run_available, use_rocksdb_state
 
 MESSAGES_SCHEMA = (
     "msg_id long, mailbox string, received_at timestamp, ingested_at timestamp, "
@@ -20,12 +20,9 @@ MESSAGES_SCHEMA = (
 )
 
 
-def feature_rows(messages: DataFrame, num_buckets: int = 20) -> DataFrame:
-    """``msg_id, bucket, count`` for every non-empty bucket of each row's text."""
-    tokens = messages.where(F.col("text").isNotNull()).select("msg_id", word_tokens("text").alias("tokens"))
-    counted = add_hashed_counts(tokens, "tokens", num_buckets)
-    entries = counted.select("msg_id", F.explode(F.arrays_zip("__wm_idx", "__wm_cnt")).alias("e"))
-    return entries.select("msg_id", F.col("e.__wm_idx").cast("int").alias("bucket"), F.col("e.__wm_cnt").alias("count"))
+def latest_features(updates: DataFrame) -> DataFrame:
+    latest = updates.groupBy("msg_id").agg(F.max_by(F.struct("features", "batch"), "batch").alias("last"))
+    return latest.select("msg_id", "last.*")
 
 
 def start_message_features(
@@ -36,24 +33,30 @@ def start_message_features(
     max_files: int | None = None,
     available_now: bool = True,
     num_buckets: int = 20,
+    compact_every: int = 20,
 ):
     use_rocksdb_state(spark)
     stream = parquet_stream(spark, source_dir, MESSAGES_SCHEMA, max_files)
-    firsts = stream.dropDuplicates(["msg_id"])
+    firsts = stream.groupBy("msg_id").agg(F.min(F.struct("ingested_at", "mailbox", "text")).alias("first"))
+
+    def features(changed: DataFrame) -> DataFrame:
+        tokens = changed.select("msg_id", word_tokens(F.coalesce("first.text", F.lit(""))).alias("tokens"))
+        counted = add_hashed_counts(tokens, "tokens", num_buckets)
+        pairs = F.arrays_zip(F.col("__wm_idx").cast("array<int>").alias("bucket"), F.col("__wm_cnt").alias("count"))
+        return counted.select("msg_id", pairs.alias("features"))
+
     writer = (
-        feature_rows(firsts, num_buckets)
-        .writeStream.format("parquet")
-        .outputMode("append")
+        firsts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
+        .foreachBatch(log_writer(output_dir, features, latest_features, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def feature_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The committed feature rows (the file sink's log hides uncommitted files)."""
-    return spark.read.parquet(output_dir)
+    """``msg_id, bucket, count`` for every non-empty bucket of each message seen so far."""
+    return read_log(spark, output_dir, latest_features).select("msg_id", F.inline("features"))
 
 
 def run_message_features(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str, **kw) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The count per word is streaming state (kept in the checkpoint folder), and every
 micro-batch writes the words whose totals changed, tagged with the batch id.  The current
-table is, per word, the row of the latest batch: :func:`current_counts`.
+table is, per word, the row of the latest batch: :func:`current_counts`.  The updates are merged
+from time to time, so reading the table doesn't slow down as batches add up.
 """
 
 from __future__ import annotations
@@ -11,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import space_tokens
-from wordmill.streaming.common import batch_writer, parquet_stream, run_available, use_rocksdb_state
+from wordmill.streaming.common import log_writer, parquet_stream, read_log, run_available, use_rocksdb_state
 
 LINES_SCHEMA = "path string, line_no long, value string"
 
 
+def latest_counts(updates: DataFrame) -> DataFrame:
+    latest = updates.groupBy("word").agg(F.max(F.struct("batch", "count")).alias("last"))
+    return latest.select("word", "last.count", "last.batch")
+
+
 def start_word_count(
     spark: SparkSession,
     source_dir: str,
@@ -23,6 +29,7 @@ def start_word_count(
     output_dir: str,
     max_files: int | None = None,
     available_now: bool = True,
+    compact_every: int = 20,
 ):
     """Start the streaming word count; returns the running query."""
     use_rocksdb_state(spark)
@@ -31,7 +38,7 @@ def start_word_count(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(output_dir, lambda b: b.select("word", F.col("count").cast("long"))))
+        .foreachBatch(log_writer(output_dir, lambda b: b.select("word", F.col("count").cast("long")), latest_counts, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -39,9 +46,7 @@ def start_word_count(
 
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current count of every word: the value written by the latest batch."""
-    updates = spark.read.parquet(output_dir)
-    latest = updates.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
-    return latest.select("word", F.col("count").cast("long"))
+    return read_log(spark, output_dir, latest_counts).select("word", "count")
 
 
 def run_word_count(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str, **kw) -> DataFrame:
