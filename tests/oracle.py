@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "corpus_lines", "wiki_dump_lines", "messages", "point_lines", "sparse_lines", "libsvm_lines",
-    "people", "phrases", "phrases2", "sample_lines", "vector_rows", "documents", "embeddings",
+    "people", "phrases", "phrases2", "sample_lines", "vector_rows", "documents", "embeddings", "benchmark",
 ]
 
 

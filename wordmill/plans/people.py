@@ -12,6 +12,7 @@ from wordmill.ml.indexer import SimpleIndexer
 from wordmill.ml.naive_bayes import BernoulliNaiveBayes
 from wordmill.operators.counting import value_counts
 from wordmill.operators.splits import hash_uniform
+from wordmill.operators.similar_strings import similar_pairs
 from wordmill.session import read_table
 
 
@@ -110,3 +111,16 @@ SELECT person_id, label, raw_0, raw_1, CASE WHEN raw_1 > raw_0 THEN 1.0 ELSE 0.0
 
 PEOPLE_GENDER_NAIVE_BAYES_SQL = _gender_nb_sql("weight <> 0")
 PEOPLE_GENDER_NB_THRESHOLD_SQL = _gender_nb_sql("weight > 69.5")
+
+
+def similar_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name_a, name_b, distance`` of different names that differ by one or two typing errors."""
+    pairs = similar_pairs(read_table(spark, data_dir, "people"), "name", most_edits=2)
+    return pairs.select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), F.col("distance").cast("int").alias("distance"))
+
+
+SIMILAR_PERSON_NAMES_SQL = """
+WITH n AS (SELECT DISTINCT name FROM people WHERE name IS NOT NULL)
+SELECT a.name AS name_a, b.name AS name_b, levenshtein(a.name, b.name)::INTEGER AS distance
+FROM n a JOIN n b ON a.name < b.name AND levenshtein(a.name, b.name) <= 2
+"""

@@ -8,8 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import space_tokens
-from wordmill.operators.counting import word_count
+from wordmill.functions.text import space_tokens, word_tokens
+from wordmill.operators.counting import top_k_per_group, word_count
 from wordmill.operators.indexing import sequence_number
 from wordmill.operators.versioned import merge_snapshot
 from wordmill.session import read_table, scratch_path
@@ -104,6 +104,25 @@ def wiki_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count(words).orderBy(F.desc("count"), F.asc("word"))
 
 
+def wiki_page_keywords(spark: SparkSession, data_dir: str, k: int = 5, rejected_dir: str | None = None) -> DataFrame:
+    """``page_id, rank, word, weight``: the ``k`` words that set the current text of a page apart from all others.
+
+    A word weighs its occurrences in the page times the log of how rare pages with it are.  Records that are not
+    well-formed XML, or have no page id, are set aside in the new folder ``rejected_dir``.
+    """
+    parsed = parse_pages(wiki_page_records(spark, data_dir), need_id=True).stored(rejected_dir or scratch_path(spark, "pages"))
+    order = F.struct("revised_at", "dump_file", "ordinal")
+    current = parsed.valid.groupBy("page_id").agg(F.max_by("text", order).alias("text"))
+    words = current.select("page_id", F.explode(word_tokens("text")).alias("word"))
+    counts = words.groupBy("page_id", "word").agg(F.count(F.lit(1)).alias("f")).checkpoint()
+    pages = parsed.valid.agg(F.count_distinct("page_id")).first()[0]
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    weight = F.round(F.col("f") * F.log(F.lit(pages + 1.0) / (F.col("df") + 1)), 6)
+    weighed = counts.join(held, "word").select("page_id", "word", weight.alias("weight"))
+    ranked = top_k_per_group(weighed, ["page_id"], [F.desc("weight"), F.asc("word")], k, shard_col="word")
+    return ranked.select("page_id", F.col("rank").cast("int"), "word", "weight")
+
+
 def upsert_page_table(spark: SparkSession, fields: DataFrame, table_dir: str) -> tuple[DataFrame, bool]:
     """Upsert the newest revision of each page into the page table at ``table_dir``.
 
