@@ -144,7 +144,7 @@ def test_words_are_counted_in_blocks_as_in_whole_texts(spark, monkeypatch):
     whole = {tuple(r) for r in spelling.word_counts(df, "text", 5, 2).collect()}
     assert whole == {("größe", 10), ("grÖsse", 5), ("abcdef", 5), ("ÀÉabcd", 5)}
     monkeypatch.setattr(spelling, "BLOCK_CHARS", 7)
-    assert sorted(spelling._words(text, 5)) == sorted(w for w in re.findall(r"[A-Za-zÀ-ÿ]+", text.translate(spelling.LOWER)) if len(w) >= 5)
+    assert sorted(spelling._words(text, 5)) == sorted(w for w in re.findall(r"[A-Za-zÀ-ÿ]+", text) if len(w) >= 5)
 
 
 def test_document_jobs_cover_every_document(spark, sf001):

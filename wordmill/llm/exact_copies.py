@@ -8,7 +8,6 @@ so a text that makes up much of a load is screened once.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm import fuse_filter
+from wordmill.llm.buckets import default_buckets, write_buckets
 from wordmill.session import scratch_path
 
 MARKS = "load int, bucket int, filter binary, digest binary, code long"
@@ -37,7 +37,7 @@ class TextStore:
 
     def __init__(self, spark: SparkSession, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or default_buckets(spark)
         self.folder = scratch_path(spark, "texts")
         self.tables: list[str] = []
         self.known: list[DataFrame] = []
@@ -47,14 +47,12 @@ class TextStore:
 
         A null key counts as the greatest.
         """
-        load, name = len(self.tables), f"texts_{uuid.uuid4().hex}"
+        load = len(self.tables)
         rows = df.select(F.col(key).alias("key"), one_space(F.col(text)).alias("text"))
         rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
         first = F.min(F.struct(F.col("key").isNull(), "key", "text")).alias("first")
         texts = rows.groupBy("digest").agg(F.count("*").alias("copies"), first).select("digest", "copies", "first.key", "first.text")
-        writer = texts.write.format("parquet").bucketBy(self.buckets, "digest").sortBy("digest")
-        writer.option("path", f"{self.folder}/{load}/texts").saveAsTable(name)
-        self.tables.append(name)
+        self.tables.append(write_buckets(texts, "digest", f"{self.folder}/{load}/texts", self.buckets))
         self._codes(load).repartition(self.buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
             _filters, "load int, bucket int, filter binary"
         ).write.parquet(f"{self.folder}/{load}/filters")

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.session import checkpoint_dir
+from wordmill.llm.buckets import write_buckets
+from wordmill.session import checkpoint_dir, scratch_path
 
 RUNS = re.compile(r"[A-Za-zÀ-ÿ]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -47,18 +48,19 @@ def word_counts(df: DataFrame, text: str, least_letters: int = 6, least_count: i
 
 
 def _words(text: str, least_letters: int) -> Iterator[str]:
-    """Lower-cased words of a text, found in blocks that end where a word ends."""
+    """Words of a text, found in blocks that end where a word ends."""
     start = 0
     while start < len(text):
         stop = start + BLOCK_CHARS
         if rest := RUNS.match(text, stop):
             stop = rest.end()
-        yield from (w for w in RUNS.findall(text[start:stop].translate(LOWER)) if len(w) >= least_letters)
+        yield from (w for w in RUNS.findall(text, start, stop) if len(w) >= least_letters)
         start = stop
 
 
 def _counted(found: Counter[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+    words = [word.translate(LOWER) for word in found]
+    return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -89,8 +91,10 @@ def _trie_pairs(words: DataFrame) -> DataFrame:
     depth = F.explode(F.sequence(F.greatest(F.floor((F.char_length("path") - 3) / 2).cast("int"), F.lit(0)) + 1, F.char_length("path") - 1))
     places = paths.select("path", depth.alias("depth"))
     node = F.expr("substring(path, 1, depth)")
-    edges = places.groupBy(node.alias("node"), _letter(F.col("path"), F.col("depth")).alias("letter"))
-    edges = edges.agg(F.concat_ws("", F.collect_set(_letter(F.col("path"), F.col("depth") + 1))).alias("following")).checkpoint()
+    edges = places.select("path", "depth", node.alias("node")).repartition("node").groupBy("node", _letter(F.col("path"), F.col("depth")).alias("letter"))
+    edges = edges.agg(F.concat_ws("", F.collect_set(_letter(F.col("path"), F.col("depth") + 1))).alias("following"))
+    # every level joins with the edges, so they stay in buckets by node
+    edges = words.sparkSession.table(write_buckets(edges, "node", scratch_path(words.sparkSession, "trie")))
 
     states = paths.select("path", (F.col("kept") + 1).alias("position"), F.expr("substring(path, 1, kept + 1)").alias("node"), F.lit(0).alias("edits"))
     found = []
