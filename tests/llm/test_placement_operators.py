@@ -42,7 +42,7 @@ def test_neighbours_reach_brute_force_and_ties_go_to_smaller_ids(spark):
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
     rows += [(2000, None), (2001, [0.0] * 24), (2002, [float("nan")] * 24), (2003, [None] * 24), (2004, [1.0, 2.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = neighbours.search(df, "vec_id", "embedding", F.col("vec_id") % 50 == 0, k=10, block_rows=400).collect()
+    found = neighbours.search(df, "vec_id", "embedding", F.col("vec_id") % 50 == 0, k=10, leaf_rows=100).collect()
     got = {}
     for r in found:
         got.setdefault(r.query_id, {})[r.rank] = (r.score, r.vec_id)
