@@ -127,18 +127,22 @@ def find_notices(df: DataFrame, key: str, text: str, templates: DataFrame, least
     # each word with what follows it up to the next, so that passages can be given as they stand in the text
     docs = _computed(docs, "key", "text", "templates", F.regexp_extract_all("text", F.lit(WORD + GAP), F.lit(0)).alias("words"))
     plain = F.transform("words", lambda word: F.lower(F.regexp_extract(word, WORD, 0)))
-    docs = _computed(docs, "*", _bigrams(plain).alias("bigrams"), _lines().alias("lines"))
-    found = _computed(docs, "key", "text", "words", F.array_sort(F.flatten(F.transform("templates", lambda t: _alike(t, least)))).alias("passages"))
-    found = found.select("key", "text", "words", F.explode(_apart(F.col("passages"))).alias("p")).select("key", "text", "words", "p.*")
-
-    before = F.concat(F.regexp_extract("text", "^" + GAP, 0), F.array_join(F.slice("words", 1, F.col("start")), ""))
-    found = found.withColumn("line", F.when(F.col("kind") == WHOLE, 0).otherwise(F.size(F.split(before, BREAK))))
-    run = F.concat(
-        F.array_join(F.slice("words", F.col("start") + 1, F.col("end") - F.col("start") - 1), ""),
-        F.regexp_extract(F.get("words", F.col("end") - 1), r"^\S+", 0),
-    )
-    notice = F.when(F.col("kind") == WHOLE, F.col("text")).when(F.col("kind") == LINE, F.get(F.split("text", BREAK), F.col("line") - 1)).otherwise(run)
-    return found.select(F.col("key").alias(key), "line", "licence", (-F.col("order")).alias("similarity"), notice.alias("notice")).distinct()
+    docs = _computed(docs, "*", _bigrams(plain).alias("bigrams"))
+    docs = _computed(docs, "*", F.transform(_lines(), _with_size).alias("lines"))
+    passages = F.array_sort(F.flatten(F.transform("templates", lambda t: _alike(t, least))))
+    found = _computed(docs, "key", "text", "words", F.split("text", BREAK).alias("rows"), passages.alias("passages"))
+    found = _computed(found, "key", F.transform(_apart(F.col("passages")), _notice).alias("notices"))
+    return found.select(F.col("key").alias(key), F.inline("notices"))
+
+
+def _notice(passage: Column) -> Column:
+    """A passage as it stands in the text, with the number of its line."""
+    start, end, kind = passage["start"], passage["end"], passage["kind"]
+    before = F.concat(F.regexp_extract("text", "^" + GAP, 0), F.array_join(F.slice("words", 1, start), ""))
+    line = F.when(kind == WHOLE, 0).otherwise(F.size(F.split(before, BREAK)))
+    run = F.concat(F.array_join(F.slice("words", start + 1, end - start - 1), ""), F.regexp_extract(F.get("words", end - 1), r"^\S+", 0))
+    notice = F.when(kind == WHOLE, F.col("text")).when(kind == LINE, F.get("rows", line - 1)).otherwise(run)
+    return F.struct(line.alias("line"), passage["licence"].alias("licence"), (-passage["order"]).alias("similarity"), notice.alias("notice"))
 
 
 def _computed(df: DataFrame, *columns: Column | str) -> DataFrame:
@@ -169,8 +173,25 @@ def _lines() -> Column:
     return F.when(F.col("text").rlike("[\r\n]"), F.concat(F.array(_passage(WHOLE, F.lit(0), count)), lines)).otherwise(lines)
 
 
+def _own_bigrams(passage: Column) -> Column:
+    return F.slice("bigrams", passage["start"] + 1, passage["end"] - passage["start"] - 1)
+
+
+def _with_size(passage: Column) -> Column:
+    """The passage with its number of distinct bigrams."""
+    return passage.withField("size", F.size(F.array_distinct(_own_bigrams(passage))))
+
+
 def _alike(template: Column, least: float) -> Column:
-    """The passages that are like the template, in a form that sorts the best first."""
+    """The passages that are like the template, in a form that sorts the best first.
+
+    Lines and whole texts are compared only if their size allows the likeness: a passage can't share more bigrams
+    than the smaller of the two has.
+    """
+
+    def fits(passage: Column) -> Column:
+        return 2.0 * F.least(passage["size"], template["own"]) >= least * (passage["size"] + template["own"])
+
     count, length = F.size("words"), F.size(template["bigrams"]) + 1
 
     def run_start(bigram: Column, at: Column) -> Column:
@@ -178,12 +199,11 @@ def _alike(template: Column, least: float) -> Column:
         return F.when(place > 0, F.greatest(F.lit(0), F.least(at + 1 - place, count - length)))
 
     starts = F.array_distinct(F.array_compact(F.transform("bigrams", run_start)))
-    runs = F.transform(starts, lambda start: _passage(RUN, start, F.least(start + length, count)))
+    runs = F.transform(starts, lambda start: _with_size(_passage(RUN, start, F.least(start + length, count))))
 
     def scored(passage: Column) -> Column:
-        own = F.slice("bigrams", passage["start"] + 1, passage["end"] - passage["start"] - 1)
-        shared = F.size(F.array_intersect(own, template["bigrams"]))
-        similarity = 2.0 * shared / (F.size(F.array_distinct(own)) + template["own"])
+        shared = F.size(F.array_intersect(_own_bigrams(passage), template["bigrams"]))
+        similarity = 2.0 * shared / (passage["size"] + template["own"])
         return F.struct(
             (-shared).alias("most"),
             (-similarity).alias("order"),
@@ -193,7 +213,7 @@ def _alike(template: Column, least: float) -> Column:
             passage["end"].alias("end"),
         )
 
-    return F.filter(F.transform(F.concat("lines", runs), scored), lambda passage: passage["order"] <= -least)
+    return F.filter(F.transform(F.concat(F.filter("lines", fits), runs), scored), lambda passage: passage["order"] <= -least)
 
 
 def _apart(passages: Column) -> Column:
