@@ -47,6 +47,11 @@ def word_counts(df: DataFrame, text: str, least_letters: int = 6, least_count: i
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
+def lower_ascii(word: str) -> str:
+    """The word with A-Z lower-cased and all other letters as they are."""
+    return word.lower() if word.isascii() else word.translate(LOWER)
+
+
 def _words(text: str, least_letters: int) -> Iterator[str]:
     """Words of a text, found in blocks that end where a word ends."""
     start = 0
@@ -59,7 +64,7 @@ def _words(text: str, least_letters: int) -> Iterator[str]:
 
 
 def _counted(found: Counter[str]) -> pa.RecordBatch:
-    words = [word.translate(LOWER) for word in found]
+    words = [lower_ascii(word) for word in found]
     return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
 
