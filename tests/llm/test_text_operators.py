@@ -4,12 +4,14 @@ import math
 import random
 import re
 import textwrap
+import time
 from collections import defaultdict
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
 
-from wordmill.llm import benchmark_leaks, html_text, language, licences, near_duplicates, segmentations, toxicity
+from wordmill.llm import benchmark_leaks, html_text, jobs, language, licences, near_duplicates, segmentations, toxicity
 
 ODD = [(1, "hello  world 😀\n b"), (2, ""), (3, None), (4, "a"), (None, "a"), (4, "a"), (5, "x" * 3000), (6, " \t\n")]
 
@@ -185,6 +187,63 @@ def test_wrappers_of_the_main_text_are_not_noise(wrapper):
     end = f"</{wrapper.split()[0]}>"
     around = "<div class=header>Site</div><nav><article>Menu</article></nav>{}<div class=sidebar><article>Teaser</article></div><ol class=comment-list><li><article>Reply</article></ol><div class=footer>End</div>"
     for story in ("<article><h1>A</h1><p>b</p><div class=share>Share</div></article>", "<main><div class=no-sidebar><article><h1>A</h1><p>b</article></div></main>", "<div class=text><h1>A</h1><p>b</p></div>"):
-        assert html_text.main_text(f"<body><{wrapper}>{around.format(story)}{end}</body>", set()) == "A\nb"
-    assert html_text.main_text("<body><div class=header>Site</div><article></article><div class=footer>End</div></body>", set()) == ""
-    assert html_text.main_text(f"<body><a>Skip</a><{wrapper}><p>A longer story{end}</body>", set()) == "Skip\nA longer story"
+        assert html_text.main_text(html_text.read_page(f"<body><{wrapper}>{around.format(story)}{end}</body>"), set()) == "A\nb"
+    assert html_text.main_text(html_text.read_page("<body><div class=header>Site</div><article></article><div class=footer>End</div></body>"), set()) == ""
+    assert html_text.main_text(html_text.read_page(f"<body><a>Skip</a><{wrapper}><p>A longer story{end}</body>"), set()) == "Skip\nA longer story"
+
+
+def test_only_what_a_site_repeats_tells_noise_from_text(spark):
+    # made-up site: neither the box within the articles nor the line above them declares what it is
+    page = "<body><div class=x1>Our site</div><article><h1>Title {0}</h1><p>Story {0} goes on</p><div class=x2>Read more of us</div><div class=x3>Note {0}</div></article></body>"
+    site = [(i, "http://a.net/", page.format(i)) for i in range(12)]
+    copies = [(20 + i, "http://b.net/", page.format(0)) for i in range(12)]
+    plain = [(40 + i, "http://c.net/", f"<body><div class=x1>Our site</div><div class=x4>Story {i}</div></body>") for i in range(12)]
+    df = spark.createDataFrame([*site, *copies, *plain], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract(df, "url", "html").collect()}
+    for i in range(12):
+        assert got[i] == f"Title {i}\nStory {i} goes on\nNote {i}"
+        assert got[20 + i] == "Title 0\nStory 0 goes on\nRead more of us\nNote 0"  # copies show nothing of what a site repeats
+        assert got[40 + i] == f"Story {i}"
+
+
+@pytest.mark.parametrize("html", ["<div>x" * 20_000, "<div class=ad>" * 20_000, "<a \"" * 100_000, "<a href='" * 100_000 + ">", "<a " * 100_000, "<b>x</p" * 50_000])
+def test_parsing_takes_time_in_proportion_to_the_page(html):
+    begun = time.process_time()
+    html_text.main_text(html_text.read_page(html), set())
+    assert time.process_time() - begun < 2
+
+
+def test_a_quote_left_open_does_not_put_its_tag_into_the_text():
+    assert html_text.main_text(html_text.read_page('<p>one <a href="x>two</a> three</p>'), set()) == "one two three"
+    heading = "<article><header class=entry-header><h1>Title</h1></header><div class='post-header'>By us</div><p>Text</p></article>"
+    assert html_text.main_text(html_text.read_page(heading), set()) == "Title\nBy us\nText"
+
+
+class ArticleParser(HTMLParser):
+    """The text of each block within an article, by the standard library's parser."""
+
+    def __init__(self):
+        super().__init__()
+        self.blocks, self.depth = [""], 0
+
+    def handle_starttag(self, tag, attrs):
+        self.depth += tag == "article"
+        if tag not in html_text.INLINE or tag == "br":
+            self.blocks.append("") if tag != "br" else self.handle_data(" ")
+
+    def handle_endtag(self, tag):
+        if tag not in html_text.INLINE:
+            self.blocks.append("")
+        self.depth -= tag == "article"
+
+    def handle_data(self, data):
+        if self.depth:
+            self.blocks[-1] += data
+
+
+def test_page_texts_equal_a_plain_parser(spark, sf01):
+    pages = {r.page_id: r.text for r in jobs.page_texts(spark, sf01).collect()}
+    for r in spark.read.parquet(f"{sf01}/pages.parquet").collect():
+        parser = ArticleParser()
+        parser.feed(r.html or "")
+        assert pages[r.page_id] == "\n".join(" ".join(b.split()) for b in parser.blocks if b.strip())
