@@ -5,7 +5,7 @@ import random
 import re
 import textwrap
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pytest
@@ -247,3 +247,51 @@ def test_page_texts_equal_a_plain_parser(spark, sf01):
         parser = ArticleParser()
         parser.feed(r.html or "")
         assert pages[r.page_id] == "\n".join(" ".join(b.split()) for b in parser.blocks if b.strip())
+
+
+def best_window(text, item):
+    """The greatest Dice coefficient of five-word shingles over all windows of the item's length."""
+    a, b = text.split(), item.split()
+    size, own = min(len(a), len(b)), Counter(tuple(b[i : i + 5]) for i in range(max(len(b) - 4, 1)))
+    best = 0
+    for start in range(len(a) - size + 1):
+        window = a[start : start + size]
+        held = Counter(tuple(window[i : i + 5]) for i in range(max(size - 4, 1)))
+        best = max(best, 2 * (held & own).total() / (held.total() + own.total()))
+    return best
+
+
+def test_leaks_equal_an_exact_search_over_all_windows(spark):
+    rng = random.Random(9)
+    items = [words(rng, rng.choice([3, 5, 12, 30, 60, 90])) for _ in range(40)]
+    texts = []
+    for i in range(400):
+        passage = rng.choice(items).split()
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(passage))
+            passage[at : at + rng.randrange(2)] = [words(rng, 1)] * rng.randrange(2)
+        if i % 4 == 0:
+            passage = passage[rng.randrange(1 + len(passage) // 4) :]  # a document shorter than the item
+            texts.append(" ".join(passage))
+        else:
+            texts.append(" ".join([words(rng, rng.randrange(30)), *passage, words(rng, rng.randrange(30))]))
+    texts += [None, "", words(rng, 4)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, items[3])], "doc_id long, text string")
+    bank = spark.createDataFrame([*enumerate(items), (99, None), (98, "?")], "item_id long, text string")
+    rows = benchmark_leaks.find_leaks(docs, "doc_id", "text", bank, "item_id", "text").collect()
+    got = {(r.doc_id, r.item_id): r.similarity for r in rows}
+    assert got.pop((None, 3)) == 1
+    want = {(d, i): s for d, text in enumerate(texts) for i, item in enumerate(items) if text and (s := best_window(text, item)) >= 0.8}
+    assert set(got) <= set(want) and len(got) >= 0.98 * len(want)
+    assert all(got[pair] <= want[pair] + 1e-9 for pair in got) and sum(abs(got[p] - want[p]) < 1e-9 for p in got) >= 0.95 * len(got)
+    assert benchmark_leaks.find_leaks(docs.limit(0), "doc_id", "text", bank, "item_id", "text").isEmpty()
+    assert benchmark_leaks.find_leaks(docs, "doc_id", "text", bank.limit(0), "item_id", "text").isEmpty()
+
+
+def test_few_pairs_of_unlike_fingerprints_meet(spark):
+    prints = spark.range(2000).select(F.col("id").alias("key"), F.lit(0).alias("start"), F.lit(9).alias("size"), F.lit(9).alias("held"), F.xxhash64("id").alias("fingerprint"))
+    items = spark.range(2000, 2500).select(F.col("id").alias("item"), F.lit(9).alias("size"), F.xxhash64("id").alias("fingerprint"))
+    assert benchmark_leaks._met(prints, items).count() < 0.05 * 2000 * 500
+    found = {(r.key, r.item) for r in benchmark_leaks._within_radius(prints, items).collect()}
+    near = prints.select("key", "fingerprint").join(items.select("item", F.col("fingerprint").alias("other")), F.expr("bit_count(fingerprint ^ other) <= 15"))
+    assert found == {(r.key, r.item) for r in near.select("key", "item").collect()}

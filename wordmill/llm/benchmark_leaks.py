@@ -18,20 +18,21 @@ from wordmill.session import checkpoint_dir
 
 SHINGLE = 5
 MOST_BROADCAST_ROWS = 2_000_000
-#: First bit and number of bits of each fingerprint block.
-BLOCKS = [(0, 10), (10, 9), (19, 9), (28, 9), (37, 9), (46, 9), (55, 9)]
-BLOCK_RADIUS = 2
-#: Two fingerprints this close differ in at most two bits in one of the seven blocks at least.
-RADIUS = len(BLOCKS) * (BLOCK_RADIUS + 1) - 1
+BLOCK_BITS = 16
+#: Bits that may differ in a block: items are looked up under all values up to two bits away, windows up to one.
+ITEM_CHANGES, WINDOW_CHANGES = 2, 1
+#: Two fingerprints this close differ in at most three bits in one of the four blocks at least.
+RADIUS = 64 // BLOCK_BITS * (ITEM_CHANGES + WINDOW_CHANGES + 1) - 1
 
 
 def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, least: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item whose words stand in it, with at least ``least`` similarity.
 
     Words are lower-cased runs of letters and digits.  The similarity of a window and an item is the Dice
-    coefficient of their shingles of five words, each weighted by how often it occurs.  An item of fewer than
-    five words counts as one shingle, so only exact copies are found.  Items without words, null ones included,
-    match nothing, and neither do documents without words.
+    coefficient of their shingles of five words, each weighted by how often it occurs.  A window has as many words as
+    the item, or all words of a shorter document.  An item of fewer than five words counts as one shingle, so only
+    exact copies are found.  Items without words, null ones included, match nothing, and neither do documents without
+    words.  Rows that share a key, null included, are judged together: the best window of them counts.
 
     Returns ``key``, ``item_key``, the best window's ``similarity``, fingerprint ``distance``, first word
     (``start``, from 0) and length in ``words``: the earliest of equally good ones.
@@ -39,26 +40,26 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     checkpoint_dir(docs.sparkSession)
     items = items.select(F.col(item_key).alias("item"), normal_words(F.col(item_text)).alias("words")).where("size(words) > 0")
     items = items.select("item", "words", F.size("words").alias("size"), _word_hashes()).checkpoint()
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    docs = docs.select(F.struct(F.col(key).alias("key")).alias("key"), F.col(text).alias("text"))  # a null within a struct can be joined
 
     windows = _aligned_windows(docs, items).checkpoint()
     cut = docs.join(windows.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("windows")), "key")
     cut = cut.select("key", normal_words(F.col("text")).alias("all"), "windows").select("key", "all", F.explode("windows").alias("w"))
     cut = cut.select("key", "w.*", F.slice("all", F.col("w.start") + 1, F.col("w.size")).alias("words")).distinct()
-    cut = cut.select("*", _word_hashes()).checkpoint()
+    cut = cut.select("*", F.size("words").alias("held"), _word_hashes()).checkpoint()
 
-    near = _within_radius(cut.select("key", "start", "size", _fingerprint()), items.select("item", "size", _fingerprint()))
+    near = _within_radius(cut.select("key", "start", "size", "held", _fingerprint()), items.select("item", "size", _fingerprint()))
     shared = (
         near.join(_weights(cut, ["key", "start", "size"]), ["key", "start", "size"])
         .join(_weights(items, ["item"]).withColumnRenamed("weight", "own"), ["item", "shingle"])
-        .groupBy("key", "item", "start", "size", "distance")
+        .groupBy("key", "item", "start", "size", "held", "distance")
         .agg(F.sum(F.least("weight", "own")).alias("shared"))
     )
-    shingles = F.greatest(F.col("size") - SHINGLE + 1, F.lit(1))
-    scored = shared.withColumn("similarity", F.col("shared") / shingles).where(F.col("similarity") >= least)
-    best = F.min(F.struct((-F.col("similarity")).alias("order"), "start", "size", "similarity", "distance")).alias("best")
-    found = scored.groupBy(F.col("key").alias(key), F.col("item").alias(item_key)).agg(best)
-    return found.select(key, item_key, "best.similarity", "best.distance", "best.start", F.col("best.size").alias("words"))
+    shingles = sum(F.greatest(F.col(words) - SHINGLE + 1, F.lit(1)) for words in ("size", "held"))
+    scored = shared.withColumn("similarity", 2 * F.col("shared") / shingles).where(F.col("similarity") >= least)
+    best = F.min(F.struct((-F.col("similarity")).alias("order"), "start", "held", "similarity", "distance")).alias("best")
+    found = scored.groupBy(F.col("key.key").alias(key), F.col("item").alias(item_key)).agg(best)
+    return found.select(key, item_key, "best.similarity", "best.distance", "best.start", F.col("best.held").alias("words"))
 
 
 def _shingles(df: DataFrame, columns: list[str], size: int) -> DataFrame:
@@ -70,9 +71,10 @@ def _shingles(df: DataFrame, columns: list[str], size: int) -> DataFrame:
 def _aligned_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Each window (``start``, ``size``) that has a shingle at the place where an item of that size has it.
 
-    A window without such a shingle shares none with any item in line, so it is not similar to one.
+    A window without such a shingle shares none with any item in line, so it is not similar to one.  Windows that would
+    go beyond the document's ends are moved inside.
     """
-    words = docs.select("key", normal_words(F.col("text")).alias("words"))
+    words = docs.select("key", normal_words(F.col("text")).alias("words")).select("key", "words", F.size("words").alias("n"))
     sizes = {min(SHINGLE, row.size) for row in items.select(F.least("size", F.lit(SHINGLE)).alias("size")).distinct().collect()}
     found = []
     for size in sorted(sizes) or [SHINGLE]:
@@ -80,8 +82,9 @@ def _aligned_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
         index = _shingles(own, ["size"], size).withColumnRenamed("at", "offset").distinct()
         if index.count() <= MOST_BROADCAST_ROWS:
             index = F.broadcast(index)
-        hits = _shingles(words, ["key"], size).join(index, "shingle")
-        found.append(hits.select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size"))
+        hits = _shingles(words, ["key", "n"], size).join(index, "shingle")
+        start = F.greatest(F.least(F.col("at") - F.col("offset"), F.col("n") - F.col("size")), F.lit(0))
+        found.append(hits.select("key", start.alias("start"), "size"))
     return reduce(DataFrame.unionByName, found).distinct()
 
 
@@ -106,15 +109,37 @@ def _fingerprint() -> Column:
     return F.aggregate(most, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(bit)).alias("fingerprint")
 
 
+def _block_values(most_changes: int) -> Column:
+    """A row for each block and each value that differs from the block's in at most ``most_changes`` bits.
+
+    ``changed`` is the number of those bits and ``lowest`` the first of them, BLOCK_BITS if there is none.
+    """
+    changes = [bits for n in range(most_changes + 1) for bits in combinations(range(BLOCK_BITS), n)]
+    listed = F.arrays_zip(
+        F.lit([sum(1 << bit for bit in bits) for bits in changes]).alias("change"),
+        F.lit([len(bits) for bits in changes]).alias("changed"),
+        F.lit([min(bits, default=BLOCK_BITS) for bits in changes]).alias("lowest"),
+    )
+
+    def values(block: int) -> Column:
+        own = F.shiftrightunsigned("fingerprint", BLOCK_BITS * block).bitwiseAND((1 << BLOCK_BITS) - 1)
+        return F.transform(listed, lambda c: F.struct(F.lit(block).alias("block"), own.bitwiseXOR(c["change"]).alias("value"), c["changed"].alias("changed"), c["lowest"].alias("lowest")))
+
+    return F.inline(F.concat(*map(values, range(64 // BLOCK_BITS))))
+
+
+def _met(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs with a block that differs in at most three bits, once for each such block.
+
+    A window changes a bit only to meet an item that changed two later ones, so three bits meet in one way only.
+    """
+    a, b = windows.select("*", _block_values(WINDOW_CHANGES)), items.select("*", _block_values(ITEM_CHANGES))
+    b = b.withColumnsRenamed({"fingerprint": "other", "changed": "item_changed", "lowest": "item_lowest"})
+    once = (F.col("changed") == 0) | (F.col("item_changed") == ITEM_CHANGES) & (F.col("lowest") < F.col("item_lowest"))
+    return a.join(b, [a[c] == b[c] for c in ("size", "block", "value")] + [once]).drop(b["size"])
+
+
 def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
     """All pairs of a window and an item of its size whose fingerprints differ in at most RADIUS bits."""
-    blocks = [F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << width) - 1) for start, width in BLOCKS]
-    split = F.posexplode(F.array(*blocks)).alias("block", "value")
-    # a change outside a narrower block gives a value that no window has
-    widest = max(width for _, width in BLOCKS)
-    changes = [sum(1 << bit for bit in bits) for n in range(BLOCK_RADIUS + 1) for bits in combinations(range(widest), n)]
-    around = items.select("item", "size", F.col("fingerprint").alias("other"), split)
-    around = around.select("*", F.explode(F.lit(changes)).alias("change")).withColumn("value", F.col("value").bitwiseXOR(F.col("change"))).drop("change")
-    pairs = windows.select("*", split).join(around, ["size", "block", "value"])
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))).alias("distance")
-    return pairs.select("key", "start", "size", "item", distance).where(F.col("distance") <= RADIUS).distinct()
+    return _met(windows, items).select("key", "start", "size", "held", "item", distance).where(F.col("distance") <= RADIUS).distinct()
