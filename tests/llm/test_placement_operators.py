@@ -32,6 +32,8 @@ def test_url_rules_equal_brute_force(spark):
         fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules if h and f".{r.host}".endswith("." + h) and r.path.startswith(p)]
         want = max(fits)[2:] if fits else (None, "allow")
         assert (r.rule, r.verdict) == want, (urls[i], r)
+    empty = url_rules.judge(df.limit(0), "page_id", "url", spark.createDataFrame(rules, "host string, path string, verdict string"))
+    assert empty.isEmpty() and empty.columns == ["page_id", "host", "path", "rule", "verdict"]
     assert (got[len(urls) - 4].host, got[len(urls) - 1].host) == ("", "y:")
 
 

@@ -41,7 +41,8 @@ def judge(urls: DataFrame, key: str, url: str, rules: DataFrame, default: str =
     subdomain of it and the url's path starts with the rule's.  The longest fitting rule wins, with host and
     path counted together; of equally long ones that with the longer host; of equal ones the last verdict in
     alphabetical order.  Urls without a fitting rule get null and the ``default`` verdict.  Null urls and those
-    without ``://`` have an empty host and path.  Rules with a null field are left out.
+    without ``://`` have an empty host and path.  Rules with a null field are left out.  Other columns of ``urls``
+    are dropped, whatever their names.
 
     Returns one row for each row of ``urls``: ``key``, host, path, rule and verdict.
     """
@@ -55,13 +56,14 @@ def judge(urls: DataFrame, key: str, url: str, rules: DataFrame, default: str =
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = _range_bounds(rows.select("place"), ranges)
 
-    @F.udf("int")
-    def range_of(place):
-        return bisect(bounds, place)
+    @F.arrow_udf("int")
+    def range_of(places: pa.Array) -> pa.Array:
+        return pa.array([bisect(bounds, place) for place in places.to_pylist()], pa.int32())
 
-    @F.udf("array<int>")
-    def ranges_of(place):
-        return list(range(bisect(bounds, place), bisect(bounds, place + AFTER_ALL) + 1))
+    @F.arrow_udf("array<int>")
+    def ranges_of(places: pa.Array) -> pa.Array:
+        found = [range(bisect(bounds, place), bisect(bounds, place + AFTER_ALL) + 1) for place in places.to_pylist()]
+        return pa.array(map(list, found), pa.list_(pa.int32()))
 
     starts = rules.withColumn("place", reversed_host(F.col("host"))).withColumn("part", F.explode(ranges_of("place")))
     both = starts.withColumn("key", F.lit(None).cast(rows.schema["key"].dataType)).unionByName(
