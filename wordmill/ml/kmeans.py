@@ -1,8 +1,8 @@
 """K-means: built-in training, centre polishing, stable numbering and a portable model.
 
 ``pyspark.ml.clustering.KMeans`` does the seeding (k-means||) and the Lloyd iterations.
-:func:`fit_centres` runs it with ``tol=0``, so it stops early only once no centre moves,
-which means every centre is the mean of the rows nearest to it; if even a generous
+:func:`fit_centres` runs it until no centre moves by more than rounding noise, which means
+every centre is the mean of the rows nearest to it; if even a generous
 iteration budget does not get there, Lloyd steps continue as DataFrame aggregations (one
 per step, k x d numbers to the driver).  Centres are renumbered by a caller-given key,
 because cluster ids from the seeding are arbitrary.

@@ -11,6 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordmill.session import checkpoint_dir
+
 
 def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
@@ -50,7 +52,8 @@ def merge_snapshot(
     current = read_latest(spark, root)
     merged = reduce(updates if current is None else current.unionByName(updates))
     if current is not None:
-        merged = merged.select(*current.columns)
+        checkpoint_dir(spark)
+        merged = merged.select(*current.columns).checkpoint()  # compared twice and written once
         unchanged = merged.exceptAll(current).isEmpty() and current.exceptAll(merged).isEmpty()
         if unchanged:
             return current, False
