@@ -87,7 +87,7 @@ def test_jobs_set_aside_every_line_they_leave_out(spark, data_root, scratch_dir,
     lines = read_table(spark, f"{data_root}/{scale}", table)
     key = lines.columns[0]
     valid = job(spark, f"{data_root}/{scale}", out_dir=f"{scratch_dir}/out")
-    aside = spark.read.parquet(f"{scratch_dir}/out").where("rejected")
+    aside = spark.read.parquet(f"{scratch_dir}/out").where("outcome = 'rejected'")
     assert aside.where("reason is null").isEmpty() and not aside.isEmpty()
     assert valid.count() + aside.count() == lines.count()
     assert aside.select(key, "value").exceptAll(lines.select(key, "value")).isEmpty()
@@ -100,7 +100,7 @@ def test_sample_job_writes_label_counts_and_the_lines_left_out(spark, data_root,
     scored = samples.delimited_sample_naive_bayes(spark, d, out_dir=f"{scratch_dir}/out")
     counts = {r["label"]: r["count"] for r in spark.read.parquet(f"{scratch_dir}/out/label_counts").collect()}
     assert counts == {r["label"]: r["count"] for r in scored.groupBy("label").count().collect()}
-    aside = spark.read.parquet(f"{scratch_dir}/out/lines").where("rejected and reason is not null")
+    aside = spark.read.parquet(f"{scratch_dir}/out/lines").where("outcome = 'rejected' and reason is not null")
     assert sum(counts.values()) + aside.count() == samples.sample_fields(spark, d).count()
 
 
@@ -111,5 +111,5 @@ def test_wiki_jobs_set_aside_malformed_records(spark, scratch_dir):
     lines.write.parquet(f"{scratch_dir}/wiki_dump_lines.parquet")
     for number, (job, kept) in enumerate([(wiki.wiki_page_fields, 2), (wiki.wiki_page_latest, 2), (wiki.wiki_page_table_upsert, 1)]):
         assert job(spark, scratch_dir, rejected_dir=f"{scratch_dir}/{number}").count() == kept
-        aside = spark.read.parquet(f"{scratch_dir}/{number}").where("rejected")
+        aside = spark.read.parquet(f"{scratch_dir}/{number}").where("outcome = 'rejected'")
         assert {r["record"] for r in aside.collect()} == ({broken} if kept == 2 else {broken, unnamed})

@@ -44,5 +44,5 @@ def test_two_loads_of_the_page_table_equal_one(spark, sf001, scratch_dir):
     files = sorted(r[0] for r in spark.read.parquet(f"{sf001}/wiki_dump_lines.parquet").select("dump_file").distinct().collect())
     early = files[: (len(files) + 1) // 2]
     assert table.where((F.col("run") == 1) != F.col("dump_file").isin(early)).count() == 0
-    aside = spark.read.parquet(f"{scratch_dir}/rejected").where("rejected")
+    aside = spark.read.parquet(f"{scratch_dir}/rejected").where("outcome = 'rejected'")
     assert aside.where("dump_file is null or ordinal is null or record is null or reason is null").isEmpty()

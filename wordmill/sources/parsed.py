@@ -25,14 +25,15 @@ class Parsed:
         return self.rows.where(F.col("reason").isNotNull()).select(*self.rejected_columns, "reason")
 
     def stored(self, path: str) -> Parsed:
-        """Parse once into the new folder ``path``, valid and rejected rows apart, and go on from there.
+        """Parse once into the new folder ``path`` and go on from there; column ``outcome`` is valid or rejected.
 
         Columns that only rejected rows need, such as the raw line, are stored for those alone.
         """
         rejected = F.col("reason").isNotNull()
         only = [F.when(rejected, F.col(c)).alias(c) for c in self.rejected_columns if c not in self.valid_columns]
-        rows = self.rows.select(*self.valid_columns, *only, "reason", rejected.alias("rejected"))
-        rows.write.partitionBy("rejected").parquet(path)
+        outcome = F.when(rejected, "rejected").otherwise("valid").alias("outcome")
+        rows = self.rows.select(*self.valid_columns, *only, "reason", outcome)
+        rows.write.partitionBy("outcome").parquet(path)
         return replace(self, rows=rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
