@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wordmill.llm.url_rules import url_host
-from wordmill.session import checkpoint_dir
+from wordmill.session import scratch_path
 
 MASK = (1 << 64) - 1
 
@@ -246,13 +246,13 @@ def extract(pages: DataFrame, url: str, html: str) -> DataFrame:
     Columns with those names are replaced, too.  Null and empty pages have an empty text.  Null urls share one site
     without a name.  Each page is parsed once; what was read is kept in the shared folder.
     """
-    checkpoint_dir(pages.sparkSession)
-
     @F.arrow_udf(PAGE_TYPE)
     def read(html: pa.Array) -> pa.Array:
         return pa.array([read_page(h.as_py() or "") for h in html], PAGE)
 
-    own = pages.withColumns({"_host": url_host(F.col(url)), "_page": read(F.col(html))}).drop(html, "text", "n_chars").checkpoint()
+    own = pages.withColumns({"_host": url_host(F.col(url)), "_page": read(F.col(html))}).drop(html, "text", "n_chars")
+    own.write.parquet(path := scratch_path(pages.sparkSession, "pages"))
+    own = pages.sparkSession.read.parquet(path)
     low = unimportant_paths(own.select(F.col("_host").alias("host"), F.col("_page").alias("page")))
     low = low.groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_low")).checkpoint()
     if low.count() <= MOST_BROADCAST_ROWS:
