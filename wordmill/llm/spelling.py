@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -104,7 +105,11 @@ def _trie_pairs(words: DataFrame) -> DataFrame:
     states = paths.select("path", (F.col("kept") + 1).alias("position"), F.expr("substring(path, 1, kept + 1)").alias("node"), F.lit(0).alias("edits"))
     found = []
     while not states.isEmpty():
-        after = states.join(edges, "node").select(F.concat("node", "letter").alias("node"), "path", "following", F.inline(_moves())).checkpoint()
+        ahead = [_letter(F.col("path"), F.col("position") + i).alias(name) for i, name in enumerate(("here", "after", "beyond"))]
+        moves = _moves()
+        met = states.select("*", *ahead).join(edges, "node").where(reduce(Column.__or__, (allowed for allowed, _ in moves)))
+        steps = F.inline(F.array_compact(F.array(*(F.when(allowed, to) for allowed, to in moves))))
+        after = met.select(F.concat("node", "letter").alias("node"), "path", "following", steps).checkpoint()
         ended = F.col("node").endswith(END)
         found.append(after.where(ended & (F.col("edits") == 1)).select("path", "node"))
         states = after.where(~ended).select("path", "position", "node", "edits")
@@ -119,26 +124,27 @@ def _trie_pairs(words: DataFrame) -> DataFrame:
     return pairs.select(spelled("path").alias("word"), spelled("node").alias("near"))
 
 
-def _moves() -> Column:
-    """Where a state can go along an edge, as an array of (position, edits).
+def _moves() -> list[tuple[Column, Column]]:
+    """When a state can go along an edge, and where it then is, as (position, edits).
 
-    A move with the edit spent must find its next letter behind the edge, or it is left out at once.
+    ``here``, ``after`` and ``beyond`` are the next letters of its word.  A move with the edit spent must find its next
+    letter behind the edge, or it is left out at once.
     """
-    path, position, letter = F.col("path"), F.col("position"), F.col("letter")
-    here, after, beyond = (_letter(path, position + i) for i in range(3))
-    fresh, other, inner = F.col("edits") == 0, letter != here, letter != END
-
-    def move(condition: Column, steps: int, edits: Column, following: Column) -> Column:
-        goes_on = (following == "") | F.col("following").contains(following)
-        return F.when(condition & ((edits == 0) | goes_on), F.struct((position + steps).alias("position"), edits.alias("edits")))
-
-    moves = F.array(
-        move(~other, 1, F.col("edits"), after),
-        move(fresh & other & inner & (here != END), 1, F.lit(1), after),  # replaced
-        move(fresh & other & inner, 0, F.lit(1), here),  # inserted
-        move(fresh & other & (here != END) & (letter == after), 2, F.lit(1), beyond),  # deleted
-    )
-    return F.array_compact(moves)
+    here, after, beyond, letter = map(F.col, ("here", "after", "beyond", "letter"))
+    fresh, other = F.col("edits") == 0, letter != here
+
+    def leads_to(next_letter: Column) -> Column:
+        return (next_letter == "") | F.col("following").contains(next_letter)
+
+    def state(steps: int, edits: Column) -> Column:
+        return F.struct((F.col("position") + steps).alias("position"), edits.alias("edits"))
+
+    return [
+        (~other & (fresh | leads_to(after)), state(1, F.col("edits"))),
+        (fresh & other & (letter != END) & (here != END) & leads_to(after), state(1, F.lit(1))),  # replaced
+        (fresh & other & (letter != END) & leads_to(here), state(0, F.lit(1))),  # inserted
+        (fresh & other & (here != END) & (letter == after) & leads_to(beyond), state(2, F.lit(1))),  # deleted
+    ]
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:
