@@ -1,17 +1,22 @@
 """Operators on texts: laws, brute force and odd rows.  All texts are made up for the tests."""
 
 import math
+import os
 import random
 import re
+import subprocess
+import sys
 import textwrap
 import time
 from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wordmill.llm import benchmark_leaks, html_text, jobs, language, licences, near_duplicates, segmentations, toxicity
+from wordmill.llm import benchmark_leaks, html_text, jobs, language, lattice, licences, near_duplicates, segmentations, toxicity
 
 ODD = [(1, "hello  world 😀\n b"), (2, ""), (3, None), (4, "a"), (None, "a"), (4, "a"), (5, "x" * 3000), (6, " \t\n")]
 
@@ -295,3 +300,40 @@ def test_few_pairs_of_unlike_fingerprints_meet(spark):
     found = {(r.key, r.item) for r in benchmark_leaks._within_radius(prints, items).collect()}
     near = prints.select("key", "fingerprint").join(items.select("item", F.col("fingerprint").alias("other")), F.expr("bit_count(fingerprint ^ other) <= 15"))
     assert found == {(r.key, r.item) for r in near.select("key", "item").collect()}
+
+
+def test_a_long_text_encoded_in_parts_gives_the_same_samples(monkeypatch):
+    monkeypatch.setattr(segmentations, "LONG_TEXT", 5_000)
+    monkeypatch.setattr(segmentations, "LONG_PART", 20_000)
+    vocabulary, trie = lattice.load(segmentations.default_model())
+    text = words(random.Random(10), 10_000) + " 😀 end\n"
+    batch = pa.RecordBatch.from_pydict({"key": [1], "draw": [99], "text": [text]})
+    parts, whole = (list(f(vocabulary, trie, batch, 3, 0.5)) for f in (segmentations._encode_long, segmentations._encode_whole))
+    for (a, _), (b, _) in zip(parts, whole, strict=True):
+        assert a.column("ids").equals(b.column("ids")) and a.column("perturbed").equals(b.column("perturbed"))
+        assert math.isclose(a.column("log_prob")[0].as_py(), b.column("log_prob")[0].as_py(), rel_tol=1e-9)
+        assert segmentations.decode_lists(vocabulary, a.column("ids"))[0].as_py() == text
+    alike = pa.RecordBatch.from_pydict({"key": [1], "draw": [99], "text": ["\x01" * 20_000]})  # has one segmentation only
+    assert len(list(segmentations._encode(vocabulary, trie, alike, 3, 0.5))) == 1
+
+
+MEMORY_OF_A_LONG_TEXT = """
+import random, resource
+import pyarrow as pa
+from wordmill.llm import lattice, segmentations
+vocabulary, trie = lattice.load(segmentations.default_model())
+rng = random.Random(1)
+known = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(50_000)]
+text = " ".join(rng.choices(known, k=3_400_000))
+batch = pa.RecordBatch.from_pydict({"key": [1], "draw": [1], "text": [text]})
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+assert len(list(segmentations._encode(vocabulary, trie, batch, 2, 0.5))) == 2
+print(len(text), (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+
+
+def test_a_text_of_20_mb_takes_less_than_500_mb():
+    root = str(Path(__file__).parents[2])
+    run = subprocess.run([sys.executable, "-c", MEMORY_OF_A_LONG_TEXT], env={**os.environ, "PYTHONPATH": root}, capture_output=True, text=True, check=True)
+    size, megabytes = map(int, run.stdout.split())
+    assert size > 20_000_000 and megabytes < 500

@@ -107,7 +107,11 @@ def chunks(trie: Trie, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]
     Null and empty texts have no chunks.
     """
     texts = pc.fill_null(texts, "")
-    data, bounds = text_bytes(pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, ""))
+    return byte_chunks(trie, *text_bytes(pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")))
+
+
+def byte_chunks(trie: Trie, data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The same for texts that lie between ``bounds`` of ``data`` and already have their space."""
     cut = (data & 0xC0) != 0x80
     cut[1:] &= ~trie.joined[data[:-1], data[1:]]
     cut[bounds[:-1][np.diff(bounds) > 0]] = True

@@ -21,8 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.lattice import UNKNOWN, Lattice, Trie, Vocabulary, chunks, load, slices
+from wordmill.llm.lattice import UNKNOWN, Lattice, Trie, Vocabulary, byte_chunks, chunks, load, slices, text_bytes
 
+LONG_TEXT = 1 << 20
+LONG_PART = 1 << 19
 NOISE_RANGE = 40.0  # no Gumbel value that _uniform can give is as large
 SAMPLE_SCHEMA = "sample int, ids array<int>, log_prob double, perturbed double, inclusion double"
 
@@ -45,7 +47,8 @@ def encode_samples(
 
     The draws depend only on ``seed`` and the row's key, so a task that runs again gives the same rows, and
     copies of a row get equal samples.  Null text counts as empty; empty text has one segmentation, without
-    pieces.  A text with fewer than ``k`` segmentations gets all of them.
+    pieces.  A text with fewer than ``k`` segmentations gets all of them.  A text of more than a million bytes is
+    worked on in parts, so that it needs little more memory than its samples do.
     """
     model_file = model_file or default_model()
     rows = df.select(
@@ -260,12 +263,71 @@ class _Search:
         return found
 
 
+def _choices(vocabulary: Vocabulary, trie: Trie, words: pa.DictionaryArray, alpha: float) -> _Choices:
+    lattice = Lattice(trie, words.dictionary)
+    return _Choices(lattice, alpha * lattice.weights(vocabulary.log_probs, vocabulary.byte_log_prob))
+
+
 def _encode(vocabulary: Vocabulary, trie: Trie, batch: pa.RecordBatch, k: int, alpha: float) -> Iterator[tuple]:
     """For each turn, the samples it gave and the positions of their texts in the batch."""
+    if batch.num_rows == 1 and (batch.column("text").nbytes > LONG_TEXT) and (found := _encode_long(vocabulary, trie, batch, k, alpha)):
+        yield from found
+        return
+    yield from _encode_whole(vocabulary, trie, batch, k, alpha)
+
+
+def _encode_long(vocabulary: Vocabulary, trie: Trie, batch: pa.RecordBatch, k: int, alpha: float) -> list[tuple] | None:
+    """The samples of one long text, as :func:`_encode_whole` gives them, or None if they can't be had in parts.
+
+    The samples part ways near the beginning, as a later way out is too improbable to be among the best.  So only the
+    first part is searched, and each sample then goes on through the others at random.
+    """
+    data, _ = text_bytes(pc.binary_join_element_wise(" ", batch.column("text"), ""))
+    cuts = [0]
+    while cuts[-1] + LONG_PART < len(data):
+        near = cuts[-1] + LONG_PART
+        while near < len(data) and ((data[near] & 0xC0) == 0x80 or trie.joined[data[near - 1], data[near]]):
+            near += 1
+        cuts.append(near)
+    cuts += [len(data)] * (cuts[-1] < len(data))
+    head = pa.array([data[1 : cuts[1]].tobytes()], pa.binary()).cast(pa.string())
+    found = list(_encode_whole(vocabulary, trie, batch.set_column(batch.schema.get_field_index("text"), "text", head), k, alpha))
+    if len(found) < k or any(samples.column("log_prob")[0].as_py() > -5 * NOISE_RANGE for samples, _ in found):
+        return None
+
+    draw = batch.column("draw").to_numpy().view(np.uint64)
+    ids, more, before = [[samples.column("ids").flatten()] for samples, _ in found], np.zeros(k), len(chunks(trie, head)[0])
+    for start, stop in zip(cuts[1:], cuts[2:]):
+        words, _ = byte_chunks(trie, data[start:stop], np.array([0, stop - start]))
+        choices = _choices(vocabulary, trie, words, alpha)
+        states, numbers = choices.lattice.initial[words.indices.to_numpy()], np.arange(before, before + len(words))
+        for turn in range(k):
+            arcs, _ = choices.walk(states, np.repeat(draw, len(words)), numbers, turn)
+            more[turn] += choices.log_share[arcs].sum()
+            ids[turn].append(pa.array(_piece_ids(vocabulary, choices.lattice, arcs, np.array([0, len(arcs)]))[0], pa.int32()))
+        before += len(words)
+
+    out = []
+    for turn, (samples, docs) in enumerate(found):
+        whole = pa.concat_arrays(ids[turn])
+        inclusion, log_prob = samples.column("inclusion")[0].as_py(), samples.column("log_prob")[0].as_py()
+        # the inclusion score of so improbable a sample is in proportion to its probability
+        columns = {
+            "ids": pa.ListArray.from_arrays(pa.array([0, len(whole)], pa.int32()), whole),
+            "log_prob": pa.array([log_prob + more[turn]]),
+            "inclusion": pa.array([inclusion * float(np.exp(more[turn]))]),
+        }
+        for name, column in columns.items():
+            samples = samples.set_column(samples.schema.get_field_index(name), name, column)
+        out.append((samples, docs))
+    return out
+
+
+def _encode_whole(vocabulary: Vocabulary, trie: Trie, batch: pa.RecordBatch, k: int, alpha: float) -> Iterator[tuple]:
     words, sizes = chunks(trie, batch.column("text"))
-    lattice = Lattice(trie, words.dictionary)
-    weights = alpha * lattice.weights(vocabulary.log_probs, vocabulary.byte_log_prob)
-    search = _Search(_Choices(lattice, weights), words.indices.to_numpy(), sizes, batch.column("draw").to_numpy().view(np.uint64))
+    choices = _choices(vocabulary, trie, words, alpha)
+    lattice = choices.lattice
+    search = _Search(choices, words.indices.to_numpy(), sizes, batch.column("draw").to_numpy().view(np.uint64))
     search.run(k)
 
     for turn, (docs, arcs, offset, log_prob, value) in enumerate(search.paths):
