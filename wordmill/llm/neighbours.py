@@ -135,8 +135,14 @@ def search(
 
     share = min(1.0, sample_rows / max(1, distinct.count()))
     sample = distinct.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) < share * (1 << 30))
-    points = [project(vectors, dimensions, seed) for batch in sample.toArrow().to_batches() for _, _, vectors in _by_width(batch)]
-    points = np.concatenate([np.zeros((0, dimensions)), *points])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, vectors in _by_width(batch):
+                yield pa.RecordBatch.from_arrays([_lists(project(vectors, dimensions, seed))], ["place"])
+
+    found = sample.select("vector").mapInArrow(places, "place array<double>").toArrow()["place"].combine_chunks()
+    points = found.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
     depth = int(np.log2(max(1.0, min(len(points) / 4, len(points) / share / leaf_rows))))
     tree = Splits.fit(points, depth)
 
