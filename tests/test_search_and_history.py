@@ -72,6 +72,20 @@ def test_search_equals_a_full_scan_whatever_the_first_score(spark, scratch_dir,
     assert_same(got, duck(scratch_dir), search.DOCUMENT_SEARCH_SQL)
 
 
+def test_search_moves_postings_once_and_serves_many_queries_too(spark, scratch_dir, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 90}" for _ in range(30)) for _ in range(200)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(i, t[:40]) for i, t in enumerate(texts[:15])], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    got = search.document_search(spark, scratch_dir)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning(doc_id") == 1
+    assert_same(got, duck(scratch_dir), search.DOCUMENT_SEARCH_SQL)
+    monkeypatch.setattr(search, "BROADCAST_TERMS", 0)
+    monkeypatch.setattr(search, "TASK_MATCHES", 1000)
+    assert_same(search.document_search(spark, scratch_dir), duck(scratch_dir), search.DOCUMENT_SEARCH_SQL)
+
+
 def test_page_keywords_equal_brute_force(spark, sf001):
     latest = {}
     for r in wiki.parse_pages(wiki.wiki_page_records(spark, sf001), need_id=True).valid.collect():

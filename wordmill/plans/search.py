@@ -2,8 +2,8 @@
 
 A document scores, for each query term it holds, the term's rarity times a weight that grows with its occurrences and
 falls with the document's length.  The index stores that weight for each term and document, and each term's greatest.
-With those, most documents are never looked at: once ten documents reach some score by a query's rare terms, common
-terms that can't reach it together only add to documents found by the others.
+A search moves only the postings of terms that some query holds, each once, to where their document is scored for all
+queries.  Ten documents that score well by a query's rare terms alone set a score that all others must reach to be ranked.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from wordmill.operators.counting import top_k_per_group
 from wordmill.session import read_table, scratch_path
 
 ROUNDING = 1e-5  # more than the rounding of two scores can add up to
+BROADCAST_TERMS = 100_000  # terms of all queries together
+TASK_MATCHES = 10_000_000  # about how many postings one task scores, each counted for every query with its term
 
 
 def write_search_index(docs: DataFrame, key: str, text: str, folder: str) -> None:
@@ -44,28 +46,32 @@ def search(queries: DataFrame, key: str, text: str, folder: str, k: int = 10, sa
     """
     spark = queries.sparkSession
     postings, terms = (spark.read.parquet(f"{folder}/{name}") for name in ("postings", "terms"))
-    wanted = queries.select(F.col(key).alias("query"), F.explode(F.array_distinct(word_tokens(text))).alias("term")).distinct()
-    wanted = wanted.join(terms, "term").withColumn("most", F.col("idf") * F.col("top"))
+    wanted = queries.select(F.col(key).alias("query"), F.explode(F.array_distinct(word_tokens(text))).alias("term")).distinct().checkpoint()
+    few = wanted.count() <= BROADCAST_TERMS
+
+    def sent(rows: DataFrame) -> DataFrame:
+        """The terms of few queries go to the index, which then stays where it is."""
+        return F.broadcast(rows) if few else rows
+
     rarest = Window.partitionBy("query").orderBy("df", "term").rowsBetween(Window.unboundedPreceding, -1)
-    wanted = wanted.withColumn("before", F.coalesce(F.sum("df").over(rarest), F.lit(0))).checkpoint()
+    wanted = terms.join(sent(wanted), "term").withColumn("before", F.coalesce(F.sum("df").over(rarest), F.lit(0))).checkpoint()
+    matches = wanted.agg(F.sum("df")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), matches // TASK_MATCHES)
 
-    def scored(own: DataFrame) -> DataFrame:
-        return own.join(postings, "term").groupBy("query", "doc_id").agg(F.sum(F.col("idf") * F.col("weight")).alias("score"))
+    def scored(own: DataFrame, held: DataFrame) -> DataFrame:
+        own = own.select("query", "term", "idf")
+        return held.join(sent(own), "term").groupBy("query", "doc_id").agg(F.sum(F.col("idf") * F.col("weight")).alias("score"))
 
     # The k-th best score by rare terms alone: k documents are sure to reach it.
-    first = top_k_per_group(scored(wanted.where(F.col("before") < sample)), ["query"], [F.desc("score"), F.asc("doc_id")], k, shard_col="doc_id")
-    to_beat = first.where(F.col("rank") == k).select("query", (F.col("score") - ROUNDING).alias("to_beat"))
-    weakest = Window.partitionBy("query").orderBy("most", "term")
-    split = wanted.join(to_beat, "query", "left").withColumn("together", F.sum("most").over(weakest))
-    split = split.withColumn("leads", F.coalesce(F.col("together") >= F.col("to_beat"), F.lit(True))).checkpoint()
-
-    rest = split.groupBy("query").agg(F.first("to_beat").alias("to_beat"), F.sum(F.when(~F.col("leads"), F.col("most")).otherwise(0)).alias("rest"))
-    found = scored(split.where("leads")).join(rest, "query")
-    hopeful = found.where(F.coalesce(F.col("score") + F.col("rest") >= F.col("to_beat"), F.lit(True))).select("query", "doc_id", "score")
-    added = hopeful.join(split.where("not leads").select("query", "term", "idf"), "query").join(postings, ["term", "doc_id"])
-    whole = hopeful.unionByName(added.select("query", "doc_id", (F.col("idf") * F.col("weight")).alias("score")))
-    totals = whole.groupBy("query", "doc_id").agg(F.round(F.sum("score"), 6).alias("score"))
-    ranked = top_k_per_group(totals, ["query"], [F.desc("score"), F.asc("doc_id")], k, shard_col="doc_id")
+    best = [F.desc("score"), F.asc("doc_id")]
+    first = top_k_per_group(scored(wanted.where(F.col("before") < sample), postings), ["query"], best, k)
+    to_beat = first.where(F.col("rank") == k).select("query", (F.col("score") - ROUNDING).alias("to_beat")).checkpoint()
+
+    # Postings of wanted terms move once, to where their document is scored for all queries.
+    held = postings.join(sent(wanted.select("term").distinct()), "term", "left_semi").repartition(tasks, "doc_id")
+    hopeful = scored(wanted, held).join(sent(to_beat), "query", "left").where(F.coalesce(F.col("score") >= F.col("to_beat"), F.lit(True)))
+    totals = hopeful.select("query", "doc_id", F.round("score", 6).alias("score"))
+    ranked = top_k_per_group(totals, ["query"], best, k)
     return ranked.select(F.col("query").alias(key), F.col("rank").cast("int"), "doc_id", "score")
 
 
