@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
@@ -86,6 +87,31 @@ def test_search_moves_postings_once_and_serves_many_queries_too(spark, scratch_d
     assert_same(search.document_search(spark, scratch_dir), duck(scratch_dir), search.DOCUMENT_SEARCH_SQL)
 
 
+def test_search_index_counts_terms_where_the_documents_are(spark, scratch_dir, monkeypatch):
+    texts = ["b a b", "", None, "ä b a-a a", "b a b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        plans[path.rpartition("/")[2]] = self._df._jdf.queryExecution().executedPlan().toString()
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    search.write_search_index(docs, "doc_id", "text", f"{scratch_dir}/index")
+    assert "Exchange" not in plans["postings"]
+    got = spark.read.parquet(f"{scratch_dir}/index/postings").collect()
+    assert sorted((r["doc_id"], r["term"]) for r in got) == [(0, "a"), (0, "b"), (3, "a"), (3, "b"), (4, "a"), (4, "b")]
+
+
+def test_search_takes_rows_with_the_same_key_and_size_as_one_document(spark, scratch_dir):
+    rows = [(1, "a b b"), (1, "a b b"), (1, "a"), (2, "a c"), (None, "b c"), (None, "b c"), (3, "d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, "a b"), (2, "c")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    got = search.document_search(spark, scratch_dir).orderBy("item_id", "rank")
+    assert got.where("doc_id IS NOT NULL").count() == 3
+    assert_same(got, duck(scratch_dir), search.DOCUMENT_SEARCH_SQL)
+
+
 def test_page_keywords_equal_brute_force(spark, sf001):
     latest = {}
     for r in wiki.parse_pages(wiki.wiki_page_records(spark, sf001), need_id=True).valid.collect():

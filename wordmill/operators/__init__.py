@@ -1,6 +1,6 @@
 """Table operators built from DataFrame primitives."""
 
-from wordmill.operators.counting import top_k_per_group, value_counts, word_count
+from wordmill.operators.counting import top_k_per_group, value_counts, word_count, word_count_per_row
 from wordmill.operators.indexing import sequence_number
 from wordmill.operators.splits import hash_split_side, hash_uniform
 
@@ -11,4 +11,5 @@ __all__ = [
     "top_k_per_group",
     "value_counts",
     "word_count",
+    "word_count_per_row",
 ]

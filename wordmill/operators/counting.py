@@ -18,6 +18,23 @@ def word_count(tokens: DataFrame, word_col: str = "word", keys: Sequence[str] =
     return tokens.groupBy(*keys, word_col).agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_per_row(df: DataFrame, words: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Occurrences of each word within the array ``words`` of each row: ``*keys, word, count``.
+
+    The words are counted where the row is, so none of them is shuffled or kept in a table of counts.
+    """
+    # Generators keep the steps apart, so that each array is built once and not for every element that looks into it.
+    rows = df.select(*keys, F.explode(F.array(F.array_sort(words))).alias("__wm_words"))
+    w = F.col("__wm_words")
+    # In sorted words, the last of each kind stands before another one.
+    last = F.transform(w, lambda x, i: F.when(~x.eqNullSafe(F.get(w, i + 1)), F.struct(x.alias("word"), (i + 1).alias("end"))))
+    rows = rows.select(*keys, F.explode(F.array(F.filter(last, lambda x: x.isNotNull()))).alias("__wm_last"))
+    last = F.col("__wm_last")
+    ends_before = F.slice(F.concat(F.array(F.lit(0)), last["end"]), F.lit(1), F.size(last))
+    counted = F.zip_with(last, ends_before, lambda x, end: F.struct(x["word"].alias("word"), (x["end"] - end).cast("long").alias("count")))
+    return rows.where(F.size(last) > 0).select(*keys, F.inline(counted))
+
+
 def value_counts(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
     """Rows per distinct value of ``col``, null forming its own group: ``col, count``."""
     out = df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import word_tokens
-from wordmill.operators.counting import top_k_per_group
+from wordmill.operators.counting import top_k_per_group, word_count_per_row
 from wordmill.session import read_table, scratch_path
 
 ROUNDING = 1e-5  # more than the rounding of two scores can add up to
@@ -24,13 +24,16 @@ def write_search_index(docs: DataFrame, key: str, text: str, folder: str) -> Non
     """Write the index of the rows with a text to the new folder ``folder``.
 
     ``postings`` has a row ``term, doc_id, weight`` for each term of each document, and ``terms`` the number ``df`` of
-    documents with a term, its greatest weight ``top`` and its rarity ``idf``.
+    documents with a term, its greatest weight ``top`` and its rarity ``idf``.  Rows that share a key and a number of words
+    count as one document; only a table with repeated keys has its words shuffled for that.
     """
     spark = docs.sparkSession
     tokens = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc_id"), word_tokens(text).alias("words"))
     size = tokens.agg(F.count(F.lit(1)).alias("docs"), F.avg(F.size("words")).alias("mean")).first()
-    words = tokens.select("doc_id", F.size("words").alias("n"), F.explode("words").alias("term"))
-    counts = words.groupBy("doc_id", "n", "term").agg(F.count(F.lit(1)).alias("f"))
+    sized = tokens.withColumn("n", F.size("words"))
+    counts = word_count_per_row(sized, F.col("words"), ["doc_id", "n"]).withColumnsRenamed({"word": "term", "count": "f"})
+    if not docs.groupBy(key).count().where("count > 1").isEmpty():
+        counts = counts.groupBy("doc_id", "n", "term").agg(F.sum("f").alias("f"))
     weight = 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("n") / F.lit(size["mean"] or 1.0))
     counts.select("term", "doc_id", weight.alias("weight")).write.parquet(f"{folder}/postings")
     terms = spark.read.parquet(f"{folder}/postings").groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.max("weight").alias("top"))

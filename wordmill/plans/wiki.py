@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import space_tokens, word_tokens
-from wordmill.operators.counting import top_k_per_group, word_count
+from wordmill.operators.counting import top_k_per_group, word_count, word_count_per_row
 from wordmill.operators.indexing import sequence_number
 from wordmill.operators.versioned import merge_snapshot
 from wordmill.session import read_table, scratch_path
@@ -113,8 +113,7 @@ def wiki_page_keywords(spark: SparkSession, data_dir: str, k: int = 5, rejected_
     parsed = parse_pages(wiki_page_records(spark, data_dir), need_id=True).stored(rejected_dir or scratch_path(spark, "pages"))
     order = F.struct("revised_at", "dump_file", "ordinal")
     current = parsed.valid.groupBy("page_id").agg(F.max_by("text", order).alias("text"))
-    words = current.select("page_id", F.explode(word_tokens("text")).alias("word"))
-    counts = words.groupBy("page_id", "word").agg(F.count(F.lit(1)).alias("f")).checkpoint()
+    counts = word_count_per_row(current, word_tokens("text"), ["page_id"]).withColumnRenamed("count", "f").checkpoint()
     pages = parsed.valid.agg(F.count_distinct("page_id")).first()[0]
     held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     weight = F.round(F.col("f") * F.log(F.lit(pages + 1.0) / (F.col("df") + 1)), 6)
